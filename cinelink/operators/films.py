@@ -63,7 +63,7 @@ def _checks(df_title: Column, genres: Column, companies: Column, budget: Column,
     b, r = finite_amount(budget), finite_amount(revenue)
     t = trim_spaces(df_title)
     return [
-        ("title", F.coalesce(t != "", F.lit(False))),
+        ("title", df_title.isNotNull() & (t != "")),
         ("genres", genres.isNotNull()),
         ("production_companies", companies.isNotNull()),
         ("revenue", r.isNotNull()),
@@ -94,7 +94,7 @@ def reject_reason(df: DataFrame) -> Column:
 
 def filter_nonblank(df: DataFrame, column: str = "title") -> DataFrame:
     """Rows whose ``column`` is non-null and non-empty after trimming spaces."""
-    return df.where(F.coalesce(trim_spaces(column) != "", F.lit(False)))
+    return df.where(F.col(column).isNotNull() & (trim_spaces(column) != ""))
 
 
 def filter_not_null(df: DataFrame, columns: "tuple[str, ...]" = ("genres", "production_companies")) -> DataFrame:

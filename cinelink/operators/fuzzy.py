@@ -59,12 +59,14 @@ def connected_components(
     labels = vertices.select(F.col(key).alias("v"), F.col(key).alias("label")).checkpoint()
     for _ in range(max_iterations):
         via = edges.join(labels, edges["dst"] == labels["v"]).select(edges["src"].alias("v"), labels["label"])
-        spread = labels.unionByName(via).groupBy("v").agg(F.min("label").alias("label"))
-        hop = spread.alias("a").join(spread.alias("b"), F.col("a.label") == F.col("b.v"), "left").select(
-            F.col("a.v").alias("v"), F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label")
+        spread = labels.unionByName(via).groupBy("v").agg(F.min("label").alias("label")).checkpoint()
+        parent = spread.select(F.col("v").alias("_pv"), F.col("label").alias("_pl"))
+        hop = spread.join(parent, spread["label"] == parent["_pv"], "left").select(
+            spread["v"], F.least(spread["label"], F.coalesce(parent["_pl"], spread["label"])).alias("label")
         )
         new = hop.checkpoint()
-        changed = new.alias("n").join(labels.alias("o"), "v").where(F.col("n.label") != F.col("o.label")).limit(1).count()
+        before = labels.select(F.col("v"), F.col("label").alias("_before"))
+        changed = new.join(before, "v").where(F.col("label") != F.col("_before")).limit(1).count()
         labels = new
         if changed == 0:
             break

@@ -44,6 +44,7 @@ def read_abstracts_xml(
     schema: "T.StructType | None" = ABSTRACT_SCHEMA,
     sampling_ratio: float = 0.01,
     split_records: bool = False,
+    keep_spaces: bool = True,
 ) -> DataFrame:
     """Read ``<doc>`` elements into rows.
 
@@ -54,7 +55,11 @@ def read_abstracts_xml(
     parses each with ``from_xml``. A single large dump then spreads over as many tasks as
     it has file splits instead of one. It needs a schema and assumes the row element does
     not nest, self-close or appear inside CDATA.
+
+    ``keep_spaces`` keeps the white space around element text, so values arrive exactly as
+    written and cleaning stays the job of the preparation step.
     """
+    options = {"rowTag": ROW_TAG, "ignoreSurroundingSpaces": str(not keep_spaces).lower()}
     if split_records:
         if schema is None:
             raise ValueError("split_records needs an explicit schema")
@@ -64,10 +69,10 @@ def read_abstracts_xml(
         return (
             text.select(body.alias("body"))
             .where(F.col("body") != "")
-            .select(F.from_xml(F.concat(F.col("body"), F.lit(close)), schema, {"rowTag": ROW_TAG}).alias("r"))
+            .select(F.from_xml(F.concat(F.col("body"), F.lit(close)), schema, options).alias("r"))
             .select("r.*")
         )
-    reader = spark.read.format("xml").option("rowTag", ROW_TAG)
+    reader = spark.read.format("xml").options(**options)
     if schema is not None:
         reader = reader.schema(schema)
     else:

@@ -25,7 +25,8 @@ def read_catalogue_csv(
     '"' is both the quote and the escape character, so a doubled quote inside a quoted
     value is a literal quote. Records are one line each by default, which keeps large
     files splittable; ``multi_line=True`` reads quoted line breaks at the cost of one task
-    per file. With ``schema=None`` the column names come from the header.
+    per file. With ``schema=None`` the column names come from the header. Values are
+    neither trimmed nor converted.
     """
     reader = (
         spark.read.option("header", True)
@@ -33,6 +34,8 @@ def read_catalogue_csv(
         .option("escape", '"')
         .option("multiLine", multi_line)
         .option("inferSchema", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "PERMISSIVE")
     )
     if schema is not None:
