@@ -7,6 +7,48 @@ from cinelink.operators import articles as ops
 from cinelink.operators import classify, insights, profile
 from cinelink.plans.inputs import abstracts, prepared_articles
 
+# DuckDB statements over the raw tables (views named after them) that state what the
+# article jobs return; the test suite compares each job with its statement.
+_PREPARED_ARTICLES_CTE = r"""
+cleaned AS (
+    SELECT regexp_replace(trim(title, ' '), '^Wikipedia:[ \t\n\r\v\f]+', '') AS title,
+           trim(url, ' ') AS url,
+           trim(abstract, ' ') AS abstract
+    FROM wiki_docs
+),
+prepared AS (
+    SELECT title, url, abstract,
+           trim(lower(trim(regexp_replace(title, '\([^)]*\)', '', 'g'), ' ')), ' ') AS title_clean,
+           CASE WHEN url IS NULL THEN NULL ELSE regexp_extract(url, '\(([^)]*)\)', 1) END AS url_type
+    FROM cleaned
+)
+"""
+
+PREPARED_ARTICLES_SQL = "WITH " + _PREPARED_ARTICLES_CTE + "SELECT * FROM prepared"
+
+TRIMMED_ARTICLES_SQL = "SELECT trim(title, ' ') AS title, trim(url, ' ') AS url, trim(abstract, ' ') AS abstract FROM wiki_docs"
+
+STRIPPED_ARTICLE_TITLES_SQL = r"""
+SELECT title, regexp_replace(title, '^Wikipedia:[ \t\n\r\v\f]+', '') AS title_stripped FROM wiki_docs
+"""
+
+URL_QUALIFIERS_SQL = r"""
+SELECT url, CASE WHEN url IS NULL THEN NULL ELSE regexp_extract(url, '\(([^)]*)\)', 1) END AS url_type FROM wiki_docs
+"""
+
+QUALIFIER_PROFILE_SQL = "WITH " + _PREPARED_ARTICLES_CTE + "SELECT url_type, count(*) AS docs FROM prepared GROUP BY url_type"
+
+HEAVY_TITLE_KEYS_SQL = "WITH " + _PREPARED_ARTICLES_CTE + """
+, counts AS (SELECT title_clean, count(*) AS docs FROM prepared WHERE title_clean IS NOT NULL GROUP BY title_clean)
+SELECT title_clean, docs, CAST(row_number() OVER (ORDER BY docs DESC, title_clean) AS INTEGER) AS rank
+FROM counts ORDER BY docs DESC, title_clean LIMIT 20
+"""
+
+CAST_SECTION_ARTICLES_SQL = """
+SELECT title, url FROM wiki_docs
+WHERE coalesce(len(list_filter(links.sublink, lambda x: x.anchor = 'Cast')) > 0, false)
+"""
+
 
 def articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Prepared articles: title, url, abstract, title key and URL qualifier."""

@@ -8,8 +8,47 @@ from cinelink.operators import films as ops
 from cinelink.operators import fuzzy, insights, profile, reports
 from cinelink.plans.inputs import catalogue, prepared_films
 from cinelink.sources.folders import read_table_folder, replace_table_folder
+from cinelink.sources.catalogue import CATALOGUE_COLUMNS
 from cinelink.sources.workspace import checkpoint_root, work_dir
 
+# DuckDB statements over the raw tables (views named after them) that state what the
+# catalogue jobs return; the test suite compares each job with its statement.
+FILM_SOURCE_COLUMNS_SQL = """
+SELECT title, genres, production_companies, release_date, budget, revenue, vote_average FROM film_catalogue
+"""
+
+CATALOGUE_WITH_RATING_SQL = "SELECT " + ", ".join(
+    "vote_average AS rating" if c == "vote_average" else c for c in CATALOGUE_COLUMNS
+) + " FROM film_catalogue"
+
+TITLED_ROWS_SQL = "SELECT * FROM film_catalogue WHERE title IS NOT NULL AND trim(title, ' ') <> ''"
+
+LISTED_ROWS_SQL = "SELECT * FROM film_catalogue WHERE genres IS NOT NULL AND production_companies IS NOT NULL"
+
+STRIPPED_TITLES_SQL = r"""
+SELECT title, trim(regexp_replace(title, '\([^)]*\)', '', 'g'), ' ') AS title_stripped FROM film_catalogue
+"""
+
+LOWERCASE_TITLES_SQL = "SELECT title, lower(title) AS title_lower FROM film_catalogue"
+
+TITLE_KEYS_SQL = r"""
+SELECT title, trim(lower(trim(regexp_replace(title, '\([^)]*\)', '', 'g'), ' ')), ' ') AS title_clean
+FROM film_catalogue
+"""
+
+CATALOGUE_PROFILE_SQL = r"""
+WITH long AS (
+    SELECT column_name, value FROM film_catalogue
+    UNPIVOT INCLUDE NULLS (value FOR column_name IN (""" + ", ".join(CATALOGUE_COLUMNS) + r"""))
+)
+SELECT column_name,
+       count(*) AS rows,
+       count(*) FILTER (WHERE value IS NULL) AS nulls,
+       count(*) FILTER (WHERE regexp_full_match(value, '[ \t\r\n]*')) AS blanks,
+       count(DISTINCT value) AS distinct_values
+FROM long GROUP BY column_name
+"""
+
 
 def films(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Prepared films: title, name lists, release date, amounts, rating, title key, year, ratio."""

@@ -10,6 +10,38 @@ from cinelink.sources.catalogue import CATALOGUE_COLUMNS
 from cinelink.sources.folders import read_table_folder, replace_table_folder
 from cinelink.sources.workspace import work_dir
 
+# DuckDB statements over the raw tables (views named after them) that state what the
+# delivery jobs return; the test suite compares each job with its statement.
+_COLS = ", ".join(CATALOGUE_COLUMNS)
+_LATEST_CTE = f"""
+latest AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY id
+            ORDER BY delivered_at DESC, {", ".join(c + " ASC NULLS FIRST" for c in CATALOGUE_COLUMNS)}
+        ) AS rn
+        FROM catalogue_updates WHERE id IS NOT NULL
+    ) WHERE rn = 1
+)
+"""
+
+MERGED_CATALOGUE_SQL = f"""
+WITH {_LATEST_CTE}
+SELECT {_COLS} FROM film_catalogue WHERE id IS NULL OR id NOT IN (SELECT id FROM latest)
+UNION ALL
+SELECT {_COLS} FROM latest
+"""
+
+LATEST_UPDATES_SQL = f"WITH {_LATEST_CTE} SELECT {_COLS}, delivered_at FROM latest"
+
+ROWS_WITHOUT_UPDATE_SQL = f"SELECT {_COLS} FROM film_catalogue EXCEPT SELECT {_COLS} FROM catalogue_updates"
+
+SNAPSHOT_DIFF_SQL = f"""
+SELECT *, 'left' AS side FROM (SELECT {_COLS} FROM film_catalogue EXCEPT ALL SELECT {_COLS} FROM catalogue_updates)
+UNION ALL
+SELECT *, 'right' AS side FROM (SELECT {_COLS} FROM catalogue_updates EXCEPT ALL SELECT {_COLS} FROM film_catalogue)
+"""
+
 
 def merged_catalogue_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The catalogue with the latest delivery per id applied (lazy, not written)."""
