@@ -118,3 +118,8 @@ def fuzzy_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_films.join(art_rows, "article_title_clean").select(
         "title", "year", "title_clean", "article_title_clean", "url"
     )
+
+
+def link_method_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prepared film rows per way they were linked, and those left unlinked."""
+    return insights.link_methods(prepared_films(spark, tables_dir), prepared_articles(spark, tables_dir))

@@ -101,3 +101,39 @@ def test_unlinked_and_link_rates(spark, tables, expected_films, expected_article
     rates = linkage.link_rates(spark, tables).collect()
     assert sum(r.films for r in rates) == len(expected_films)
     assert sum(r.films - r.linked for r in rates) == listed
+
+
+def one_edit(a, b):
+    """True when a and b are exactly one insertion, deletion or substitution apart."""
+    if a == b or abs(len(a) - len(b)) > 1:
+        return False
+    if len(a) == len(b):
+        return sum(x != y for x, y in zip(a, b)) == 1
+    short, long_ = (a, b) if len(a) < len(b) else (b, a)
+    i = 0
+    while i < len(short) and short[i] == long_[i]:
+        i += 1
+    return short[i:] == long_[i + 1 :]
+
+
+def test_fuzzy_title_link(spark, tables):
+    lonely = [r for r in linkage.unlinked(spark, tables).collect() if r.reason == "no_candidate"]
+    arts = [(r.title_clean, r.url) for r in articles.articles(spark, tables).collect()]
+    keys = {k for k, _ in arts if k is not None and len(k) >= 5}
+    by_key = Counter(arts)
+    expected = Counter()
+    for f in lonely:
+        if len(f.title_clean) < 5:
+            continue
+        for k in keys:
+            if one_edit(f.title_clean, k):
+                for (ak, url), c in by_key.items():
+                    if ak == k:
+                        expected[(f.title, f.year, f.title_clean, k, url)] += c
+    assert rows(linkage.fuzzy_links(spark, tables)) == expected
+
+
+def test_link_methods_add_up(spark, tables, expected_films):
+    got = {r.method: r.films for r in linkage.link_method_counts(spark, tables).collect()}
+    assert sum(got.values()) == len(expected_films)
+    assert set(got) <= {"sole_candidate", "year_film", "film", "unlinked"}
