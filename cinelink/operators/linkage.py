@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 
 from cinelink.functions import expected_qualifier, match_score
 from cinelink.functions.scoring import FILM_QUALIFIER
-from cinelink.operators.films import PREPARED_FILM_COLUMNS, complete_rows
+from cinelink.operators import skew
+from cinelink.operators.films import complete_rows
 
 # The eight columns that identify a linked film.
 FILM_IDENTITY = ["title", "budget", "year", "revenue", "rating", "ratio", "genres", "production_companies"]
@@ -53,17 +54,31 @@ def _articles_with_url(articles: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- step operators
 
 
-def candidate_join(films: DataFrame, articles: DataFrame, keep_unmatched: bool = True) -> DataFrame:
+def candidate_join(
+    films: DataFrame,
+    articles: DataFrame,
+    keep_unmatched: bool = True,
+    hot_share: "float | None" = 0.01,
+) -> DataFrame:
     """Every (film row, article row) pair with equal clean title, repeats multiplying.
 
     With ``keep_unmatched`` a film without any article gives one row with null article
     columns, as a left join would. It is planned as an inner join plus an anti join on
-    the distinct keys: adaptive execution can split a skewed key on either side of an
-    inner join, but only the left side of an outer one, and the hot keys sit on the
-    article side."""
+    the distinct keys, so the pair join is an inner join, whose skew can be split on
+    either side.
+
+    Title keys holding at least ``hot_share`` of the articles are salted: their articles
+    are spread over buckets of about ``hot_share`` of the table each and their films are
+    repeated once per bucket (see ``cinelink.operators.skew``). Finding them runs one count
+    and one bounded aggregation; ``hot_share=None`` leaves skew to adaptive execution."""
     cols = _film_columns(films)
     arts = articles.select(KEY, *ARTICLE_PAYLOAD)
-    pairs = films.join(arts, KEY, "inner").select(*cols, *ARTICLE_PAYLOAD)
+    if hot_share:
+        hot = skew.heavy_keys(arts, KEY, hot_share)
+        smallest = min(hot.values()) if hot else 1
+        pairs = skew.salted_join(films, arts, KEY, skew.bucket_counts(hot, smallest)).select(*cols, *ARTICLE_PAYLOAD)
+    else:
+        pairs = films.join(arts, KEY, "inner").select(*cols, *ARTICLE_PAYLOAD)
     if not keep_unmatched:
         return pairs
     keys = arts.where(F.col(KEY).isNotNull()).select(KEY).distinct()

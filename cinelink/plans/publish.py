@@ -48,12 +48,17 @@ def publish_film_insights(
     target_dir: str,
     jdbc: "JdbcConnection | None" = None,
     on_written: "Callable[[str], None] | None" = None,
-    split_xml: bool = False,
+    split_xml: bool = True,
 ) -> "dict[str, int]":
     """Run the whole job and return the stage counts.
 
     Tables go to Parquet folders ``<target_dir>/<name>``, or to JDBC tables when ``jdbc`` is
-    given. ``on_written`` is called with each table name after its write commits."""
+    given. ``on_written`` is called with each table name after its write commits.
+
+    The dump is one large uncompressed XML file, which Spark's native XML reader gives to a
+    single task; ``split_xml`` (the default) reads it as records cut at ``</doc>`` so it
+    spreads over every file split. Pass ``False`` for compressed input or a dump whose
+    ``doc`` elements nest."""
     raw_films = read_catalogue_csv(spark, catalogue_csv)
     raw_docs = read_abstracts_xml(spark, abstracts_xml, split_records=split_xml)
     raw_seen, films_seen, docs_seen = Observation("raw"), Observation("films"), Observation("docs")

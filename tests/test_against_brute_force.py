@@ -137,3 +137,19 @@ def test_link_methods_add_up(spark, tables, expected_films):
     got = {r.method: r.films for r in linkage.link_method_counts(spark, tables).collect()}
     assert sum(got.values()) == len(expected_films)
     assert set(got) <= {"sole_candidate", "year_film", "film", "unlinked"}
+
+
+def test_relinked_after_merging_deliveries(spark, tables, expected_articles):
+    from cinelink.plans import updates
+
+    merged = [r.asDict() for r in updates.merged_catalogue_frame(spark, tables).collect()]
+    merged_films = [f for f in (bf.prepare_film(r) for r in merged) if f is not None]
+    expected = bf.link(merged_films, expected_articles)
+    got = {k[:8]: k[8:] for k in rows(updates.relinked_films(spark, tables))}
+    assert got == expected
+
+
+def test_distinct_title_key_estimate(spark, tables, expected_articles):
+    exact = len({a[3] for a in expected_articles if a[3] is not None})
+    (estimate,) = articles.distinct_title_keys(spark, tables).first()
+    assert abs(estimate - exact) <= 0.05 * exact

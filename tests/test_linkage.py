@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from cinelink.operators import linkage as ops
+from cinelink.operators import skew
 from cinelink.operators.linkage import link_records, link_records_stepwise
 from tests.helpers import rows
 
@@ -141,3 +142,22 @@ def test_dedup_subset_picks_smallest_url_then_abstract(spark):
     df = spark.createDataFrame([("k", "b", "x"), ("k", "a", "z"), ("k", "a", None)], "k string, url string, abstract string")
     got = ops.dedup_subset(df, ["k"]).collect()
     assert [(r.url, r.abstract) for r in got] == [("a", None)]
+
+
+def test_salted_pairs_equal_plain_pairs(spark, data_dir):
+    from cinelink.operators import skew
+    from cinelink.plans.inputs import prepared_articles, prepared_films
+
+    tables = f"{data_dir}/odd"
+    f, a = prepared_films(spark, tables), prepared_articles(spark, tables)
+    hot = skew.heavy_keys(a, "title_clean", 0.001)
+    assert hot, "the odd tables have hot title keys"
+    plain = ops.candidate_join(f, a, hot_share=None)
+    salted = ops.candidate_join(f, a, hot_share=0.001)
+    assert rows(salted) == rows(plain)
+
+
+def test_heavy_keys_are_bounded(spark):
+    df = spark.createDataFrame([("hot",)] * 50 + [(f"k{i}",) for i in range(50)] + [(None,)] * 60, "k string")
+    assert skew.heavy_keys(df, "k", 0.25) == {"hot": 50}
+    assert skew.bucket_counts({"hot": 50}, 10) == {"hot": 5}
