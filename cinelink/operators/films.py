@@ -20,6 +20,7 @@ from cinelink.functions import (
     guarded_ratio,
     parse_json_list,
     pluck_field,
+    read_number,
     release_year,
     title_key,
     trim_spaces,
@@ -53,8 +54,6 @@ def rename_column(df: DataFrame, old: str = "vote_average", new: str = "rating")
 
 def cast_amounts(df: DataFrame, columns: "tuple[str, ...]" = ("budget", "revenue"), suffix: str = "_value") -> DataFrame:
     """Add ``<col><suffix>``: the number each amount text reads as, NaN and infinities included."""
-    from cinelink.functions import read_number
-
     return df.withColumns({f"{c}{suffix}": read_number(c) for c in columns})
 
 

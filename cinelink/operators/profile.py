@@ -1,6 +1,6 @@
 """Data-quality profiles, stage counts and skew diagnostics."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,8 +43,6 @@ def heavy_hitters(df: DataFrame, key: str, k: int = 20, count_name: str = "docs"
     counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(count_name))
     top = counts.orderBy(F.desc(count_name), F.asc(key)).limit(k)
     # The window runs over the k rows the limit left.
-    from pyspark.sql import Window
-
     rank = F.row_number().over(Window.orderBy(F.desc(count_name), F.asc(key))).cast(T.IntegerType())
     return top.select(key, count_name, rank.alias("rank"))
 

@@ -75,6 +75,7 @@ def test_xml_reader_with_schema_and_split_records(spark, scratch):
 
 
 def test_jdbc_connection_from_environment():
+    # Made-up credentials and host for the test.
     conn = jdbc_connection(env={"POSTGRES_USER": "u", "POSTGRES_PASSWORD": "p", "POSTGRES_HOST": "db"})
     assert conn.url == "jdbc:postgresql://db:5432/"
     assert conn.properties == {"driver": "org.postgresql.Driver", "user": "u", "password": "p"}
