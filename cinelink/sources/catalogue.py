@@ -17,7 +17,7 @@ CATALOGUE_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in
 def read_catalogue_csv(
     spark: SparkSession,
     path: str,
-    schema: "T.StructType | None" = CATALOGUE_SCHEMA,
+    schema: "T.StructType | None" = None,
     multi_line: bool = False,
 ) -> DataFrame:
     """Read a headed catalogue CSV as strings, without type inference.
@@ -25,8 +25,9 @@ def read_catalogue_csv(
     '"' is both the quote and the escape character, so a doubled quote inside a quoted
     value is a literal quote. Records are one line each by default, which keeps large
     files splittable; ``multi_line=True`` reads quoted line breaks at the cost of one task
-    per file. With ``schema=None`` the column names come from the header. Values are
-    neither trimmed nor converted.
+    per file. Column names come from the header and every column is a string; pass
+    ``schema`` (such as ``CATALOGUE_SCHEMA``) to impose names and types instead. Values
+    are neither trimmed nor converted.
     """
     reader = (
         spark.read.option("header", True)
