@@ -55,3 +55,13 @@ def approx_distinct(df: DataFrame, column: str, rsd: float = 0.01, name: str = "
 def value_counts(df: DataFrame, column: str, name: str = "docs") -> DataFrame:
     """Rows per distinct value, null and '' included as groups."""
     return df.groupBy(column).agg(F.count(F.lit(1)).alias(name))
+
+
+def repeated_keys(df: DataFrame, key: str) -> DataFrame:
+    """Keys carried by more than one distinct row: (key, rows, distinct_rows). Exact copies
+    count in ``rows`` only. Both counts come from partial aggregations."""
+    distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    per_key = distinct_rows.where(F.col(key).isNotNull()).groupBy(key).agg(
+        F.sum("_copies").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
+    )
+    return per_key.where(F.col("distinct_rows") > 1)

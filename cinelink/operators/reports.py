@@ -76,3 +76,12 @@ def top_k_by_ratio(linked: DataFrame, k: int = TOP_K, descending: bool = True) -
 def ratio_report_by(df: DataFrame, key: str) -> DataFrame:
     """Per ``key`` (null a group): sums and ratio of sums."""
     return with_ratio_of_sums(grouped_sums(df, key)).select(key, "sum_budget", "sum_revenue", "ratio")
+
+
+def list_dimension_report_by(df: DataFrame, list_column: str, name: str, by: str) -> DataFrame:
+    """Per (element of ``list_column``, ``by``): sums and ratio, as ``list_dimension_report``
+    but split by a second column, ordered by ``by`` then ratio ascending (nulls first)."""
+    exploded = df.select(F.explode(list_column).alias(name), by, "budget", "revenue")
+    sums = exploded.groupBy(name, by).agg(F.sum("budget").alias("sum_budget"), F.sum("revenue").alias("sum_revenue"))
+    report = with_ratio_of_sums(sums).select(name, by, "sum_budget", "sum_revenue", "ratio")
+    return report.orderBy(F.asc_nulls_first(by), F.asc_nulls_first("ratio"))

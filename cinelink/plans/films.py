@@ -201,3 +201,8 @@ def title_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean title keys grouped into clusters of single-edit variants."""
     checkpoint_root(spark)
     return fuzzy.variant_clusters(prepared_films(spark, tables_dir), "title_clean")
+
+
+def duplicate_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalogue ids on more than one distinct row: records a merge by id would collapse."""
+    return profile.repeated_keys(catalogue(spark, tables_dir), "id")

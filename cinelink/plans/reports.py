@@ -81,3 +81,8 @@ def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def published_sql(spark: SparkSession, tables_dir: str, sql: str = PUBLISHED_EXAMPLE_SQL) -> DataFrame:
     """Run ``sql`` over the four published tables registered as views by name."""
     return run_published_sql(spark, published_frames(linked_films(spark, tables_dir)), sql)
+
+
+def company_report_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per production company and release year of linked films: totals and ratio."""
+    return reports.list_dimension_report_by(linked_films(spark, tables_dir), "production_companies", "production_company", "year")

@@ -160,3 +160,16 @@ def test_stage_counts(spark, tables, raw):
     assert got["raw_films"] == len(raw)
     assert got["prepared_films"] == sum(1 for r in raw if bf.prepare_film(r) is not None)
     assert got["prepared_articles"] == abstracts(spark, tables).count()
+
+
+def test_duplicate_ids(spark, tables, raw):
+    from collections import defaultdict
+
+    distinct = defaultdict(set)
+    total = Counter()
+    for r in raw:
+        if r["id"] is not None:
+            distinct[r["id"]].add(tuple(r.values()))
+            total[r["id"]] += 1
+    want = Counter((k, total[k], len(v)) for k, v in distinct.items() if len(v) > 1)
+    assert rows(films.duplicate_ids(spark, tables)) == want

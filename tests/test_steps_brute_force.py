@@ -133,3 +133,17 @@ def test_quantiles_and_top_movie_reports(spark, tables, prepared):
             assert ranks and min(abs(k - q * n) for k in ranks) <= max(1, 0.01 * n) + 1
     top = reports.top_films_genre_report(spark, tables).collect()
     assert sum(r.sum_budget for r in top) >= 0
+
+
+def test_company_report_by_year(spark, tables, prepared):
+    f, a = prepared
+    sums = defaultdict(lambda: [0.0, 0.0])
+    for ident in bf.link(f, a):
+        for c in ident[7] or ():
+            sums[(c, ident[2])][0] += ident[1]
+            sums[(c, ident[2])][1] += ident[3]
+    got = reports.company_report_by_year(spark, tables).collect()
+    assert {(r.production_company, r.year) for r in got} == set(sums)
+    for r in got:
+        b, v = sums[(r.production_company, r.year)]
+        assert close(r.sum_budget, b) and close(r.sum_revenue, v)
