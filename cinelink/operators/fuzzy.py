@@ -8,8 +8,9 @@ removed, or the string itself):
 * the shorter string equals the longer one with some code point removed.
 
 So every key is expanded to its length + 1 variants and keys are paired by an equi-join on
-the variant. The work grows with the sum of key lengths, not with the square of the number
-of keys, and no all-pairs comparison is made.
+the variant, tagged with the kind of edit and the removed position so only true candidates
+meet. The work grows with the sum of key lengths, not with the square of the number of
+keys, and no all-pairs comparison is made.
 """
 
 from pyspark.sql import DataFrame
@@ -28,18 +29,35 @@ def deletion_variants(keys: DataFrame, key: str) -> DataFrame:
     return expanded.select(key, "pos", variant.alias("variant"))
 
 
+def _probe_keys(variants: DataFrame, key: str, side: str) -> DataFrame:
+    """Tagged join keys of one side's variants.
+
+    'S' (variant, pos): a code point removed at pos, met by the other side's removal at the
+    same pos (substitution). 'I'/'D' (variant, -1): an original string is met by the other
+    side's removals (one side is the other with one code point inserted). The left side
+    sends originals as 'I' and removals as 'D'; the right side the reverse."""
+    original, removal = ("I", "D") if side == "left" else ("D", "I")
+    is_original = F.col("pos") < 0
+    tags = F.when(is_original, F.array(F.struct(F.lit(original).alias("tag"), F.lit(-1).alias("at")))).otherwise(
+        F.array(
+            F.struct(F.lit("S").alias("tag"), F.col("pos").alias("at")),
+            F.struct(F.lit(removal).alias("tag"), F.lit(-1).alias("at")),
+        )
+    )
+    return variants.select(key, "variant", F.explode(tags).alias("_t")).select(key, "variant", "_t.tag", "_t.at")
+
+
 def one_edit_pairs(left: DataFrame, right: DataFrame, left_key: str, right_key: str, min_length: int = MIN_KEY_LENGTH) -> DataFrame:
     """Distinct (left_key, right_key) pairs exactly one edit apart, both at least
-    ``min_length`` code points long. Keys are made distinct before expansion, so a value
-    repeated in many rows is expanded once."""
+    ``min_length`` code points long.
+
+    Keys are made distinct before expansion, so a value repeated in many rows is expanded
+    once, and one equi-join on (tag, variant, position) meets only true candidates."""
     lk = left.select(F.col(left_key).alias("_l")).where(F.length("_l") >= min_length).distinct()
     rk = right.select(F.col(right_key).alias("_r")).where(F.length("_r") >= min_length).distinct()
-    lv = deletion_variants(lk, "_l").withColumnRenamed("pos", "_lp")
-    rv = deletion_variants(rk, "_r").withColumnRenamed("pos", "_rp")
-    same_len_sub = (F.col("_lp") == F.col("_rp")) & (F.col("_lp") >= 0) & (F.col("_l") != F.col("_r"))
-    insert = (F.col("_lp") < 0) & (F.col("_rp") >= 0)
-    delete = (F.col("_lp") >= 0) & (F.col("_rp") < 0)
-    pairs = lv.join(rv, "variant").where(same_len_sub | insert | delete)
+    lp = _probe_keys(deletion_variants(lk, "_l"), "_l", "left")
+    rp = _probe_keys(deletion_variants(rk, "_r"), "_r", "right")
+    pairs = lp.join(rp, ["tag", "variant", "at"]).where(F.col("_l") != F.col("_r"))
     return pairs.select(F.col("_l").alias(left_key), F.col("_r").alias(right_key)).distinct()
 
 
