@@ -17,16 +17,25 @@ from cinelink.sources.workspace import work_dir
 from cinelink.streaming.upsert import read_upserted, upsert_batch
 
 
-def table_stream(spark: SparkSession, folder: str, table: str, max_files: int = 1) -> DataFrame:
-    """Stream the ``<table>.parquet`` files of ``folder`` (schema taken from the files)."""
+def table_stream(
+    spark: SparkSession,
+    folder: str,
+    table: str,
+    max_files: int = 64,
+    max_bytes: "str | None" = None,
+) -> DataFrame:
+    """Stream the ``<table>.parquet`` files of ``folder`` (schema taken from the files).
+
+    Each micro-batch takes at most ``max_files`` new files, or ``max_bytes`` (e.g. '10g')
+    when given, so a backlog is worked off in bounded batches."""
     pattern = f"{table}.parquet"
     schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", pattern)
-        .option("maxFilesPerTrigger", max_files)
-        .parquet(folder)
-    )
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    if max_bytes is not None:
+        reader = reader.option("maxBytesPerTrigger", max_bytes)
+    else:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(folder)
 
 
 def _run(writer, available_now: bool) -> StreamingQuery:
