@@ -200,6 +200,7 @@ def film_candidates(
     drop_incomplete: bool = True,
     dedup_input: bool = False,
     keep_unmatched: bool = False,
+    hot_share: "float | None" = 0.01,
 ) -> DataFrame:
     """Per distinct film row: its columns, ``copies``, the candidate count ``n`` (copies
     multiplied) and ``chosen``, a struct (neg_score, url, abstract) of the article it links
@@ -207,7 +208,8 @@ def film_candidates(
 
     ``drop_incomplete`` removes films with a null column, which plain equality never
     matches. ``dedup_input`` counts identical rows once. ``keep_unmatched`` also returns
-    films without candidates (``n = 0``)."""
+    films without candidates (``n = 0``). Title keys holding at least ``hot_share`` of the
+    films are salted in the join with the article summary; ``None`` turns that off."""
     cols = _film_columns(films)
     if drop_incomplete:
         films = films.where(complete_rows(films, cols))
@@ -215,7 +217,13 @@ def film_candidates(
     if dedup_input:
         groups = groups.withColumn("copies", F.lit(1).cast("bigint"))
     summary = article_candidates(articles)
-    joined = groups.join(summary, KEY, "left" if keep_unmatched else "inner")
+    buckets = {}
+    if hot_share:
+        # Title keys holding a large share of the films: their films are spread over
+        # buckets and their single summary row is repeated per bucket.
+        hot = skew.heavy_keys(films.select(KEY), KEY, hot_share)
+        buckets = skew.bucket_counts(hot, min(hot.values())) if hot else {}
+    joined = skew.salted_join(summary, groups, KEY, buckets, "right" if keep_unmatched else "inner")
 
     n = F.coalesce(F.col("copies") * F.col("n"), F.lit(0).cast("bigint"))
     expected = expected_qualifier("year")
@@ -243,6 +251,7 @@ def link_records(
     articles: DataFrame,
     drop_incomplete: bool = True,
     dedup_input: bool = False,
+    hot_share: "float | None" = 0.01,
 ) -> DataFrame:
     """Link each prepared film to at most one article (see the module rules).
 
@@ -250,7 +259,9 @@ def link_records(
     ``articles`` need ``title_clean``, ``url``, ``abstract`` and ``url_type``.
     ``drop_incomplete=False`` also links films with null columns, nulls matching nulls;
     ``dedup_input=True`` counts identical film rows once."""
-    chosen = film_candidates(films, articles, drop_incomplete, dedup_input).where(F.col("chosen").isNotNull())
+    chosen = film_candidates(films, articles, drop_incomplete, dedup_input, hot_share=hot_share).where(
+        F.col("chosen").isNotNull()
+    )
     best = chosen.groupBy(*FILM_IDENTITY).agg(F.min("chosen").alias("_pick"))
     return best.select(*FILM_IDENTITY, F.col("_pick.url").alias("url"), F.col("_pick.abstract").alias("abstract"))
 

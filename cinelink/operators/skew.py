@@ -1,8 +1,8 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-``heavy_keys`` finds the keys that hold at least ``share`` of a table's rows. At most
-``1 / share`` keys can, so the list it brings to the driver has a bound that does not grow
-with the data. ``salted_join`` then spreads each hot key's rows on the heavy side over
+``heavy_keys`` finds the keys that hold at least ``share`` of a table's rows, in one pass
+with a frequent-items sketch. At most ``1 / share`` keys can, so the list it brings to the
+driver has a bound that does not grow with the data. ``salted_join`` then spreads each hot key's rows on the heavy side over
 several buckets, chosen by a hash of the whole row, and repeats the light side's rows of
 that key once per bucket. Every other key keeps a single bucket, so only the hot keys pay
 for the repetition, and the join output is exactly the unsalted one.
@@ -16,21 +16,20 @@ from pyspark.sql import functions as F
 SALT = "_salt"
 
 
-def heavy_keys(df: DataFrame, key: str, share: float = 0.01) -> "dict[str, int]":
+def heavy_keys(df: DataFrame, key: str, share: float = 0.01, tracked: int = 10000) -> "dict[str, int]":
     """{key: rows} for the non-null keys holding at least ``share`` of ``df``'s rows.
 
-    Counting is a partial aggregation; the result has at most ceil(1 / share) entries."""
-    total = df.count()
-    if total == 0:
+    One pass: the row count and a frequent-items sketch (``approx_top_k``, which tracks at
+    most ``tracked`` items per partition and merges across partitions) are one global
+    aggregate. Counts are estimates; a key reported by mistake is only salted needlessly,
+    which never changes a join's result. The answer has at most ceil(1 / share) entries."""
+    k = math.ceil(1 / share)
+    top = F.expr(f"approx_top_k(`{key}`, {k}, {tracked})")
+    row = df.where(F.col(key).isNotNull()).agg(F.count(F.lit(1)).alias("n"), top.alias("top")).first()
+    if row is None or not row["n"]:
         return {}
-    threshold = max(1, math.ceil(share * total))
-    counts = (
-        df.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .where(F.col("_rows") >= threshold)
-    )
-    return {r[0]: r[1] for r in counts.limit(math.ceil(1 / share)).collect()}
+    threshold = max(1, math.ceil(share * row["n"]))
+    return {t["item"]: t["count"] for t in row["top"] or [] if t["count"] >= threshold}
 
 
 def bucket_counts(hot: "dict[str, int]", rows_per_bucket: int, max_buckets: int = 1024) -> "dict[str, int]":
@@ -45,9 +44,10 @@ def salted_join(
     buckets: "dict[str, int]",
     how: str = "inner",
 ) -> DataFrame:
-    """Equi-join ``light`` and ``heavy`` on ``key`` with the hot keys of ``heavy`` split
-    into ``buckets[key]`` parts. ``how`` is 'inner' or 'left_semi'-like joins that keep
-    the light side's rows once per match."""
+    """Equi-join ``light`` (left) and ``heavy`` (right) on ``key`` with the hot keys of
+    ``heavy`` split into ``buckets[key]`` parts. ``how`` is the join type with ``light`` on
+    the left: 'inner', or 'right' to keep unmatched heavy rows. Each heavy row meets each
+    matching light row exactly once, in the bucket its hash chose."""
     if not buckets:
         return light.join(heavy, key, how)
     table = F.create_map(*[x for k, b in sorted(buckets.items()) for x in (F.lit(k), F.lit(b))])

@@ -161,3 +161,16 @@ def test_heavy_keys_are_bounded(spark):
     df = spark.createDataFrame([("hot",)] * 50 + [(f"k{i}",) for i in range(50)] + [(None,)] * 60, "k string")
     assert skew.heavy_keys(df, "k", 0.25) == {"hot": 50}
     assert skew.bucket_counts({"hot": 50}, 10) == {"hot": 5}
+
+
+def test_salted_link_equals_plain_link(spark, data_dir):
+    from cinelink.operators.linkage import film_candidates
+    from cinelink.plans.inputs import prepared_articles, prepared_films
+
+    tables = f"{data_dir}/odd"
+    f, a = prepared_films(spark, tables), prepared_articles(spark, tables)
+    assert skew.heavy_keys(f.select("title_clean"), "title_clean", 0.002), "the odd tables repeat titles"
+    assert rows(link_records(f, a, hot_share=0.002)) == rows(link_records(f, a, hot_share=None))
+    salted = film_candidates(f, a, drop_incomplete=False, keep_unmatched=True, hot_share=0.002)
+    plain = film_candidates(f, a, drop_incomplete=False, keep_unmatched=True, hot_share=None)
+    assert rows(salted) == rows(plain)
