@@ -36,6 +36,82 @@ SELECT title, trim(lower(trim(regexp_replace(title, '\([^)]*\)', '', 'g'), ' '))
 FROM film_catalogue
 """
 
+# The amount a text reads as in DuckDB: a decimal number, or NaN and signed infinities
+# when ``special`` is set; ``finite`` keeps finite values >= 0 only.
+_NUMBER_RE = r"[ \t\n\r\v\f]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t\n\r\v\f]*"
+_SPECIAL_RE = r"[ \t\n\r\v\f]*(NaN|[+-]?Infinity)[ \t\n\r\v\f]*"
+
+
+def _sql_number(column: str, special: bool = True) -> str:
+    readable = f"regexp_full_match({column}, '{_NUMBER_RE}')"
+    if special:
+        readable += f" OR regexp_full_match({column}, '{_SPECIAL_RE}')"
+    return f"(CASE WHEN {readable} THEN TRY_CAST(trim({column}, ' \t\n\r\v\f') AS DOUBLE) END)"
+
+
+def _sql_finite(column: str) -> str:
+    v = _sql_number(column, special=False)
+    return f"(CASE WHEN isfinite({v}) AND {v} >= 0 THEN {v} END)"
+
+
+CAST_AMOUNTS_SQL = f"""
+SELECT budget, revenue, {_sql_number("budget")} AS budget_value, {_sql_number("revenue")} AS revenue_value
+FROM film_catalogue
+"""
+
+GUARDED_RATIO_SQL = f"""
+WITH amounts AS (SELECT {_sql_number("budget")} AS budget, {_sql_number("revenue")} AS revenue FROM film_catalogue)
+SELECT budget, revenue,
+       CASE WHEN isfinite(budget) AND isfinite(revenue) AND budget <> 0 AND revenue <> 0 THEN budget / revenue END AS ratio
+FROM amounts
+"""
+
+NONNEGATIVE_ROWS_SQL = f"""
+SELECT * FROM film_catalogue WHERE {_sql_finite("budget")} IS NOT NULL AND {_sql_finite("revenue")} IS NOT NULL
+"""
+
+NONZERO_ROWS_SQL = f"""
+SELECT * FROM film_catalogue
+WHERE coalesce(isnan({_sql_number("budget")}) OR {_sql_number("budget")} <> 0, false)
+   OR coalesce(isnan({_sql_number("revenue")}) OR {_sql_number("revenue")} <> 0, false)
+"""
+
+LANGUAGE_RATIO_SQL = f"""
+WITH kept AS (
+    SELECT original_language, {_sql_finite("budget")} AS budget, {_sql_finite("revenue")} AS revenue
+    FROM film_catalogue
+    WHERE title IS NOT NULL AND trim(title, ' ') <> ''
+      AND genres IS NOT NULL AND production_companies IS NOT NULL
+),
+valid AS (
+    SELECT * FROM kept WHERE budget IS NOT NULL AND revenue IS NOT NULL AND (budget <> 0 OR revenue <> 0)
+)
+SELECT original_language, sum(budget) AS sum_budget, sum(revenue) AS sum_revenue,
+       CASE WHEN sum(revenue) = 0 THEN NULL ELSE sum(budget) / sum(revenue) END AS ratio
+FROM valid GROUP BY original_language
+"""
+
+RELEASE_YEARS_SQL = r"""
+WITH parts AS (
+    SELECT release_date,
+           CASE WHEN regexp_full_match(release_date, '[ \t\n\r\v\f]*[0-9]{4}(-[0-9]{1,2}(-[0-9]{1,2})?)?[ \t\n\r\v\f]*')
+                THEN trim(release_date, ' \t\n\r\v\f') END AS t
+    FROM film_catalogue
+),
+numbers AS (
+    SELECT release_date,
+           CAST(regexp_extract(t, '^([0-9]{4})', 1) AS INTEGER) AS y,
+           coalesce(CAST(nullif(regexp_extract(t, '^[0-9]{4}-([0-9]{1,2})', 1), '') AS INTEGER), 1) AS m,
+           coalesce(CAST(nullif(regexp_extract(t, '^[0-9]{4}-[0-9]{1,2}-([0-9]{1,2})$', 1), '') AS INTEGER), 1) AS d
+    FROM parts
+)
+SELECT release_date,
+       CAST(CASE WHEN m BETWEEN 1 AND 12
+                  AND d BETWEEN 1 AND day(last_day(make_date(y, CASE WHEN m BETWEEN 1 AND 12 THEN m ELSE 1 END, 1)))
+                 THEN y END AS INTEGER) AS year
+FROM numbers
+"""
+
 CATALOGUE_PROFILE_SQL = r"""
 WITH long AS (
     SELECT column_name, value FROM film_catalogue

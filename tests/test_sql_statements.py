@@ -26,6 +26,12 @@ CASES = [
     (films.lowercase_titles, films.LOWERCASE_TITLES_SQL),
     (films.title_keys, films.TITLE_KEYS_SQL),
     (films.catalogue_profile, films.CATALOGUE_PROFILE_SQL),
+    (films.amount_values, films.CAST_AMOUNTS_SQL),
+    (films.release_years, films.RELEASE_YEARS_SQL),
+    (films.amount_ratios, films.GUARDED_RATIO_SQL),
+    (films.nonnegative_rows, films.NONNEGATIVE_ROWS_SQL),
+    (films.nonzero_rows, films.NONZERO_ROWS_SQL),
+    (films.language_ratio_report, films.LANGUAGE_RATIO_SQL),
     (updates.merged_catalogue, updates.MERGED_CATALOGUE_SQL),
     (updates.rows_without_update, updates.ROWS_WITHOUT_UPDATE_SQL),
     (updates.snapshot_diff, updates.SNAPSHOT_DIFF_SQL),
@@ -47,6 +53,8 @@ def normal(v):
     v = freeze(v)
     if isinstance(v, dict):
         return tuple(normal(x) for x in v.values())
+    if isinstance(v, float) and v != v:
+        return "NaN"
     if isinstance(v, datetime.datetime):
         return v.replace(tzinfo=None) if v.tzinfo is None else v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     return v
