@@ -9,22 +9,22 @@ from cinelink.plans.inputs import abstracts, prepared_articles
 
 # DuckDB statements over the raw tables (views named after them) that state what the
 # article jobs return; the test suite compares each job with its statement.
-_PREPARED_ARTICLES_CTE = r"""
-cleaned AS (
+PREPARED_ARTICLES_CTE = r"""
+cleaned_articles AS (
     SELECT regexp_replace(trim(title, ' '), '^Wikipedia:[ \t\n\r\v\f]+', '') AS title,
            trim(url, ' ') AS url,
            trim(abstract, ' ') AS abstract
     FROM wiki_docs
 ),
-prepared AS (
+prepared_articles AS (
     SELECT title, url, abstract,
            trim(lower(trim(regexp_replace(title, '\([^)]*\)', '', 'g'), ' ')), ' ') AS title_clean,
            CASE WHEN url IS NULL THEN NULL ELSE regexp_extract(url, '\(([^)]*)\)', 1) END AS url_type
-    FROM cleaned
+    FROM cleaned_articles
 )
 """
 
-PREPARED_ARTICLES_SQL = "WITH " + _PREPARED_ARTICLES_CTE + "SELECT * FROM prepared"
+PREPARED_ARTICLES_SQL = "WITH " + PREPARED_ARTICLES_CTE + "SELECT * FROM prepared_articles"
 
 TRIMMED_ARTICLES_SQL = "SELECT trim(title, ' ') AS title, trim(url, ' ') AS url, trim(abstract, ' ') AS abstract FROM wiki_docs"
 
@@ -36,10 +36,10 @@ URL_QUALIFIERS_SQL = r"""
 SELECT url, CASE WHEN url IS NULL THEN NULL ELSE regexp_extract(url, '\(([^)]*)\)', 1) END AS url_type FROM wiki_docs
 """
 
-QUALIFIER_PROFILE_SQL = "WITH " + _PREPARED_ARTICLES_CTE + "SELECT url_type, count(*) AS docs FROM prepared GROUP BY url_type"
+QUALIFIER_PROFILE_SQL = "WITH " + PREPARED_ARTICLES_CTE + "SELECT url_type, count(*) AS docs FROM prepared_articles GROUP BY url_type"
 
-HEAVY_TITLE_KEYS_SQL = "WITH " + _PREPARED_ARTICLES_CTE + """
-, counts AS (SELECT title_clean, count(*) AS docs FROM prepared WHERE title_clean IS NOT NULL GROUP BY title_clean)
+HEAVY_TITLE_KEYS_SQL = "WITH " + PREPARED_ARTICLES_CTE + """
+, counts AS (SELECT title_clean, count(*) AS docs FROM prepared_articles WHERE title_clean IS NOT NULL GROUP BY title_clean)
 SELECT title_clean, docs, CAST(row_number() OVER (ORDER BY docs DESC, title_clean) AS INTEGER) AS rank
 FROM counts ORDER BY docs DESC, title_clean LIMIT 20
 """

@@ -112,6 +112,101 @@ SELECT release_date,
 FROM numbers
 """
 
+def _sql_json_text(column: str) -> str:
+    """Python-literal list text rewritten as JSON: single-quoted strings double-quoted."""
+    return "regexp_replace(" + column + r""", '"([^"]*)"|''([^'']*)''', '"\1\2"', 'g')"""
+
+
+def _sql_json_array(column: str) -> str:
+    return (
+        f"CASE WHEN json_valid({column}) THEN CASE json_type({column}) "
+        f"WHEN 'OBJECT' THEN '[' || {column} || ']' WHEN 'ARRAY' THEN {column} END END"
+    )
+
+
+def _sql_names(array: str, elements: str) -> str:
+    objects = f"coalesce(list_bool_and(list_transform({elements}, lambda e: json_type(e) = 'OBJECT')), true)"
+    names = f"list_transform({elements}, lambda e: json_extract_string(e, '$.name'))"
+    return f"CASE WHEN {array} IS NOT NULL AND {objects} THEN {names} END"
+
+
+_DATE_RE = r"[ \t\n\r\v\f]*[0-9]{4}(-[0-9]{1,2}(-[0-9]{1,2})?)?[ \t\n\r\v\f]*"
+
+PREPARED_FILMS_CTE = (
+    """
+base AS (
+    SELECT trim(title, ' ') AS title, genres, production_companies, release_date,
+           """ + _sql_finite("budget") + """ AS budget, """ + _sql_finite("revenue") + """ AS revenue,
+           vote_average AS rating
+    FROM film_catalogue
+    WHERE title IS NOT NULL AND trim(title, ' ') <> '' AND genres IS NOT NULL AND production_companies IS NOT NULL
+),
+valid AS (
+    SELECT *, """ + _sql_json_text("genres") + """ AS gj, """ + _sql_json_text("production_companies") + """ AS cj,
+           CASE WHEN regexp_full_match(release_date, '""" + _DATE_RE + r"""')
+                THEN trim(release_date, ' \t\n\r\v\f') END AS dt
+    FROM base WHERE budget IS NOT NULL AND revenue IS NOT NULL AND (budget <> 0 OR revenue <> 0)
+),
+arrays AS (
+    SELECT *, """ + _sql_json_array("gj") + """ AS ga, """ + _sql_json_array("cj") + r""" AS ca,
+           CAST(regexp_extract(dt, '^([0-9]{4})', 1) AS INTEGER) AS y,
+           coalesce(CAST(nullif(regexp_extract(dt, '^[0-9]{4}-([0-9]{1,2})', 1), '') AS INTEGER), 1) AS m,
+           coalesce(CAST(nullif(regexp_extract(dt, '^[0-9]{4}-[0-9]{1,2}-([0-9]{1,2})$', 1), '') AS INTEGER), 1) AS d
+    FROM valid
+),
+elements AS (
+    SELECT *, json_extract(ga, '$[*]') AS ge, json_extract(ca, '$[*]') AS ce FROM arrays
+),
+prepared_films AS (
+    SELECT title,
+           """ + _sql_names("ga", "ge") + """ AS genres,
+           """ + _sql_names("ca", "ce") + r""" AS production_companies,
+           release_date, budget, revenue, rating,
+           trim(lower(trim(regexp_replace(title, '\([^)]*\)', '', 'g'), ' ')), ' ') AS title_clean,
+           CAST(CASE WHEN m BETWEEN 1 AND 12
+                      AND d BETWEEN 1 AND day(last_day(make_date(y, CASE WHEN m BETWEEN 1 AND 12 THEN m ELSE 1 END, 1)))
+                     THEN y END AS INTEGER) AS year,
+           CASE WHEN budget <> 0 AND revenue <> 0 THEN budget / revenue END AS ratio
+    FROM elements
+)
+"""
+)
+
+PREPARED_FILMS_SQL = "WITH " + PREPARED_FILMS_CTE + "SELECT * FROM prepared_films"
+
+_PREPARED = "WITH " + PREPARED_FILMS_CTE
+
+FILMS_BY_ASCENDING_RATIO_SQL = _PREPARED + "SELECT title, ratio FROM prepared_films ORDER BY ratio ASC NULLS FIRST"
+
+FILMS_WITH_COMPANIES_SQL = _PREPARED + "SELECT * FROM prepared_films WHERE len(production_companies) > 0"
+
+DISTINCT_FILMS_SQL = _PREPARED + "SELECT DISTINCT * FROM prepared_films"
+
+LIST_SIZES_SQL = _PREPARED + """
+SELECT title, CAST(len(genres) AS INTEGER) AS n_genres, CAST(len(production_companies) AS INTEGER) AS n_companies
+FROM prepared_films
+"""
+
+EXPECTED_QUALIFIERS_SQL = _PREPARED + "SELECT title, year, CAST(year AS VARCHAR) || '_film' AS expected FROM prepared_films"
+
+SUSPECT_AMOUNTS_SQL = _PREPARED + """
+, flagged AS (
+    SELECT title, year, budget, revenue,
+           CASE WHEN budget > 0 AND budget < 1000 AND revenue > 0 AND revenue < 1000 THEN 'both'
+                WHEN budget > 0 AND budget < 1000 THEN 'budget'
+                WHEN revenue > 0 AND revenue < 1000 THEN 'revenue' END AS flag
+    FROM prepared_films
+)
+SELECT * FROM flagged WHERE flag IS NOT NULL
+"""
+
+CATALOGUE_GENRE_REPORT_SQL = _PREPARED + """
+, exploded AS (SELECT unnest(genres) AS genre, budget, revenue FROM prepared_films WHERE len(genres) > 0)
+SELECT genre, sum(budget) AS sum_budget, sum(revenue) AS sum_revenue,
+       CASE WHEN sum(revenue) = 0 THEN NULL ELSE sum(budget) / sum(revenue) END AS ratio
+FROM exploded GROUP BY genre ORDER BY ratio ASC NULLS FIRST
+"""
+
 CATALOGUE_PROFILE_SQL = r"""
 WITH long AS (
     SELECT column_name, value FROM film_catalogue

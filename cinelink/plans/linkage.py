@@ -6,8 +6,65 @@ from pyspark.sql import functions as F
 from cinelink.operators import fuzzy, insights
 from cinelink.operators import linkage as ops
 from cinelink.operators.films import complete_rows
+from cinelink.plans.articles import PREPARED_ARTICLES_CTE
+from cinelink.plans.films import PREPARED_FILMS_CTE
 from cinelink.plans.inputs import prepared_articles, prepared_films
 
+# DuckDB statements over the raw tables (views named after them) for linkage and the
+# reports on linked films; the test suite compares each job with its statement.
+_FILM_COLUMNS = "title, genres, production_companies, release_date, budget, revenue, rating, title_clean, year, ratio"
+_IDENTITY = "title, budget, year, revenue, rating, ratio, genres, production_companies"
+
+def linked_films_cte(drop_incomplete: bool = True, dedup_input: bool = False) -> str:
+    """The CTEs ending in ``linked``: the linkage rules in DuckDB SQL."""
+    complete = " AND ".join(f"{c} IS NOT NULL" for c in _FILM_COLUMNS.split(", ")) if drop_incomplete else "true"
+    copies = "1" if dedup_input else "count(*)"
+    return (
+        PREPARED_FILMS_CTE
+        + ","
+        + PREPARED_ARTICLES_CTE
+        + """,
+complete_films AS (
+    SELECT * FROM prepared_films WHERE """ + complete + """
+),
+film_groups AS (
+    SELECT """ + _FILM_COLUMNS + ", " + copies + """ AS copies FROM complete_films GROUP BY ALL
+),
+candidates AS (
+    SELECT g.*, a.url, a.abstract,
+           CASE WHEN a.url_type = CAST(g.year AS VARCHAR) || '_film' THEN 2
+                WHEN a.url_type = 'film' THEN 1 ELSE 0 END AS score
+    FROM film_groups g JOIN prepared_articles a ON g.title_clean = a.title_clean
+    WHERE a.url IS NOT NULL
+),
+counted AS (
+    SELECT *, copies * count(*) OVER w AS n, max(score) OVER w AS best
+    FROM candidates
+    WINDOW w AS (PARTITION BY """ + _FILM_COLUMNS + """)
+),
+chosen AS (
+    SELECT * FROM counted WHERE n = 1 OR (best > 0 AND score = best)
+),
+ranked AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY """ + _IDENTITY + """
+        ORDER BY score DESC, url ASC NULLS FIRST, abstract ASC NULLS FIRST
+    ) AS rn
+    FROM chosen
+),
+linked AS (
+    SELECT """ + _IDENTITY + """, url, abstract FROM ranked WHERE rn = 1
+)
+"""
+    )
+
+
+LINKED_FILMS_CTE = linked_films_cte()
+
+LINKED_FILMS_SQL = "WITH " + LINKED_FILMS_CTE + "SELECT * FROM linked"
+LINKED_FILMS_KEEP_INCOMPLETE_SQL = "WITH " + linked_films_cte(drop_incomplete=False) + "SELECT * FROM linked"
+LINKED_FILMS_DEDUP_INPUT_SQL = "WITH " + linked_films_cte(dedup_input=True) + "SELECT * FROM linked"
+
 
 def linked_films(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each complete prepared film linked to at most one article."""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cinelink.operators import insights, profile, reports
 from cinelink.plans.inputs import catalogue, prepared_articles, prepared_films
-from cinelink.plans.linkage import linked_films
+from cinelink.plans.linkage import LINKED_FILMS_CTE, linked_films
 from cinelink.plans.publish import published_frames, run_published_sql
 
 # An example of what users run over the published views: linked films per release
@@ -16,6 +16,58 @@ GROUP BY m.year
 ORDER BY m.year
 """
 
+# DuckDB statements over the raw tables (views named after them) for the reports; the
+# test suite compares each job with its statement.
+
+
+def _list_report_sql(column: str, name: str, source: str = "linked", extra_cte: str = "") -> str:
+    return (
+        "WITH " + LINKED_FILMS_CTE + extra_cte + f""",
+exploded AS (SELECT unnest({column}) AS {name}, budget, revenue FROM {source} WHERE len({column}) > 0)
+SELECT {name}, sum(budget) AS sum_budget, sum(revenue) AS sum_revenue,
+       CASE WHEN sum(revenue) = 0 THEN NULL ELSE sum(budget) / sum(revenue) END AS ratio
+FROM exploded GROUP BY {name} ORDER BY ratio ASC NULLS FIRST
+"""
+    )
+
+
+GENRES_REPORT_SQL = _list_report_sql("genres", "genre")
+COMPANIES_REPORT_SQL = _list_report_sql("production_companies", "production_company")
+
+_PUBLISHED_COLUMNS = "title, budget, year, revenue, rating, ratio, production_companies, url, abstract"
+
+ALL_FILMS_BY_RATIO_SQL = "WITH " + LINKED_FILMS_CTE + f"SELECT {_PUBLISHED_COLUMNS} FROM linked ORDER BY ratio DESC NULLS LAST"
+
+_TOP_ORDER = "ratio DESC NULLS LAST, " + ", ".join(
+    f"{c} ASC NULLS FIRST" for c in ["title", "year", "budget", "revenue", "rating", "url", "production_companies", "abstract", "genres"]
+)
+_TOP_CTE = f""",
+top_linked AS (SELECT * FROM linked ORDER BY {_TOP_ORDER} LIMIT 1000)"""
+
+TOP_FILMS_SQL = "WITH " + LINKED_FILMS_CTE + f"SELECT {_PUBLISHED_COLUMNS} FROM linked ORDER BY {_TOP_ORDER} LIMIT 1000"
+
+TOP_FILMS_GENRE_REPORT_SQL = _list_report_sql("genres", "genre", "top_linked", _TOP_CTE)
+TOP_FILMS_COMPANY_REPORT_SQL = _list_report_sql("production_companies", "production_company", "top_linked", _TOP_CTE)
+
+LINKED_WITHOUT_GENRES_SQL = "WITH " + LINKED_FILMS_CTE + f"SELECT {_PUBLISHED_COLUMNS} FROM linked"
+
+YEARLY_TOTALS_SQL = (
+    "WITH " + LINKED_FILMS_CTE + "SELECT year, sum(budget) AS sum_budget, sum(revenue) AS sum_revenue FROM linked GROUP BY year"
+)
+
+LINKED_GENRE_ROWS_SQL = (
+    "WITH " + LINKED_FILMS_CTE + "SELECT title, year, unnest(genres) AS genre, budget, revenue FROM linked WHERE len(genres) > 0"
+)
+
+STAGE_COUNTS_SQL = (
+    "WITH " + LINKED_FILMS_CTE + """
+SELECT 'raw_films' AS stage, count(*) AS n FROM film_catalogue
+UNION ALL SELECT 'prepared_films', count(*) FROM prepared_films
+UNION ALL SELECT 'prepared_articles', count(*) FROM prepared_articles
+UNION ALL SELECT 'linked_films', count(*) FROM linked
+"""
+)
+
 
 def genres_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per genre of linked films: total budget, total revenue and their ratio, lowest first."""

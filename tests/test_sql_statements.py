@@ -6,7 +6,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from cinelink.plans import articles, films, updates
+from cinelink.plans import articles, films, linkage, reports, updates
 from cinelink.streaming import jobs as streaming
 from tests.helpers import freeze
 
@@ -27,6 +27,27 @@ CASES = [
     (films.title_keys, films.TITLE_KEYS_SQL),
     (films.catalogue_profile, films.CATALOGUE_PROFILE_SQL),
     (films.amount_values, films.CAST_AMOUNTS_SQL),
+    (films.films, films.PREPARED_FILMS_SQL),
+    (linkage.linked_films, linkage.LINKED_FILMS_SQL),
+    (reports.genres_report, reports.GENRES_REPORT_SQL),
+    (reports.companies_report, reports.COMPANIES_REPORT_SQL),
+    (reports.all_films_by_ratio, reports.ALL_FILMS_BY_RATIO_SQL),
+    (reports.top_films, reports.TOP_FILMS_SQL),
+    (reports.top_films_genre_report, reports.TOP_FILMS_GENRE_REPORT_SQL),
+    (reports.top_films_company_report, reports.TOP_FILMS_COMPANY_REPORT_SQL),
+    (reports.linked_without_genres, reports.LINKED_WITHOUT_GENRES_SQL),
+    (reports.yearly_totals, reports.YEARLY_TOTALS_SQL),
+    (reports.linked_genre_rows, reports.LINKED_GENRE_ROWS_SQL),
+    (reports.stage_row_counts, reports.STAGE_COUNTS_SQL),
+    (linkage.linked_films_keep_incomplete, linkage.LINKED_FILMS_KEEP_INCOMPLETE_SQL),
+    (linkage.linked_films_dedup_input, linkage.LINKED_FILMS_DEDUP_INPUT_SQL),
+    (films.films_by_ascending_ratio, films.FILMS_BY_ASCENDING_RATIO_SQL),
+    (films.films_with_companies, films.FILMS_WITH_COMPANIES_SQL),
+    (films.distinct_films, films.DISTINCT_FILMS_SQL),
+    (films.list_sizes, films.LIST_SIZES_SQL),
+    (films.expected_qualifiers, films.EXPECTED_QUALIFIERS_SQL),
+    (films.suspect_amounts, films.SUSPECT_AMOUNTS_SQL),
+    (films.catalogue_genre_report, films.CATALOGUE_GENRE_REPORT_SQL),
     (films.release_years, films.RELEASE_YEARS_SQL),
     (films.amount_ratios, films.GUARDED_RATIO_SQL),
     (films.nonnegative_rows, films.NONNEGATIVE_ROWS_SQL),
