@@ -49,6 +49,31 @@ SELECT title, url FROM wiki_docs
 WHERE coalesce(len(list_filter(links.sublink, lambda x: x.anchor = 'Cast')) > 0, false)
 """
 
+CLEANED_ARTICLES_SQL = r"""
+WITH cleaned AS (
+    SELECT regexp_replace(trim(title, ' '), '^Wikipedia:[ \t\n\r\v\f]+', '') AS title,
+           trim(url, ' ') AS url, trim(abstract, ' ') AS abstract, links
+    FROM wiki_docs
+)
+SELECT title, url, abstract,
+       trim(lower(trim(regexp_replace(title, '\([^)]*\)', '', 'g'), ' ')), ' ') AS title_clean,
+       CASE WHEN url IS NULL THEN NULL ELSE regexp_extract(url, '\(([^)]*)\)', 1) END AS url_type,
+       links
+FROM cleaned
+"""
+
+_KEYWORD_CASES = ", ".join(
+    rf"CASE WHEN regexp_matches(lower(abstract), '(^|[^\pL]){k}([^\pL]|$)') THEN '{k}' END"
+    for k in ["screenplay", "runtime", "cast", "plot"]
+)
+
+FILM_VOCABULARY_ARTICLES_SQL = f"""
+WITH found AS (
+    SELECT title, url, list_filter([{_KEYWORD_CASES}], lambda x: x IS NOT NULL) AS keywords FROM wiki_docs
+)
+SELECT * FROM found WHERE len(keywords) > 0
+"""
+
 
 def articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Prepared articles: title, url, abstract, title key and URL qualifier."""

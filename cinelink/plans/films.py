@@ -132,45 +132,51 @@ def _sql_names(array: str, elements: str) -> str:
 
 _DATE_RE = r"[ \t\n\r\v\f]*[0-9]{4}(-[0-9]{1,2}(-[0-9]{1,2})?)?[ \t\n\r\v\f]*"
 
-PREPARED_FILMS_CTE = (
+def prepared_films_cte(source: str = "film_catalogue") -> str:
+    """CTEs ending in ``prepared_films``: the preparation rules in DuckDB SQL over ``source``."""
+    return (
+        """
+    base AS (
+        SELECT trim(title, ' ') AS title, genres, production_companies, release_date,
+               """ + _sql_finite("budget") + """ AS budget, """ + _sql_finite("revenue") + """ AS revenue,
+               vote_average AS rating
+        FROM """ + source + """
+        WHERE title IS NOT NULL AND trim(title, ' ') <> '' AND genres IS NOT NULL AND production_companies IS NOT NULL
+    ),
+    valid AS (
+        SELECT *, """ + _sql_json_text("genres") + """ AS gj, """ + _sql_json_text("production_companies") + """ AS cj,
+               CASE WHEN regexp_full_match(release_date, '""" + _DATE_RE + r"""')
+                    THEN trim(release_date, ' \t\n\r\v\f') END AS dt
+        FROM base WHERE budget IS NOT NULL AND revenue IS NOT NULL AND (budget <> 0 OR revenue <> 0)
+    ),
+    arrays AS (
+        SELECT *, """ + _sql_json_array("gj") + """ AS ga, """ + _sql_json_array("cj") + r""" AS ca,
+               CAST(regexp_extract(dt, '^([0-9]{4})', 1) AS INTEGER) AS y,
+               coalesce(CAST(nullif(regexp_extract(dt, '^[0-9]{4}-([0-9]{1,2})', 1), '') AS INTEGER), 1) AS m,
+               coalesce(CAST(nullif(regexp_extract(dt, '^[0-9]{4}-[0-9]{1,2}-([0-9]{1,2})$', 1), '') AS INTEGER), 1) AS d
+        FROM valid
+    ),
+    elements AS (
+        SELECT *, json_extract(ga, '$[*]') AS ge, json_extract(ca, '$[*]') AS ce FROM arrays
+    ),
+    prepared_films AS (
+        SELECT title,
+               """ + _sql_names("ga", "ge") + """ AS genres,
+               """ + _sql_names("ca", "ce") + r""" AS production_companies,
+               release_date, budget, revenue, rating,
+               trim(lower(trim(regexp_replace(title, '\([^)]*\)', '', 'g'), ' ')), ' ') AS title_clean,
+               CAST(CASE WHEN m BETWEEN 1 AND 12
+                          AND d BETWEEN 1 AND day(last_day(make_date(y, CASE WHEN m BETWEEN 1 AND 12 THEN m ELSE 1 END, 1)))
+                         THEN y END AS INTEGER) AS year,
+               CASE WHEN budget <> 0 AND revenue <> 0 THEN budget / revenue END AS ratio
+        FROM elements
+    )
     """
-base AS (
-    SELECT trim(title, ' ') AS title, genres, production_companies, release_date,
-           """ + _sql_finite("budget") + """ AS budget, """ + _sql_finite("revenue") + """ AS revenue,
-           vote_average AS rating
-    FROM film_catalogue
-    WHERE title IS NOT NULL AND trim(title, ' ') <> '' AND genres IS NOT NULL AND production_companies IS NOT NULL
-),
-valid AS (
-    SELECT *, """ + _sql_json_text("genres") + """ AS gj, """ + _sql_json_text("production_companies") + """ AS cj,
-           CASE WHEN regexp_full_match(release_date, '""" + _DATE_RE + r"""')
-                THEN trim(release_date, ' \t\n\r\v\f') END AS dt
-    FROM base WHERE budget IS NOT NULL AND revenue IS NOT NULL AND (budget <> 0 OR revenue <> 0)
-),
-arrays AS (
-    SELECT *, """ + _sql_json_array("gj") + """ AS ga, """ + _sql_json_array("cj") + r""" AS ca,
-           CAST(regexp_extract(dt, '^([0-9]{4})', 1) AS INTEGER) AS y,
-           coalesce(CAST(nullif(regexp_extract(dt, '^[0-9]{4}-([0-9]{1,2})', 1), '') AS INTEGER), 1) AS m,
-           coalesce(CAST(nullif(regexp_extract(dt, '^[0-9]{4}-[0-9]{1,2}-([0-9]{1,2})$', 1), '') AS INTEGER), 1) AS d
-    FROM valid
-),
-elements AS (
-    SELECT *, json_extract(ga, '$[*]') AS ge, json_extract(ca, '$[*]') AS ce FROM arrays
-),
-prepared_films AS (
-    SELECT title,
-           """ + _sql_names("ga", "ge") + """ AS genres,
-           """ + _sql_names("ca", "ce") + r""" AS production_companies,
-           release_date, budget, revenue, rating,
-           trim(lower(trim(regexp_replace(title, '\([^)]*\)', '', 'g'), ' ')), ' ') AS title_clean,
-           CAST(CASE WHEN m BETWEEN 1 AND 12
-                      AND d BETWEEN 1 AND day(last_day(make_date(y, CASE WHEN m BETWEEN 1 AND 12 THEN m ELSE 1 END, 1)))
-                     THEN y END AS INTEGER) AS year,
-           CASE WHEN budget <> 0 AND revenue <> 0 THEN budget / revenue END AS ratio
-    FROM elements
-)
-"""
-)
+    
+    )
+
+
+PREPARED_FILMS_CTE = prepared_films_cte()
 
 PREPARED_FILMS_SQL = "WITH " + PREPARED_FILMS_CTE + "SELECT * FROM prepared_films"
 
@@ -207,6 +213,61 @@ SELECT genre, sum(budget) AS sum_budget, sum(revenue) AS sum_revenue,
 FROM exploded GROUP BY genre ORDER BY ratio ASC NULLS FIRST
 """
 
+CLEANED_FILMS_SQL = (
+    "WITH " + PREPARED_FILMS_CTE + r"""
+SELECT title, genres, production_companies, release_date, budget, revenue, rating,
+       trim(lower(trim(regexp_replace(title, '\([^)]*\)', '', 'g'), ' ')), ' ') AS title_clean
+FROM valid"""
+)
+
+
+def _raw_list_sql(column: str, select: str) -> str:
+    """Read ``column`` of every raw row as a JSON array; ``select`` sees ``arr`` and ``elems``."""
+    return f"""
+WITH rewritten AS (SELECT {column}, {_sql_json_text(column)} AS j FROM film_catalogue),
+arrays AS (SELECT {column}, {_sql_json_array("j")} AS arr FROM rewritten),
+parsed AS (SELECT {column}, arr, json_extract(arr, '$[*]') AS elems FROM arrays)
+SELECT {column}, {select} FROM parsed"""
+
+
+_JSON_INT_ID = (
+    "CASE WHEN json_type(e, '$.id') IN ('BIGINT', 'UBIGINT') "
+    "THEN TRY_CAST(json_extract_string(e, '$.id') AS INTEGER) END"
+)
+_OBJECTS = "coalesce(list_bool_and(list_transform(elems, lambda e: json_type(e) = 'OBJECT')), true)"
+
+GENRE_NAMES_SQL = _raw_list_sql("genres", _sql_names("arr", "elems") + " AS genre_names")
+
+PARSED_GENRES_SQL = _raw_list_sql(
+    "genres",
+    f"CASE WHEN arr IS NOT NULL AND {_OBJECTS} THEN list_transform(elems, lambda e: "
+    f"{{'id': {_JSON_INT_ID}, 'name': json_extract_string(e, '$.name')}}) END AS genres_parsed",
+)
+
+COMPANY_IDS_SQL = _raw_list_sql(
+    "production_companies",
+    f"CASE WHEN arr IS NOT NULL AND {_OBJECTS} THEN list_transform(elems, lambda e: {_JSON_INT_ID}) END AS company_ids",
+)
+
+REJECTED_FILMS_SQL = f"""
+SELECT * FROM (
+    SELECT *,
+           CASE WHEN title IS NULL OR trim(title, ' ') = '' THEN 'title'
+                WHEN genres IS NULL THEN 'genres'
+                WHEN production_companies IS NULL THEN 'production_companies'
+                WHEN {_sql_finite("revenue")} IS NULL THEN 'revenue'
+                WHEN {_sql_finite("budget")} IS NULL THEN 'budget'
+                WHEN {_sql_finite("budget")} = 0 AND {_sql_finite("revenue")} = 0 THEN 'both_zero' END AS reason
+    FROM film_catalogue
+) WHERE reason IS NOT NULL
+"""
+
+DUPLICATE_IDS_SQL = """
+WITH distinct_rows AS (SELECT *, count(*) AS copies FROM film_catalogue GROUP BY ALL)
+SELECT id, CAST(sum(copies) AS BIGINT) AS rows, count(*) AS distinct_rows
+FROM distinct_rows WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
+"""
+
 CATALOGUE_PROFILE_SQL = r"""
 WITH long AS (
     SELECT column_name, value FROM film_catalogue

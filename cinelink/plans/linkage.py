@@ -7,7 +7,7 @@ from cinelink.operators import fuzzy, insights
 from cinelink.operators import linkage as ops
 from cinelink.operators.films import complete_rows
 from cinelink.plans.articles import PREPARED_ARTICLES_CTE
-from cinelink.plans.films import PREPARED_FILMS_CTE
+from cinelink.plans.films import PREPARED_FILMS_CTE, prepared_films_cte
 from cinelink.plans.inputs import prepared_articles, prepared_films
 
 # DuckDB statements over the raw tables (views named after them) for linkage and the
@@ -15,12 +15,12 @@ from cinelink.plans.inputs import prepared_articles, prepared_films
 _FILM_COLUMNS = "title, genres, production_companies, release_date, budget, revenue, rating, title_clean, year, ratio"
 _IDENTITY = "title, budget, year, revenue, rating, ratio, genres, production_companies"
 
-def linked_films_cte(drop_incomplete: bool = True, dedup_input: bool = False) -> str:
-    """The CTEs ending in ``linked``: the linkage rules in DuckDB SQL."""
+def linked_films_cte(drop_incomplete: bool = True, dedup_input: bool = False, source: str = "film_catalogue") -> str:
+    """The CTEs ending in ``linked``: the linkage rules in DuckDB SQL over catalogue ``source``."""
     complete = " AND ".join(f"{c} IS NOT NULL" for c in _FILM_COLUMNS.split(", ")) if drop_incomplete else "true"
     copies = "1" if dedup_input else "count(*)"
     return (
-        PREPARED_FILMS_CTE
+        prepared_films_cte(source)
         + ","
         + PREPARED_ARTICLES_CTE
         + """,
@@ -65,6 +65,124 @@ LINKED_FILMS_SQL = "WITH " + LINKED_FILMS_CTE + "SELECT * FROM linked"
 LINKED_FILMS_KEEP_INCOMPLETE_SQL = "WITH " + linked_films_cte(drop_incomplete=False) + "SELECT * FROM linked"
 LINKED_FILMS_DEDUP_INPUT_SQL = "WITH " + linked_films_cte(dedup_input=True) + "SELECT * FROM linked"
 
+_FILM_NOT_NULL = " AND ".join(f"{c} IS NOT NULL" for c in _FILM_COLUMNS.split(", "))
+_FILM_EQUAL = " AND ".join(f"p.{c} = r.{c}" for c in _FILM_COLUMNS.split(", "))
+_SCORE = "CASE WHEN url_type = CAST(year AS VARCHAR) || '_film' THEN 2 WHEN url_type = 'film' THEN 1 ELSE 0 END"
+
+_PAIRS_CTE = (
+    PREPARED_FILMS_CTE
+    + ","
+    + PREPARED_ARTICLES_CTE
+    + """,
+pairs AS (
+    SELECT f.*, a.url, a.abstract, a.url_type
+    FROM prepared_films f JOIN prepared_articles a ON f.title_clean = a.title_clean
+    UNION ALL
+    SELECT f.*, NULL AS url, NULL AS abstract, NULL AS url_type
+    FROM prepared_films f
+    WHERE NOT EXISTS (SELECT 1 FROM prepared_articles a WHERE a.title_clean = f.title_clean)
+),
+url_pairs AS (SELECT * FROM pairs WHERE url IS NOT NULL),
+counts AS (SELECT """ + _FILM_COLUMNS + """, count(url) AS count_urls FROM pairs GROUP BY ALL),
+routes AS (
+    SELECT """ + _FILM_COLUMNS + """, CASE WHEN count_urls = 1 THEN 'single' ELSE 'multiple' END AS route
+    FROM counts WHERE count_urls >= 1
+),
+single_pairs AS (
+    SELECT p.* FROM url_pairs p
+    WHERE EXISTS (SELECT 1 FROM routes r WHERE r.route = 'single' AND """ + _FILM_EQUAL + """)
+),
+multiple_pairs AS (
+    SELECT p.* FROM url_pairs p
+    WHERE """ + " AND ".join(f"p.{c} IS NOT NULL" for c in _FILM_COLUMNS.split(", ")) + """
+      AND EXISTS (SELECT 1 FROM routes r WHERE r.route = 'multiple' AND """ + _FILM_EQUAL + """)
+),
+positive AS (SELECT *, """ + _SCORE + """ AS score FROM multiple_pairs WHERE """ + _SCORE + """ > 0),
+resolved AS (
+    SELECT * EXCLUDE (score, top) FROM (SELECT *, max(score) OVER (PARTITION BY title, year) AS top FROM positive)
+    WHERE score = top
+)
+"""
+)
+
+CANDIDATE_PAIRS_SQL = "WITH " + _PAIRS_CTE + "SELECT * FROM pairs"
+CANDIDATE_COUNTS_SQL = "WITH " + _PAIRS_CTE + "SELECT * FROM counts"
+CANDIDATE_ROUTES_SQL = "WITH " + _PAIRS_CTE + "SELECT * FROM routes"
+SCORED_CANDIDATES_SQL = "WITH " + _PAIRS_CTE + f"SELECT title, year, url, url_type, {_SCORE} AS score FROM url_pairs"
+BEST_SCORED_CANDIDATES_SQL = (
+    "WITH " + _PAIRS_CTE + f""", scored AS (SELECT title, year, url, url_type, {_SCORE} AS score FROM url_pairs)
+SELECT title, year, url, url_type, score FROM (
+    SELECT *, max(score) OVER (PARTITION BY title, year) AS top FROM scored
+) WHERE score = top"""
+)
+QUALIFIED_CANDIDATES_SQL = (
+    "WITH " + _PAIRS_CTE + "SELECT * FROM url_pairs WHERE url_type = 'film' OR url_type = CAST(year AS VARCHAR) || '_film'"
+)
+SINGLE_CANDIDATE_PAIRS_SQL = "WITH " + _PAIRS_CTE + "SELECT * FROM single_pairs"
+RESOLVED_CANDIDATES_SQL = "WITH " + _PAIRS_CTE + "SELECT * FROM resolved"
+COMBINED_CANDIDATES_SQL = (
+    "WITH " + _PAIRS_CTE + f"""
+SELECT {_IDENTITY}, url, abstract FROM single_pairs
+UNION ALL
+SELECT {_IDENTITY}, url, abstract FROM resolved"""
+)
+DEDUPLICATED_CANDIDATES_SQL = (
+    "WITH " + _PAIRS_CTE + f"""
+SELECT {_IDENTITY}, url, abstract FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY {_IDENTITY} ORDER BY url ASC NULLS FIRST, abstract ASC NULLS FIRST
+    ) AS rn
+    FROM url_pairs
+) WHERE rn = 1"""
+)
+
+_STATUS_CTE = (
+    LINKED_FILMS_CTE
+    + """,
+article_counts AS (
+    SELECT title_clean, count(*) AS k FROM prepared_articles WHERE url IS NOT NULL GROUP BY title_clean
+),
+all_groups AS (SELECT """ + _FILM_COLUMNS + """, count(*) AS copies FROM prepared_films GROUP BY ALL),
+status AS (
+    SELECT g.*, g.copies * coalesce(a.k, 0) AS n,
+           CASE WHEN NOT (""" + " AND ".join(f"g.{c} IS NOT NULL" for c in _FILM_COLUMNS.split(", ")) + """) THEN 'incomplete'
+                WHEN g.copies * coalesce(a.k, 0) = 0 THEN 'no_candidate'
+                WHEN NOT EXISTS (
+                    SELECT 1 FROM chosen c WHERE """ + " AND ".join(f"c.{x} = g.{x}" for x in _FILM_COLUMNS.split(", ")) + """
+                ) THEN 'unqualified' END AS reason
+    FROM all_groups g LEFT JOIN article_counts a ON g.title_clean = a.title_clean
+)
+"""
+)
+
+UNLINKED_FILMS_SQL = (
+    "WITH " + _STATUS_CTE + """
+SELECT f.title, f.release_date, f.year, f.title_clean, s.n AS candidates, s.reason
+FROM prepared_films f JOIN status s ON """ + " AND ".join(f"f.{c} IS NOT DISTINCT FROM s.{c}" for c in _FILM_COLUMNS.split(", ")) + """
+WHERE s.reason IS NOT NULL"""
+)
+
+LINK_RATES_SQL = (
+    "WITH " + _STATUS_CTE + """
+SELECT year, CAST(sum(copies) AS BIGINT) AS films,
+       CAST(sum(CASE WHEN reason IS NULL THEN copies ELSE 0 END) AS BIGINT) AS linked,
+       sum(CASE WHEN reason IS NULL THEN copies ELSE 0 END) / sum(copies) AS link_rate
+FROM status GROUP BY year"""
+)
+
+LINK_METHOD_COUNTS_SQL = (
+    "WITH " + _STATUS_CTE + """,
+methods AS (
+    SELECT CASE WHEN s.reason IS NOT NULL THEN 'unlinked'
+                WHEN s.n = 1 THEN 'sole_candidate'
+                WHEN (SELECT max(c.score) FROM chosen c WHERE """ + " AND ".join(f"c.{x} = s.{x}" for x in _FILM_COLUMNS.split(", ")) + """) = 2 THEN 'year_film'
+                ELSE 'film' END AS method,
+           s.copies
+    FROM status s
+)
+SELECT method, CAST(sum(copies) AS BIGINT) AS films FROM methods GROUP BY method"""
+)
+
 
 def linked_films(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each complete prepared film linked to at most one article."""

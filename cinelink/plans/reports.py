@@ -68,6 +68,17 @@ UNION ALL SELECT 'linked_films', count(*) FROM linked
 """
 )
 
+COMPANY_REPORT_BY_YEAR_SQL = (
+    "WITH " + LINKED_FILMS_CTE + """,
+exploded AS (
+    SELECT unnest(production_companies) AS production_company, year, budget, revenue
+    FROM linked WHERE len(production_companies) > 0
+)
+SELECT production_company, year, sum(budget) AS sum_budget, sum(revenue) AS sum_revenue,
+       CASE WHEN sum(revenue) = 0 THEN NULL ELSE sum(budget) / sum(revenue) END AS ratio
+FROM exploded GROUP BY production_company, year"""
+)
+
 
 def genres_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per genre of linked films: total budget, total revenue and their ratio, lowest first."""

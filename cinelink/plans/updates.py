@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cinelink.operators import linkage, reconcile
+from cinelink.plans.linkage import linked_films_cte
 from cinelink.operators import updates as ops
 from cinelink.operators.films import prepare_films
 from cinelink.plans.inputs import catalogue, prepared_articles, updates
@@ -34,6 +35,14 @@ SELECT {_COLS} FROM latest
 
 LATEST_UPDATES_SQL = f"WITH {_LATEST_CTE} SELECT {_COLS}, delivered_at FROM latest"
 
+RELINKED_FILMS_SQL = (
+    f"WITH {_LATEST_CTE}, merged AS ("
+    f"SELECT {_COLS} FROM film_catalogue WHERE id IS NULL OR id NOT IN (SELECT id FROM latest) "
+    f"UNION ALL SELECT {_COLS} FROM latest), "
+    + linked_films_cte(source="merged")
+    + "SELECT * FROM linked"
+)
+
 ROWS_WITHOUT_UPDATE_SQL = f"SELECT {_COLS} FROM film_catalogue EXCEPT SELECT {_COLS} FROM catalogue_updates"
 
 SNAPSHOT_DIFF_SQL = f"""

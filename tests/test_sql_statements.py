@@ -8,7 +8,6 @@ import pytest
 
 from cinelink.plans import articles, films, linkage, reports, updates
 from cinelink.streaming import jobs as streaming
-from tests.helpers import freeze
 
 CASES = [
     (articles.articles, articles.PREPARED_ARTICLES_SQL),
@@ -41,7 +40,30 @@ CASES = [
     (reports.stage_row_counts, reports.STAGE_COUNTS_SQL),
     (linkage.linked_films_keep_incomplete, linkage.LINKED_FILMS_KEEP_INCOMPLETE_SQL),
     (linkage.linked_films_dedup_input, linkage.LINKED_FILMS_DEDUP_INPUT_SQL),
+    (linkage.candidate_pairs, linkage.CANDIDATE_PAIRS_SQL),
+    (linkage.candidate_counts, linkage.CANDIDATE_COUNTS_SQL),
+    (linkage.candidate_routes, linkage.CANDIDATE_ROUTES_SQL),
+    (linkage.scored_candidates, linkage.SCORED_CANDIDATES_SQL),
+    (linkage.best_scored_candidates, linkage.BEST_SCORED_CANDIDATES_SQL),
+    (linkage.qualified_candidates, linkage.QUALIFIED_CANDIDATES_SQL),
+    (linkage.single_candidate_pairs, linkage.SINGLE_CANDIDATE_PAIRS_SQL),
+    (linkage.resolved_candidates, linkage.RESOLVED_CANDIDATES_SQL),
+    (linkage.combined_candidates, linkage.COMBINED_CANDIDATES_SQL),
+    (linkage.deduplicated_candidates, linkage.DEDUPLICATED_CANDIDATES_SQL),
+    (linkage.unlinked, linkage.UNLINKED_FILMS_SQL),
+    (linkage.link_rates, linkage.LINK_RATES_SQL),
+    (linkage.link_method_counts, linkage.LINK_METHOD_COUNTS_SQL),
     (films.films_by_ascending_ratio, films.FILMS_BY_ASCENDING_RATIO_SQL),
+    (films.cleaned_films, films.CLEANED_FILMS_SQL),
+    (films.genre_names, films.GENRE_NAMES_SQL),
+    (films.parsed_genres, films.PARSED_GENRES_SQL),
+    (films.company_ids, films.COMPANY_IDS_SQL),
+    (films.rejected_films, films.REJECTED_FILMS_SQL),
+    (films.duplicate_ids, films.DUPLICATE_IDS_SQL),
+    (articles.cleaned_articles, articles.CLEANED_ARTICLES_SQL),
+    (articles.film_vocabulary_articles, articles.FILM_VOCABULARY_ARTICLES_SQL),
+    (reports.company_report_by_year, reports.COMPANY_REPORT_BY_YEAR_SQL),
+    (updates.relinked_films, updates.RELINKED_FILMS_SQL),
     (films.films_with_companies, films.FILMS_WITH_COMPANIES_SQL),
     (films.distinct_films, films.DISTINCT_FILMS_SQL),
     (films.list_sizes, films.LIST_SIZES_SQL),
@@ -71,7 +93,9 @@ def duck_rows(tables_dir, sql, columns):
 
 
 def normal(v):
-    v = freeze(v)
+    """Lists, structs and rows as tuples; NaN as text; timestamps as naive UTC."""
+    if isinstance(v, (list, tuple)):
+        return tuple(normal(x) for x in v)
     if isinstance(v, dict):
         return tuple(normal(x) for x in v.values())
     if isinstance(v, float) and v != v:
