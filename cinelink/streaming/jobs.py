@@ -12,10 +12,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cinelink.operators.articles import PREPARED_ARTICLE_COLUMNS, prepare_articles
 from cinelink.operators.updates import latest_order
+from cinelink.plans.articles import PREPARED_ARTICLES_CTE, PREPARED_ARTICLES_SQL
 from cinelink.sources.catalogue import CATALOGUE_COLUMNS
 from cinelink.sources.workspace import work_dir
 from cinelink.streaming.upsert import read_upserted, upsert_batch
 
+# DuckDB statements over the tables (views named after them) stating what the streams
+# hold once every delivery is processed.
+PREPARED_ARTICLES_STREAM_SQL = PREPARED_ARTICLES_SQL
+CANDIDATE_COUNTS_STREAM_SQL = (
+    "WITH " + PREPARED_ARTICLES_CTE + "SELECT title_clean, url_type, count(*) AS docs FROM prepared_articles GROUP BY ALL"
+)
+
 
 def table_stream(
     spark: SparkSession,

@@ -79,6 +79,8 @@ CASES = [
     (updates.rows_without_update, updates.ROWS_WITHOUT_UPDATE_SQL),
     (updates.snapshot_diff, updates.SNAPSHOT_DIFF_SQL),
     (streaming.latest_updates, updates.LATEST_UPDATES_SQL),
+    (streaming.prepared_articles_stream, streaming.PREPARED_ARTICLES_STREAM_SQL),
+    (streaming.candidate_counts_stream, streaming.CANDIDATE_COUNTS_STREAM_SQL),
 ]
 
 
