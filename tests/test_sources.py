@@ -93,3 +93,13 @@ def test_abstracts_xml_round_trip_keeps_values(spark, scratch, data_dir):
 def _doc(row):
     sub = None if row.links is None or not row.links.sublink else tuple(tuple(x) for x in row.links.sublink)
     return tuple(None if v == "" else v for v in (row.title, row.url, row.abstract)) + (sub,)
+
+
+def test_command_line_runs_a_job(spark, scratch, data_dir):
+    from cinelink import cli
+
+    out = f"{scratch}/genres"
+    cli.main(["run", "genres_report", "--tables", f"{data_dir}/sf0.001", "--out", out])
+    assert spark.read.parquet(out).columns == ["genre", "sum_budget", "sum_revenue", "ratio"]
+    args = cli.parse_args(["publish", "--catalogue", "c.csv", "--abstracts", "a.xml", "--target", "t"])
+    assert (args.catalogue, args.abstracts, args.target, args.jdbc) == ("c.csv", "a.xml", "t", False)
