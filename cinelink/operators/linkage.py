@@ -18,8 +18,9 @@ Two ways to compute it live here.
   smallest candidate, the smallest ``film`` candidate and, per year qualifier, the smallest
   ``<year>_film`` candidate. Each distinct film then meets exactly one summary row. A title
   key holding a large share of all articles therefore costs one summary row, not a
-  film-by-article product, and the join that remains is many-to-one, which adaptive
-  execution can split when film keys are skewed.
+  film-by-article product. The join that remains is many-to-one; title keys holding a
+  large share of the films are salted (``cinelink.operators.skew``), their films spread
+  over buckets and their summary row repeated per bucket.
 """
 
 from functools import reduce
