@@ -25,6 +25,7 @@ from cinelink.sources.abstracts import read_abstracts_xml
 from cinelink.sources.catalogue import read_catalogue_csv
 from cinelink.sources.folders import read_table_folder, replace_table_folder
 from cinelink.sources.jdbc import JdbcConnection, write_jdbc
+from cinelink.sources.tables import load_table
 
 log = logging.getLogger(__name__)
 
@@ -41,26 +42,19 @@ def published_frames(linked: DataFrame) -> "dict[str, DataFrame]":
     }
 
 
-def publish_film_insights(
+def publish_linked_films(
     spark: SparkSession,
-    catalogue_csv: str,
-    abstracts_xml: str,
+    raw_films: DataFrame,
+    raw_docs: DataFrame,
     target_dir: str,
     jdbc: "JdbcConnection | None" = None,
     on_written: "Callable[[str], None] | None" = None,
-    split_xml: bool = True,
 ) -> "dict[str, int]":
-    """Run the whole job and return the stage counts.
+    """Prepare, link and publish from raw catalogue rows and raw abstract documents, and
+    return the stage counts.
 
     Tables go to Parquet folders ``<target_dir>/<name>``, or to JDBC tables when ``jdbc`` is
-    given. ``on_written`` is called with each table name after its write commits.
-
-    The dump is one large uncompressed XML file, which Spark's native XML reader gives to a
-    single task; ``split_xml`` (the default) reads it as records cut at ``</doc>`` so it
-    spreads over every file split. Pass ``False`` for compressed input or a dump whose
-    ``doc`` elements nest."""
-    raw_films = read_catalogue_csv(spark, catalogue_csv)
-    raw_docs = read_abstracts_xml(spark, abstracts_xml, split_records=split_xml)
+    given. ``on_written`` is called with each table name after its write commits."""
     raw_seen, films_seen, docs_seen = Observation("raw"), Observation("films"), Observation("docs")
     films = prepare_films(raw_films.observe(raw_seen, F.count(F.lit(1)).alias("n")))
     films = films.observe(films_seen, F.count(F.lit(1)).alias("n"))
@@ -88,6 +82,34 @@ def publish_film_insights(
     return counts
 
 
+def publish_film_insights(
+    spark: SparkSession,
+    catalogue_csv: str,
+    abstracts_xml: str,
+    target_dir: str,
+    jdbc: "JdbcConnection | None" = None,
+    on_written: "Callable[[str], None] | None" = None,
+    split_xml: bool = True,
+) -> "dict[str, int]":
+    """Run the whole job from the catalogue CSV and the abstract XML; see
+    ``publish_linked_films``.
+
+    The dump is one large uncompressed XML file, which Spark's native XML reader gives to a
+    single task; ``split_xml`` (the default) reads it as records cut at ``</doc>`` so it
+    spreads over every file split. Pass ``False`` for compressed input or a dump whose
+    ``doc`` elements nest."""
+    raw_films = read_catalogue_csv(spark, catalogue_csv)
+    raw_docs = read_abstracts_xml(spark, abstracts_xml, split_records=split_xml)
+    return publish_linked_films(spark, raw_films, raw_docs, target_dir, jdbc, on_written)
+
+
+def publish_from_tables(spark: SparkSession, tables_dir: str, target_dir: str, jdbc: "JdbcConnection | None" = None) -> "dict[str, int]":
+    """Run the whole job from ``film_catalogue`` and ``wiki_docs`` kept as Parquet tables."""
+    raw_films = load_table(spark, tables_dir, "film_catalogue")
+    raw_docs = load_table(spark, tables_dir, "wiki_docs")
+    return publish_linked_films(spark, raw_films, raw_docs, target_dir, jdbc)
+
+
 def read_published(spark: SparkSession, target_dir: str, name: str) -> DataFrame:
     return read_table_folder(spark, f"{target_dir.rstrip('/')}/{name}")
 
@@ -116,3 +138,8 @@ def run_published_sql(spark: SparkSession, tables: "dict[str, DataFrame]", sql:
     """Run a user's SQL over the published tables, registered as views by name."""
     register_published_views(spark, tables)
     return spark.sql(sql)
+
+
+def published_tables(spark: SparkSession, target_dir: str) -> "dict[str, DataFrame]":
+    """The four published Parquet tables under ``target_dir``, by name."""
+    return {name: read_published(spark, target_dir, name) for name in PUBLISHED_TABLES}

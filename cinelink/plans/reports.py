@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cinelink.operators import insights, profile, reports
 from cinelink.plans.inputs import catalogue, prepared_articles, prepared_films
 from cinelink.plans.linkage import LINKED_FILMS_CTE, linked_films
-from cinelink.plans.publish import published_frames, run_published_sql
+from cinelink.plans.publish import publish_from_tables, published_tables, run_published_sql
+from cinelink.sources.workspace import work_dir
 
 # An example of what users run over the published views: linked films per release
 # year among the published top movies, with their mean ratio.
@@ -141,9 +142,14 @@ def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def published_sql(spark: SparkSession, tables_dir: str, sql: str = PUBLISHED_EXAMPLE_SQL) -> DataFrame:
-    """Run ``sql`` over the four published tables registered as views by name."""
-    return run_published_sql(spark, published_frames(linked_films(spark, tables_dir)), sql)
+def published_sql(
+    spark: SparkSession, tables_dir: str, sql: str = PUBLISHED_EXAMPLE_SQL, target: "str | None" = None
+) -> DataFrame:
+    """Publish the four tables from the input tables (to ``target``, by default a new
+    working folder), register them as views by name and run ``sql`` over them."""
+    target = target or work_dir(spark, "published")
+    publish_from_tables(spark, tables_dir, target)
+    return run_published_sql(spark, published_tables(spark, target), sql)
 
 
 def company_report_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
