@@ -73,7 +73,8 @@ def connected_components(
     the smallest label among a vertex and its neighbours, then jumps each label to its own
     label (pointer jumping), which shortens long chains quickly. Rounds end when no label
     changes. Every round is checkpointed to the session's checkpoint folder to cut the
-    lineage, so a lost executor recomputes one round, not all of them."""
+    lineage, so a lost executor recomputes one round, not all of them. Raises when labels
+    still change after ``max_iterations`` rounds rather than return partial clusters."""
     labels = vertices.select(F.col(key).alias("v"), F.col(key).alias("label")).checkpoint()
     for _ in range(max_iterations):
         via = edges.join(labels, edges["dst"] == labels["v"]).select(edges["src"].alias("v"), labels["label"])
@@ -87,8 +88,8 @@ def connected_components(
         changed = new.join(before, "v").where(F.col("label") != F.col("_before")).limit(1).count()
         labels = new
         if changed == 0:
-            break
-    return labels.select(F.col("v").alias(key), F.col("label"))
+            return labels.select(F.col("v").alias(key), F.col("label"))
+    raise RuntimeError(f"labels still changing after {max_iterations} rounds")
 
 
 def variant_clusters(keys: DataFrame, key: str, min_length: int = MIN_KEY_LENGTH) -> DataFrame:

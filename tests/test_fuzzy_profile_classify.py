@@ -78,3 +78,18 @@ def test_classifier_held_out_accuracy(spark, data_dir):
     accuracy = (counts[(True, True)] + counts[(False, False)]) / sum(counts.values())
     majority = max(sum(v for k, v in counts.items() if k[1]), sum(v for k, v in counts.items() if not k[1])) / sum(counts.values())
     assert accuracy > max(0.8, majority)
+
+
+def test_components_of_a_long_chain(spark):
+    import pytest
+
+    # A chain of 40 keys, each one substitution from the next.
+    keys = [("k" + "a" * i + "b" * (40 - i)) for i in range(41)]
+    vertices = spark.createDataFrame([(k,) for k in keys], "k string")
+    edges = spark.createDataFrame(
+        [(a, b) for a, b in zip(keys, keys[1:])] + [(b, a) for a, b in zip(keys, keys[1:])], "src string, dst string"
+    )
+    got = {r.k: r.label for r in fuzzy.connected_components(vertices, edges, "k").collect()}
+    assert set(got.values()) == {min(keys)}
+    with pytest.raises(RuntimeError):
+        fuzzy.connected_components(vertices, edges, "k", max_iterations=1)
