@@ -152,8 +152,8 @@ def json_names(df: DataFrame, column: str, target: "str | None" = None) -> DataF
 def prepare_films(raw: DataFrame, distinct: bool = False) -> DataFrame:
     """Typed films: name lists, clean title key, release year and budget-to-revenue ratio.
 
-    ``distinct=True`` also removes exact repeated rows, as the documented cleaning intends;
-    the default keeps them, which is what the linkage rules count on."""
+    ``distinct=True`` also removes exact repeated rows; the default keeps them, which is
+    what the linkage rules count on."""
     cleaned = clean_films(project_columns(raw))
     films = cleaned.select(
         "title",
