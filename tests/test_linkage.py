@@ -174,3 +174,15 @@ def test_salted_link_equals_plain_link(spark, data_dir):
     salted = film_candidates(f, a, drop_incomplete=False, keep_unmatched=True, hot_share=0.002)
     plain = film_candidates(f, a, drop_incomplete=False, keep_unmatched=True, hot_share=None)
     assert rows(salted) == rows(plain)
+
+
+def test_empty_inputs(spark):
+    from cinelink.operators import reports
+
+    no_films = spark.createDataFrame([], FILM_SCHEMA)
+    no_articles = spark.createDataFrame([], ARTICLE_SCHEMA)
+    assert link_records(no_films, articles(spark, [("A", "http://a", "x", "a title", "")])).count() == 0
+    assert link_records(films(spark), no_articles).count() == 0
+    assert ops.candidate_join(films(spark), no_articles).count() == 1
+    assert skew.heavy_keys(no_articles, "title_clean") == {}
+    assert reports.genre_report(link_records(no_films, no_articles)).count() == 0

@@ -103,3 +103,17 @@ def test_command_line_runs_a_job(spark, scratch, data_dir):
     assert spark.read.parquet(out).columns == ["genre", "sum_budget", "sum_revenue", "ratio"]
     args = cli.parse_args(["publish", "--catalogue", "c.csv", "--abstracts", "a.xml", "--target", "t"])
     assert (args.catalogue, args.abstracts, args.target, args.jdbc) == ("c.csv", "a.xml", "t", False)
+
+
+def test_jdbc_array_encoding_round_trip(spark):
+    from pyspark.sql import functions as F
+
+    from cinelink.sources.jdbc import _arrays_to_json
+
+    df = spark.createDataFrame(
+        [("A", ["x", None, "x"], 1.0), ("B", [], 2.0), ("C", None, 3.0)], "title string, genres array<string>, budget double"
+    )
+    encoded = _arrays_to_json(df)
+    assert dict(encoded.dtypes)["genres"] == "string"
+    decoded = encoded.withColumn("genres", F.from_json("genres", "array<string>"))
+    assert rows(decoded) == rows(df)
