@@ -246,12 +246,13 @@ def qualified_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _multiple_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of complete films routed 'multiple'; the routes come from the pair-free counts."""
     films = prepared_films(spark, tables_dir)
     complete = films.where(complete_rows(films))
     pairs = ops.candidate_join(complete, prepared_articles(spark, tables_dir), keep_unmatched=False).where(
         F.col("url").isNotNull()
     )
-    routes = ops.split_by_cardinality(ops.candidate_count(pairs)).where(F.col("route") == "multiple")
+    routes = candidate_routes(spark, tables_dir).where(F.col("route") == "multiple")
     return ops.whole_row_join(pairs, routes, list(films.columns))
 
 
