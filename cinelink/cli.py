@@ -43,6 +43,7 @@ JOBS = {
 
 
 def parse_args(argv: "list[str]") -> argparse.Namespace:
+    """Parse the command line: `publish` or `run <job>`."""
     parser = argparse.ArgumentParser(prog="cinelink")
     sub = parser.add_subparsers(dest="command", required=True)
     pub = sub.add_parser("publish", help="read CSV and XML, link, and publish the four tables")
@@ -60,6 +61,7 @@ def parse_args(argv: "list[str]") -> argparse.Namespace:
 
 
 def main(argv: "list[str] | None" = None) -> None:
+    """Run the command given on the command line in the active (or a new) session."""
     args = parse_args(sys.argv[1:] if argv is None else argv)
     spark = SparkSession.builder.appName(f"cinelink-{args.command}").getOrCreate()
     if args.command == "publish":

@@ -9,6 +9,7 @@ PREPARED_ARTICLE_COLUMNS = ["title", "url", "abstract", "title_clean", "url_type
 
 
 def trim_strings(df: DataFrame, columns: "tuple[str, ...]" = ("title", "url", "abstract")) -> DataFrame:
+    """Trim leading and trailing U+0020 spaces from ``columns``; other white space stays."""
     return df.withColumns({c: trim_spaces(c) for c in columns})
 
 

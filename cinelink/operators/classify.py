@@ -32,6 +32,7 @@ def _text(df: DataFrame) -> DataFrame:
 
 
 def film_article_model(labelled: DataFrame, smoothing: float = 1.0) -> PipelineModel:
+    """Fit tokenizer, hashed word counts and multinomial naive Bayes on labelled articles."""
     pipeline = Pipeline(
         stages=[
             RegexTokenizer(inputCol="_text", outputCol="_words", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),

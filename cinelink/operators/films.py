@@ -45,10 +45,12 @@ def project_columns(df: DataFrame, columns: "list[str] | None" = None) -> DataFr
 
 
 def drop_columns(df: DataFrame, columns: "list[str]") -> DataFrame:
+    """Drop ``columns``, such as the genre list before publishing linked films."""
     return df.drop(*columns)
 
 
 def rename_column(df: DataFrame, old: str = "vote_average", new: str = "rating") -> DataFrame:
+    """Rename ``old`` to ``new`` (by default vote_average to rating), values untouched."""
     return df.withColumnRenamed(old, new)
 
 
@@ -97,6 +99,7 @@ def filter_nonblank(df: DataFrame, column: str = "title") -> DataFrame:
 
 
 def filter_not_null(df: DataFrame, columns: "tuple[str, ...]" = ("genres", "production_companies")) -> DataFrame:
+    """Rows whose ``columns`` all carry a value; any text passes, parsing comes later."""
     cond = F.lit(True)
     for c in columns:
         cond = cond & F.col(c).isNotNull()

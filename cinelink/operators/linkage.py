@@ -117,6 +117,7 @@ def whole_row_join(pairs: DataFrame, films: DataFrame, columns: "list[str]", nul
 
 
 def with_match_score(pairs: DataFrame, name: str = "score") -> DataFrame:
+    """Add the qualifier score of each pair as ``name``."""
     return pairs.withColumn(name, match_score("url_type", "year"))
 
 

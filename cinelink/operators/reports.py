@@ -26,6 +26,7 @@ def grouped_sums(df: DataFrame, key: str, budget: str = "budget", revenue: str =
 
 
 def with_ratio_of_sums(sums: DataFrame) -> DataFrame:
+    """Add ``ratio`` = sum_budget / sum_revenue, null for a zero revenue sum."""
     return sums.withColumn("ratio", ratio_of_sums("sum_budget", "sum_revenue"))
 
 
@@ -51,10 +52,12 @@ def list_dimension_report(df: DataFrame, list_column: str, name: str, ordered: b
 
 
 def genre_report(linked: DataFrame, ordered: bool = True) -> DataFrame:
+    """Genre totals and ratio of linked films, lowest ratio first."""
     return list_dimension_report(linked, "genres", "genre", ordered)
 
 
 def company_report(linked: DataFrame, ordered: bool = True) -> DataFrame:
+    """Production company totals and ratio of linked films, lowest ratio first."""
     return list_dimension_report(linked, "production_companies", "production_company", ordered)
 
 

@@ -86,16 +86,19 @@ def cleaned_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trimmed_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Title, url and abstract of every document with U+0020 spaces trimmed."""
     docs = abstracts(spark, tables_dir).select("title", "url", "abstract")
     return ops.trim_strings(docs)
 
 
 def stripped_article_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each title beside the title without its 'Wikipedia:' prefix."""
     docs = abstracts(spark, tables_dir)
     return docs.select("title", X.strip_prefix("title").alias("title_stripped"))
 
 
 def url_qualifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each URL beside the qualifier in its first brackets."""
     docs = abstracts(spark, tables_dir)
     return docs.select("url", X.url_qualifier("url").alias("url_type"))
 
@@ -116,10 +119,12 @@ def distinct_title_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cast_section_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents with a 'Cast' section link: likely film articles."""
     return insights.cast_anchor_articles(abstracts(spark, tables_dir))
 
 
 def film_vocabulary_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents whose abstract mentions screenplay, runtime, cast or plot."""
     return insights.film_keyword_articles(abstracts(spark, tables_dir))
 
 

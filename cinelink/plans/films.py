@@ -314,45 +314,55 @@ def amount_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def titled_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows whose title is present after trimming spaces."""
     return ops.filter_nonblank(catalogue(spark, tables_dir), "title")
 
 
 def listed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows that carry genre and company list text."""
     return ops.filter_not_null(catalogue(spark, tables_dir))
 
 
 def nonnegative_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows whose budget and revenue read as finite numbers >= 0."""
     return ops.filter_nonnegative(catalogue(spark, tables_dir))
 
 
 def nonzero_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows where budget or revenue reads as a non-zero number."""
     return ops.filter_any_nonzero(catalogue(spark, tables_dir))
 
 
 def films_with_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prepared films with at least one production company."""
     return reports.filter_nonempty_array(prepared_films(spark, tables_dir), "production_companies")
 
 
 def films_by_ascending_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Title and ratio of prepared films, lowest ratio first, nulls first."""
     return reports.sort_asc(prepared_films(spark, tables_dir).select("title", "ratio"))
 
 
 def stripped_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each raw title beside the title with bracketed spans removed."""
     raw = catalogue(spark, tables_dir)
     return raw.select("title", X.strip_parentheticals("title").alias("title_stripped"))
 
 
 def lowercase_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each raw title beside its lower-case form."""
     raw = catalogue(spark, tables_dir)
     return raw.select("title", X.lowercase("title").alias("title_lower"))
 
 
 def title_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each raw title beside the clean title key used for linking."""
     raw = catalogue(spark, tables_dir)
     return raw.select("title", X.title_key("title").alias("title_clean"))
 
 
 def release_years(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each release date text beside the year it reads as."""
     raw = catalogue(spark, tables_dir)
     return raw.select("release_date", X.release_year("release_date").alias("year"))
 
@@ -376,16 +386,19 @@ def language_ratio_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parsed_genres(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each genre list text beside its parsed (id, name) records."""
     raw = catalogue(spark, tables_dir)
     return raw.select("genres", X.parse_json_list("genres").alias("genres_parsed"))
 
 
 def genre_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each genre list text beside its list of names."""
     raw = catalogue(spark, tables_dir)
     return ops.json_names(raw.select("genres"), "genres", "genre_names")
 
 
 def company_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each company list text beside the ids of its items."""
     raw = catalogue(spark, tables_dir)
     ids = X.pluck_field(X.parse_json_list("production_companies"), "id")
     return raw.select("production_companies", ids.alias("company_ids"))
@@ -402,6 +415,7 @@ def _list_size(c: str) -> Column:
 
 
 def expected_qualifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each prepared film with the URL qualifier an article about it would carry."""
     f = prepared_films(spark, tables_dir)
     return f.select("title", "year", X.expected_qualifier("year").alias("expected"))
 
@@ -426,6 +440,7 @@ def catalogue_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def suspect_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prepared films whose budget or revenue looks given in millions."""
     return insights.suspect_amount_units(prepared_films(spark, tables_dir))
 
 

@@ -12,14 +12,17 @@ UPDATES = "catalogue_updates"
 
 
 def catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw film catalogue rows."""
     return load_table(spark, tables_dir, CATALOGUE)
 
 
 def abstracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw abstract documents."""
     return load_table(spark, tables_dir, ABSTRACTS)
 
 
 def updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The later catalogue deliveries, with their delivery instants."""
     return load_table(spark, tables_dir, UPDATES)
 
 

@@ -221,6 +221,7 @@ def candidate_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def candidate_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Films routed to the single- or multiple-candidate branch."""
     return ops.split_by_cardinality(candidate_counts(spark, tables_dir))
 
 
@@ -233,15 +234,18 @@ def single_candidate_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scored_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each film-article pair with the score of its URL qualifier."""
     pairs = _url_pairs(spark, tables_dir)
     return ops.with_match_score(pairs).select("title", "year", "url", "url_type", "score")
 
 
 def best_scored_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The best-scoring pairs per display title and year, ties kept."""
     return ops.best_per_group(scored_candidates(spark, tables_dir))
 
 
 def qualified_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs whose qualifier is 'film' or the film's year plus '_film'."""
     return ops.filter_qualified(_url_pairs(spark, tables_dir))
 
 
@@ -274,10 +278,12 @@ def deduplicated_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unlinked(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prepared films that link to no article, with the reason."""
     return insights.unlinked_films(prepared_films(spark, tables_dir), prepared_articles(spark, tables_dir))
 
 
 def link_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of prepared films linked, per release year."""
     return insights.link_rate_by_year(prepared_films(spark, tables_dir), prepared_articles(spark, tables_dir))
 
 

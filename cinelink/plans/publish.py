@@ -111,6 +111,7 @@ def publish_from_tables(spark: SparkSession, tables_dir: str, target_dir: str, j
 
 
 def read_published(spark: SparkSession, target_dir: str, name: str) -> DataFrame:
+    """One published table read back from ``target_dir``."""
     return read_table_folder(spark, f"{target_dir.rstrip('/')}/{name}")
 
 

@@ -102,6 +102,7 @@ def all_films_by_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def linked_without_genres(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Linked films without their genre list, as published."""
     return linked_films(spark, tables_dir).drop("genres")
 
 
@@ -127,6 +128,7 @@ def top_films_company_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def genre_ratio_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th-percentile ratio of linked films per genre."""
     return insights.ratio_quantiles(linked_films(spark, tables_dir))
 
 

@@ -13,4 +13,5 @@ def replace_table_folder(df: DataFrame, path: str) -> None:
 
 
 def read_table_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Read a table kept as a Parquet folder."""
     return spark.read.parquet(path)

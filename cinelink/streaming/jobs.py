@@ -97,6 +97,7 @@ def prepared_articles_query(docs: DataFrame, out: str, checkpoint: str, availabl
 
 
 def prepared_articles_stream(spark: SparkSession, tables_dir: str, out: "str | None" = None) -> DataFrame:
+    """Run the article preparation stream over ``wiki_docs`` and read the folder it wrote."""
     base = out or work_dir(spark, "prepared_articles")
     prepared_articles_query(table_stream(spark, tables_dir, "wiki_docs"), f"{base}/table", f"{base}/_checkpoint")
     return spark.read.parquet(f"{base}/table").select(*PREPARED_ARTICLE_COLUMNS)
@@ -114,6 +115,7 @@ def candidate_counts_query(docs: DataFrame, out: str, checkpoint: str, available
 
 
 def candidate_counts_stream(spark: SparkSession, tables_dir: str, out: "str | None" = None) -> DataFrame:
+    """Run the per-key count stream over ``wiki_docs`` and read the current counts."""
     base = out or work_dir(spark, "candidate_counts")
     candidate_counts_query(table_stream(spark, tables_dir, "wiki_docs"), f"{base}/table", f"{base}/_checkpoint")
     return read_upserted(spark, f"{base}/table", ["title_clean", "url_type"]).select("title_clean", "url_type", "docs")
