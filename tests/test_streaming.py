@@ -63,3 +63,21 @@ def test_candidate_counts_stream_matches_batch_counts(spark, scratch, data_dir):
     docs = prepare_articles(spark.read.parquet(f"{data_dir}/sf0.001/wiki_docs.parquet"))
     expected = docs.groupBy("title_clean", "url_type").agg(F.count(F.lit(1)).alias("docs"))
     assert rows(got) == rows(expected)
+
+
+def test_candidate_counts_survive_restarts_and_compact(spark, scratch, data_dir):
+    from cinelink.streaming.upsert import compact
+
+    src, out, chk = f"{scratch}/in", f"{scratch}/out", f"{scratch}/chk"
+    docs = spark.read.parquet(f"{data_dir}/odd/wiki_docs.parquet")
+    parts = docs.randomSplit([0.3, 0.3, 0.4], seed=11)
+    for i, p in enumerate(parts):
+        p.write.mode("overwrite").parquet(f"{src}/part={i}")
+        # A fresh query per delivery: each run resumes from the checkpoint and its state.
+        stream = spark.readStream.schema(docs.schema).option("recursiveFileLookup", "true").parquet(src)
+        jobs.candidate_counts_query(stream, out, chk)
+    expected = prepare_articles(docs).groupBy("title_clean", "url_type").agg(F.count(F.lit(1)).alias("docs"))
+    got = read_upserted(spark, out, ["title_clean", "url_type"]).select("title_clean", "url_type", "docs")
+    assert rows(got) == rows(expected)
+    compact(spark, out, ["title_clean", "url_type"], f"{scratch}/snapshot")
+    assert rows(spark.read.parquet(f"{scratch}/snapshot").select("title_clean", "url_type", "docs")) == rows(expected)
