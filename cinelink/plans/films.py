@@ -268,6 +268,46 @@ SELECT id, CAST(sum(copies) AS BIGINT) AS rows, count(*) AS distinct_rows
 FROM distinct_rows WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
 """
 
+def one_edit_pairs_sql(left: str, right: str, out: str) -> str:
+    """CTEs pairing the distinct keys ``k`` of ``left`` and ``right`` that are one edit
+    apart (both at least 5 code points), into ``out`` (src, dst), through deletion variants."""
+    return f"""
+{out}_lk AS (SELECT DISTINCT k FROM {left} WHERE k IS NOT NULL AND length(k) >= 5),
+{out}_rk AS (SELECT DISTINCT k FROM {right} WHERE k IS NOT NULL AND length(k) >= 5),
+{out}_lv AS (
+    SELECT k, -1 AS pos, k AS v FROM {out}_lk
+    UNION ALL
+    SELECT k, p, substring(k, 1, p) || substring(k, p + 2) FROM (SELECT k, unnest(range(length(k))) AS p FROM {out}_lk)
+),
+{out}_rv AS (
+    SELECT k, -1 AS pos, k AS v FROM {out}_rk
+    UNION ALL
+    SELECT k, p, substring(k, 1, p) || substring(k, p + 2) FROM (SELECT k, unnest(range(length(k))) AS p FROM {out}_rk)
+),
+{out} AS (
+    SELECT DISTINCT a.k AS src, b.k AS dst
+    FROM {out}_lv a JOIN {out}_rv b ON a.v = b.v
+    WHERE a.k <> b.k AND (a.pos = b.pos OR a.pos = -1 OR b.pos = -1)
+)"""
+
+
+TITLE_CLUSTERS_SQL = (
+    "WITH RECURSIVE "
+    + PREPARED_FILMS_CTE
+    + """,
+film_keys AS (SELECT DISTINCT title_clean AS k FROM prepared_films WHERE title_clean IS NOT NULL),"""
+    + one_edit_pairs_sql("film_keys", "film_keys", "edges")
+    + """,
+reach(k, r) AS (
+    SELECT k, k FROM film_keys
+    UNION
+    SELECT reach.k, edges.dst FROM reach JOIN edges ON reach.r = edges.src
+)
+SELECT k AS title_clean, min(r) AS cluster FROM reach GROUP BY k
+"""
+)
+
+
 CATALOGUE_PROFILE_SQL = r"""
 WITH long AS (
     SELECT column_name, value FROM film_catalogue

@@ -7,7 +7,7 @@ from cinelink.operators import fuzzy, insights
 from cinelink.operators import linkage as ops
 from cinelink.operators.films import complete_rows
 from cinelink.plans.articles import PREPARED_ARTICLES_CTE
-from cinelink.plans.films import PREPARED_FILMS_CTE, prepared_films_cte
+from cinelink.plans.films import PREPARED_FILMS_CTE, one_edit_pairs_sql, prepared_films_cte
 from cinelink.plans.inputs import prepared_articles, prepared_films
 
 # DuckDB statements over the raw tables (views named after them) for linkage and the
@@ -170,6 +170,22 @@ SELECT year, CAST(sum(copies) AS BIGINT) AS films,
 FROM status GROUP BY year"""
 )
 
+FUZZY_LINKS_SQL = (
+    "WITH " + _STATUS_CTE + """,
+lonely AS (
+    SELECT f.title, f.year, f.title_clean
+    FROM prepared_films f JOIN status s ON """ + " AND ".join(f"f.{c} IS NOT DISTINCT FROM s.{c}" for c in _FILM_COLUMNS.split(", ")) + """
+    WHERE s.reason = 'no_candidate'
+),
+lonely_keys AS (SELECT title_clean AS k FROM lonely),
+article_keys AS (SELECT title_clean AS k FROM prepared_articles),"""
+    + one_edit_pairs_sql("lonely_keys", "article_keys", "near")
+    + """
+SELECT l.title, l.year, l.title_clean, a.title_clean AS article_title_clean, a.url
+FROM lonely l JOIN near n ON l.title_clean = n.src JOIN prepared_articles a ON a.title_clean = n.dst
+"""
+)
+
 LINK_METHOD_COUNTS_SQL = (
     "WITH " + _STATUS_CTE + """,
 methods AS (

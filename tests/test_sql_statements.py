@@ -53,6 +53,8 @@ CASES = [
     (linkage.unlinked, linkage.UNLINKED_FILMS_SQL),
     (linkage.link_rates, linkage.LINK_RATES_SQL),
     (linkage.link_method_counts, linkage.LINK_METHOD_COUNTS_SQL),
+    (linkage.fuzzy_links, linkage.FUZZY_LINKS_SQL),
+    (films.title_clusters, films.TITLE_CLUSTERS_SQL),
     (films.films_by_ascending_ratio, films.FILMS_BY_ASCENDING_RATIO_SQL),
     (films.cleaned_films, films.CLEANED_FILMS_SQL),
     (films.genre_names, films.GENRE_NAMES_SQL),
