@@ -33,3 +33,32 @@ def test_user_sql_over_published_views(spark, scratch, data_dir):
     assert run_published_sql(spark, published_tables(spark, f"{scratch}/pub"), "SELECT * FROM movies").count() == spark.read.parquet(
         f"{scratch}/pub/movies"
     ).count()
+
+
+def test_command_line_publish_from_csv_and_xml(spark, scratch, data_dir, capsys):
+    import json
+
+    from cinelink import cli
+
+    tables = f"{data_dir}/sf0.001"
+    csv, xml = f"{scratch}/in/catalogue.csv", f"{scratch}/in/docs.xml"
+    (
+        spark.read.parquet(f"{tables}/film_catalogue.parquet")
+        .coalesce(1)
+        .write.option("header", True)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("quoteAll", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(csv)
+    )
+    spark.read.parquet(f"{tables}/wiki_docs.parquet").coalesce(1).write.format("xml").option("rootTag", "docs").option(
+        "rowTag", "doc"
+    ).save(xml)
+    cli.main(["publish", "--catalogue", csv, "--abstracts", xml, "--target", f"{scratch}/pub"])
+    counts = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    published = published_tables(spark, f"{scratch}/pub")
+    assert rows(published["movies_all"]) == rows(reports.all_films_by_ratio(spark, tables))
+    assert rows(published["top_genres"]) == rows(reports.genres_report(spark, tables))
+    assert counts["linked_films"] == published["movies_all"].count()
