@@ -8,10 +8,10 @@ from cinelink.plans.linkage import LINKED_FILMS_CTE, linked_films
 from cinelink.plans.publish import publish_from_tables, published_tables, run_published_sql
 from cinelink.sources.workspace import work_dir
 
-# An example of what users run over the published views: linked films per release
-# year among the published top movies, with their mean ratio.
+# An example of what users run over the published views: the published top movies per
+# release year, with their total budget and revenue.
 PUBLISHED_EXAMPLE_SQL = """
-SELECT m.year, COUNT(*) AS films, AVG(m.ratio) AS mean_ratio, SUM(m.budget) AS sum_budget
+SELECT m.year, COUNT(*) AS films, SUM(m.budget) AS sum_budget, SUM(m.revenue) AS sum_revenue
 FROM movies AS m
 GROUP BY m.year
 ORDER BY m.year
@@ -60,6 +60,10 @@ LINKED_GENRE_ROWS_SQL = (
     "WITH " + LINKED_FILMS_CTE + "SELECT title, year, unnest(genres) AS genre, budget, revenue FROM linked WHERE len(genres) > 0"
 )
 
+PUBLISHED_EXAMPLE_RESULT_SQL = (
+    "WITH " + LINKED_FILMS_CTE + _TOP_CTE + f", movies AS (SELECT {_PUBLISHED_COLUMNS} FROM top_linked)" + PUBLISHED_EXAMPLE_SQL
+)
+
 STAGE_COUNTS_SQL = (
     "WITH " + LINKED_FILMS_CTE + """
 SELECT 'raw_films' AS stage, count(*) AS n FROM film_catalogue

@@ -38,6 +38,7 @@ CASES = [
     (reports.yearly_totals, reports.YEARLY_TOTALS_SQL),
     (reports.linked_genre_rows, reports.LINKED_GENRE_ROWS_SQL),
     (reports.stage_row_counts, reports.STAGE_COUNTS_SQL),
+    (reports.published_sql, reports.PUBLISHED_EXAMPLE_RESULT_SQL),
     (linkage.linked_films_keep_incomplete, linkage.LINKED_FILMS_KEEP_INCOMPLETE_SQL),
     (linkage.linked_films_dedup_input, linkage.LINKED_FILMS_DEDUP_INPUT_SQL),
     (linkage.candidate_pairs, linkage.CANDIDATE_PAIRS_SQL),
