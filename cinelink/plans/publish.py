@@ -32,13 +32,17 @@ log = logging.getLogger(__name__)
 PUBLISHED_TABLES = ["movies", "movies_all", "top_genres", "top_production_companies"]
 
 
-def published_frames(linked: DataFrame) -> "dict[str, DataFrame]":
-    """The four published tables computed from linked films."""
+def published_frames(linked: DataFrame, ordered: bool = True) -> "dict[str, DataFrame]":
+    """The four published tables computed from linked films.
+
+    ``ordered`` sorts movies_all and both reports globally, which Parquet files keep for
+    readers; database tables keep no row order, so JDBC targets skip that range shuffle."""
+    movies_all = linked.drop("genres")
     return {
         "movies": reports.top_k_by_ratio(linked).drop("genres"),
-        "movies_all": reports.sort_desc(linked.drop("genres")),
-        "top_genres": reports.genre_report(linked),
-        "top_production_companies": reports.company_report(linked),
+        "movies_all": reports.sort_desc(movies_all) if ordered else movies_all,
+        "top_genres": reports.genre_report(linked, ordered),
+        "top_production_companies": reports.company_report(linked, ordered),
     }
 
 
@@ -70,7 +74,7 @@ def publish_linked_films(
     log.info("raw films %(raw_films)s, prepared films %(prepared_films)s, prepared articles %(prepared_articles)s", counts)
 
     linked = read_table_folder(spark, staging)
-    for name, frame in published_frames(linked).items():
+    for name, frame in published_frames(linked, ordered=jdbc is None).items():
         if jdbc is not None:
             write_jdbc(frame, name, jdbc, mode="overwrite")
         else:
