@@ -19,6 +19,7 @@ def read_catalogue_csv(
     path: str,
     schema: "T.StructType | None" = None,
     multi_line: bool = False,
+    empty_as_null: bool = False,
 ) -> DataFrame:
     """Read a headed catalogue CSV as strings, without type inference.
 
@@ -28,6 +29,10 @@ def read_catalogue_csv(
     per file. Column names come from the header and every column is a string; pass
     ``schema`` (such as ``CATALOGUE_SCHEMA``) to impose names and types instead. Values
     are neither trimmed nor converted.
+
+    An unquoted empty field is null and a quoted empty field ``""`` is empty text, so a
+    file written from a table reads back as that table. ``empty_as_null=True`` reads both
+    as null, Spark's default.
     """
     reader = (
         spark.read.option("header", True)
@@ -39,6 +44,9 @@ def read_catalogue_csv(
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "PERMISSIVE")
     )
+    if not empty_as_null:
+        # No field of a text file holds U+0000, so only unquoted empty fields become null.
+        reader = reader.option("nullValue", "\u0000")
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", True)
     return reader.csv(path)

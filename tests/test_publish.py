@@ -48,7 +48,6 @@ def test_command_line_publish_from_csv_and_xml(spark, scratch, data_dir, capsys)
         .write.option("header", True)
         .option("quote", '"')
         .option("escape", '"')
-        .option("quoteAll", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(csv)

@@ -17,6 +17,14 @@ def test_csv_with_doubled_quotes_and_commas(spark, scratch):
     assert [tuple(r) for r in got] == [('Say "Hi"', "A, B", "100"), ("Plain", None, "0")]
 
 
+def test_csv_keeps_quoted_empty_text_apart_from_null(spark, scratch):
+    path = f"{scratch}/empty.csv"
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write('a,b,c\n"",,"x"\n')
+    assert [tuple(r) for r in read_catalogue_csv(spark, path).collect()] == [("", None, "x")]
+    assert [tuple(r) for r in read_catalogue_csv(spark, path, empty_as_null=True).collect()] == [(None, None, "x")]
+
+
 def test_csv_line_break_splits_a_record_unless_multiline(spark, scratch):
     path = f"{scratch}/broken.csv"
     with open(path, "w", encoding="utf-8") as fh:
@@ -28,12 +36,12 @@ def test_csv_line_break_splits_a_record_unless_multiline(spark, scratch):
 def test_catalogue_csv_round_trip(spark, scratch, data_dir):
     df = spark.read.parquet(f"{data_dir}/odd/film_catalogue.parquet")
     out = f"{scratch}/cat.csv"
-    df.coalesce(1).write.option("header", True).option("quote", '"').option("escape", '"').option("quoteAll", True).option(
+    df.coalesce(1).write.option("header", True).option("quote", '"').option("escape", '"').option(
         "ignoreLeadingWhiteSpace", False
     ).option("ignoreTrailingWhiteSpace", False).csv(out)
     back = read_catalogue_csv(spark, out)
     assert back.columns == df.columns
-    assert sorted(map(_blank_as_null, back.collect()), key=repr) == sorted(map(_blank_as_null, df.collect()), key=repr)
+    assert rows(back) == rows(df)
 
 
 def _blank_as_null(row):
