@@ -59,7 +59,7 @@ def cast_amounts(df: DataFrame, columns: "tuple[str, ...]" = ("budget", "revenue
     return df.withColumns({f"{c}{suffix}": read_number(c) for c in columns})
 
 
-def _checks(df_title: Column, genres: Column, companies: Column, budget: Column, revenue: Column) -> "list[tuple[str, Column]]":
+def _validation_rules(df_title: Column, genres: Column, companies: Column, budget: Column, revenue: Column) -> "list[tuple[str, Column]]":
     """(reason, passes) pairs; ``passes`` is never null."""
     b, r = finite_amount(budget), finite_amount(revenue)
     t = trim_spaces(df_title)
@@ -74,7 +74,7 @@ def _checks(df_title: Column, genres: Column, companies: Column, budget: Column,
 
 
 def _film_checks(df: DataFrame) -> "list[tuple[str, Column]]":
-    return _checks(F.col("title"), F.col("genres"), F.col("production_companies"), F.col("budget"), F.col("revenue"))
+    return _validation_rules(F.col("title"), F.col("genres"), F.col("production_companies"), F.col("budget"), F.col("revenue"))
 
 
 def valid_film(df: DataFrame) -> Column:
