@@ -7,7 +7,7 @@ from cinelink.functions.amounts import (
     read_number,
 )
 from cinelink.functions.dates import release_year
-from cinelink.functions.lists import ID_NAME_LIST, parse_json_list, pluck_field
+from cinelink.functions.lists import ID_NAME_LIST, json_names, parse_json_list, pluck_field
 from cinelink.functions.scoring import expected_qualifier, match_score
 from cinelink.functions.text import (
     ARTICLE_TITLE_PREFIX,
@@ -25,6 +25,7 @@ __all__ = [
     "expected_qualifier",
     "finite_amount",
     "guarded_ratio",
+    "json_names",
     "lowercase",
     "match_score",
     "parse_json_list",
