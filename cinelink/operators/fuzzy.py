@@ -13,7 +13,7 @@ meet. The work grows with the sum of key lengths, not with the square of the num
 keys, and no all-pairs comparison is made.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MIN_KEY_LENGTH = 5
@@ -61,35 +61,39 @@ def one_edit_pairs(left: DataFrame, right: DataFrame, left_key: str, right_key:
     return pairs.select(F.col("_l").alias(left_key), F.col("_r").alias(right_key)).distinct()
 
 
-def connected_components(
-    vertices: DataFrame,
-    edges: DataFrame,
-    key: str,
-    max_iterations: int = 100,
-) -> DataFrame:
+def _rank(column: str) -> Column:
+    """Orders vertices by a hash, so that no input order makes long descending chains."""
+    return F.struct(F.xxhash64(column).alias("r"), F.col(column).alias("v"))
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame, key: str) -> DataFrame:
     """Label every vertex with the smallest vertex reachable from it.
 
-    ``edges`` has columns ``src`` and ``dst``, both directions present. Each round takes
-    the smallest label among a vertex and its neighbours, then jumps each label to its own
-    label (pointer jumping), which shortens long chains quickly. Rounds end when no label
-    changes. Every round is checkpointed to the session's checkpoint folder to cut the
-    lineage, so a lost executor recomputes one round, not all of them. Raises when labels
-    still change after ``max_iterations`` rounds rather than return partial clusters."""
-    labels = vertices.select(F.col(key).alias("v"), F.col(key).alias("label")).checkpoint()
-    for _ in range(max_iterations):
-        via = edges.join(labels, edges["dst"] == labels["v"]).select(edges["src"].alias("v"), labels["label"])
-        spread = labels.unionByName(via).groupBy("v").agg(F.min("label").alias("label")).checkpoint()
-        parent = spread.select(F.col("v").alias("_pv"), F.col("label").alias("_pl"))
-        hop = spread.join(parent, spread["label"] == parent["_pv"], "left").select(
-            spread["v"], F.least(spread["label"], F.coalesce(parent["_pl"], spread["label"])).alias("label")
-        )
-        new = hop.checkpoint()
-        before = labels.select(F.col("v"), F.col("label").alias("_before"))
-        changed = new.join(before, "v").where(F.col("label") != F.col("_before")).limit(1).count()
-        labels = new
-        if changed == 0:
-            return labels.select(F.col("v").alias(key), F.col("label"))
-    raise RuntimeError(f"labels still changing after {max_iterations} rounds")
+    ``edges`` has columns ``src`` and ``dst``; one direction is enough. Each round points
+    every vertex at its lowest-ranked neighbour, follows those pointers four steps, and
+    replaces the ends of all edges by what they point at. Edges inside one group vanish, so
+    the edge table shrinks by a constant share per round and the loop ends when none is
+    left, whatever the length of the chains. Tables of a round are checkpointed to the
+    session's checkpoint folder, so a lost executor never recomputes earlier rounds."""
+    links = edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct().checkpoint()
+    labels = links.select(F.col("src").alias("v")).union(links.select("dst")).distinct()
+    labels = labels.select("v", F.col("v").alias("label"))
+    while not links.isEmpty():
+        both = links.union(links.select("dst", "src"))
+        lowest = both.groupBy("src").agg(F.min(_rank("dst")).alias("low"))
+        up = lowest.select("src", F.least(F.col("low"), _rank("src"))["v"].alias("up")).checkpoint()
+        for _ in range(2):
+            above = up.select(F.col("src").alias("up"), F.col("up").alias("top"))
+            up = up.join(above, "up").select("src", F.col("top").alias("up"))
+        up = up.checkpoint()
+        by_label = up.select(F.col("src").alias("label"), F.col("up").alias("top"))
+        labels = labels.join(by_label, "label", "left").select("v", F.coalesce("top", "label").alias("label")).checkpoint()
+        by_dst = up.select(F.col("src").alias("dst"), F.col("up").alias("b"))
+        moved = links.join(up, "src").join(by_dst, "dst").select(F.col("up").alias("src"), F.col("b").alias("dst"))
+        links = moved.where(F.col("src") != F.col("dst")).distinct().checkpoint()
+    least = labels.groupBy("label").agg(F.min("v").alias("least"))
+    named = labels.join(least, "label").select(F.col("v").alias(key), "least")
+    return vertices.select(key).join(named, key, "left").select(key, F.coalesce("least", key).alias("label"))
 
 
 def variant_clusters(keys: DataFrame, key: str, min_length: int = MIN_KEY_LENGTH) -> DataFrame:

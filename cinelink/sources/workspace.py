@@ -5,7 +5,6 @@ the session and never replaced. Only a local session without that setting gets a
 folder of its own, which is then also registered as the checkpoint folder.
 """
 
-import os
 import tempfile
 import uuid
 
@@ -22,16 +21,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError(f"set {_CHECKPOINT_KEY} to a folder shared by the cluster")
-    root = tempfile.mkdtemp(prefix="cinelink-")
-    spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set(_CHECKPOINT_KEY, root)
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cinelink-"))
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new folder path under the checkpoint root for one run of job ``name``."""
     root = checkpoint_root(spark)
-    path = f"{root}/cinelink/{name}/{uuid.uuid4().hex}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{root}/cinelink/{name}/{uuid.uuid4().hex}"

@@ -81,8 +81,7 @@ def test_classifier_held_out_accuracy(spark, data_dir):
 
 
 def test_components_of_a_long_chain(spark):
-    import pytest
-
+    
     # A chain of 40 keys, each one substitution from the next.
     keys = [("k" + "a" * i + "b" * (40 - i)) for i in range(41)]
     vertices = spark.createDataFrame([(k,) for k in keys], "k string")
@@ -91,5 +90,3 @@ def test_components_of_a_long_chain(spark):
     )
     got = {r.k: r.label for r in fuzzy.connected_components(vertices, edges, "k").collect()}
     assert set(got.values()) == {min(keys)}
-    with pytest.raises(RuntimeError):
-        fuzzy.connected_components(vertices, edges, "k", max_iterations=1)
