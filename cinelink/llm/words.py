@@ -1,6 +1,6 @@
 """Word hashes of whole columns of text, computed on Arrow buffers without a Python loop."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -43,7 +43,8 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+def _power_tables(n: int) -> None:
+    """Make the powers of the hash's multiplier and of its inverse reach ``n``."""
     global _powers
     if len(_powers[0]) < n:
         n = max(n, SLICE_BYTES + 1)
@@ -53,7 +54,6 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
             x[0] = 1
             tables.append(np.multiply.accumulate(x))
         _powers = tables[0], tables[1]
-    return _powers
 
 
 def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -77,36 +77,43 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def byte_table(separators: bytes = b"", fold_case: bool = True) -> np.ndarray:
-    """Values of the 256 bytes for ``split_words``; zero separates words. White space and
-    control characters always separate."""
+def byte_table(separators: Iterable[int] = (), fold_case: bool = True) -> np.ndarray:
+    """Values of the 256 bytes for hashing; those of ``separators`` are zero."""
     table = mix(np.arange(1, 257, dtype=np.uint64))
     if fold_case:
         table[65:91] = table[97:123]
-    table[:33] = 0
     table[list(separators)] = 0
     return table
 
 
 #: Words in which case and ASCII punctuation don't count.
-PLAIN = byte_table(bytes(b for b in range(33, 128) if not chr(b).isalnum()))
+PLAIN = byte_table(b for b in range(128) if not chr(b).isalnum())
+
+
+def split_words_at(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, inside: np.ndarray, table: np.ndarray) -> Words:
+    """Hash the words of ``data`` that begin at ``starts``; a word ends at the next start, its
+    document's end, or the first byte not ``inside``."""
+    edge = np.zeros(len(data) + 1, bool)
+    edge[offsets] = True
+    edge[starts] = True
+    outside = np.ones(len(data) + 1, bool)
+    outside[:-1] = ~inside
+    stops = np.flatnonzero(edge | outside)
+    ends = stops[np.searchsorted(stops, starts, "right")] if len(starts) else starts
+    _power_tables(len(data) + 1)
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(table[data] * _powers[0][: len(data)], dtype=np.uint64)))
+    words = Words(np.zeros(0, np.uint64), starts, ends, np.searchsorted(starts, offsets), data, sums)
+    return words._replace(hashes=words.span_hashes(starts, ends))
 
 
 def split_words(texts: pa.Array, table: np.ndarray = PLAIN) -> Words:
     """Hash every maximal run of bytes that ``table`` doesn't make separators."""
     data, offsets = text_bytes(texts)
-    value = table[data]
-    inside = value != 0
-    edge = np.zeros(len(data) + 1, bool)
-    edge[offsets] = True
-    before = np.concatenate(([False], inside[:-1])) if len(data) else inside
-    after = np.concatenate((inside[1:], [False])) if len(data) else inside
-    starts = np.flatnonzero(inside & (~before | edge[:-1]))
-    ends = np.flatnonzero(inside & (~after | edge[1:])) + 1
-    power, inverse = _power_tables(len(data) + 1)
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(value * power[: len(data)], dtype=np.uint64)))
-    hashes = mix((sums[ends] - sums[starts]) * inverse[starts])
-    return Words(hashes, starts, ends, np.searchsorted(starts, offsets), data, sums)
+    inside = table[data] != 0
+    fresh = np.ones(len(data) + 1, bool)
+    fresh[1:] = ~inside
+    fresh[offsets] = True
+    return split_words_at(data, offsets, np.flatnonzero(inside & fresh[:-1]), inside, table)
 
 
 def shingles(words: np.ndarray, size: int) -> np.ndarray:
