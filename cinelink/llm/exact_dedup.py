@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cinelink.llm.selection import kept_rows
 from cinelink.sources.tables import load_table
 from cinelink.sources.workspace import work_dir
 
@@ -108,16 +109,9 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 def without_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``exact_duplicates`` keeps, with all their columns."""
-    place = work_dir(docs.sparkSession, "exact_duplicates")
     copied = exact_duplicates(docs).where("group_size > 1")
-    verdicts = copied.groupBy("doc_id", "text_sha256").agg(F.max("kept").alias("stays"), F.count(F.lit(1)).alias("rows"))
-    verdicts.write.parquet(place)
-    verdicts = docs.sparkSession.read.parquet(place)
-    keyed = docs.select(F.struct("*").alias("row"), "doc_id", F.sha2(normalised(F.col("text")), 256).alias("sha"))
-    same = keyed["doc_id"].eqNullSafe(verdicts["doc_id"]) & (keyed["sha"] == verdicts["text_sha256"])
-    left = keyed.join(verdicts, same, "left").where("stays is null or stays").select("row", "sha", "rows")
-    repeated = left.where("rows > 1").dropDuplicates(["sha"])
-    return left.where("rows is null or rows = 1").union(repeated).select("row.*")
+    keys = {"doc_id": F.col("doc_id"), "text_sha256": F.sha2(normalised(F.col("text")), 256)}
+    return kept_rows(docs, copied, keys)
 
 
 def exact_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
