@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from cinelink.llm.words import mix, slices, split_words
 from cinelink.sources.tables import load_table
+from cinelink.sources.workspace import work_dir
 
 #: Labelled rows read for training, and features that may get a weight, at most.
 TRAINING_ROWS = 8_000
@@ -78,24 +79,11 @@ def text_features(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np
 def fit_severity(rows: np.ndarray, features: np.ndarray, toxic: np.ndarray, steps: int = 800) -> SeverityModel:
     """Fit on (row, feature) pairs and the 0/1 label per row."""
     keys, column = np.unique(features, return_inverse=True)
-    in_toxic = np.bincount(column, toxic[rows], len(keys))
-    in_clean = np.bincount(column, 1 - toxic[rows], len(keys))
-    n_toxic, n_clean = max(1, toxic.sum()), max(1, (1 - toxic).sum())
-    # The least toxic share that sampling noise leaves likely, against the clean share.
-    surely = (in_toxic - 2 * np.sqrt(in_toxic)) / n_toxic
-    lift = np.log((surely.clip(0) + 1e-9) / ((in_clean + 0.5) / n_clean))
-    chosen = np.flatnonzero((in_toxic >= 3) & (lift > np.log(4)))
-    chosen = np.sort(chosen[np.argsort(-lift[chosen] * in_toxic[chosen], kind="stable")[:FEATURES]])
-    place = np.full(len(keys), -1)
-    place[chosen] = np.arange(len(chosen))
-    use = place[column] >= 0
-    rows, column = rows[use], place[column[use]]
-
     hits = np.bincount(rows, minlength=len(toxic))
     middle = np.median(hits[toxic == 1]) if toxic.any() else 0
     grades = np.where(toxic == 1, np.where(hits > middle, 2, 1), 0)
-    weights, low, gap = np.zeros(len(chosen)), 1.0, 0.0
-    momentum = [np.zeros(len(chosen) + 2), np.zeros(len(chosen) + 2)]
+    weights, low, gap = np.zeros(len(keys)), 1.0, 0.0
+    momentum = [np.zeros(len(keys) + 2), np.zeros(len(keys) + 2)]
     for step in range(1, steps + 1):
         score = np.bincount(rows, weights[column], len(toxic))
         at = np.array([low, low + np.exp(gap)])
@@ -107,12 +95,34 @@ def fit_severity(rows: np.ndarray, features: np.ndarray, toxic: np.ndarray, step
         by_score = d_upper - d_lower
         by_first = np.sum(d_lower[grades == 0]) - np.sum(d_upper[grades == 1])
         by_second = np.sum(d_lower[grades == 1]) - np.sum(d_upper[grades == 2])
-        slope = np.concatenate((np.bincount(column, by_score[rows], len(chosen)) - 0.001 * weights, [by_first + by_second, by_second * np.exp(gap)]))
+        slope = np.concatenate((np.bincount(column, by_score[rows], len(keys)) - 0.001 * weights, [by_first + by_second, by_second * np.exp(gap)]))
         momentum[0] = 0.9 * momentum[0] + 0.1 * slope
         momentum[1] = 0.99 * momentum[1] + 0.01 * slope**2
         move = 0.1 * (momentum[0] / (1 - 0.9**step)) / (np.sqrt(momentum[1] / (1 - 0.99**step)) + 1e-9)
         weights, low, gap = np.maximum(0, weights + move[:-2]), low + move[-2], gap + move[-1]
-    return SeverityModel(keys[chosen], weights, np.array([low, low + np.exp(gap)]))
+    return SeverityModel(keys, weights, np.array([low, low + np.exp(gap)]))
+
+
+def toxic_features(sample: DataFrame, most: int = FEATURES) -> np.ndarray:
+    """Sorted hashes of at most ``most`` features that mark toxic texts in ``sample`` (text, toxic).
+
+    A feature counts if, less what chance may add, its share of toxic texts is over four
+    times its share of the others."""
+
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                of, hashes = text_features(part.column("text"))
+                yield pa.record_batch({"feature": hashes.view(np.int64), "toxic": part.column("toxic").cast(pa.int32()).take(pa.array(of))})
+
+    total = sample.agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")).first()
+    n_toxic, n_clean = max(1, total.toxic or 0), max(1, total.clean or 0)
+    counts = sample.mapInArrow(extract, "feature long, toxic int").groupBy("feature")
+    counts = counts.agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")).where("toxic >= 3")
+    surely = (F.col("toxic") - 2 * F.sqrt("toxic")) / n_toxic
+    lift = surely / ((F.col("clean") + 0.5) / n_clean)
+    best = counts.where(lift > 4).orderBy((F.log(lift) * F.col("toxic")).desc(), "feature").limit(most)
+    return np.sort(np.array([r.feature for r in best.collect()], np.int64).view(np.uint64))
 
 
 def train_severity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> SeverityModel:
@@ -120,29 +130,29 @@ def train_severity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS
 
     Labels without an id or a toxic value are left out; with no usable label every text
     gets grade 0."""
-    usable = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    usable = labels.where("doc_id is not null and toxic is not null")
+    usable = usable.groupBy("doc_id").agg(F.max((F.col("toxic") > 0).cast("int")).alias("toxic"))
     chosen = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+    table = docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic").limit(2 * rows)
+    place = work_dir(docs.sparkSession, "severity_sample")
+    # A text with many copies would make all of its words look toxic.
+    table.groupBy("text").agg(F.max("toxic").alias("toxic")).write.parquet(place)
+    sample = docs.sparkSession.read.parquet(place)
+    wanted = toxic_features(sample)
+    if not len(wanted):
+        return SeverityModel(wanted, np.zeros(0), np.array([30.0, 31.0]))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                of, hashes = text_features(part.column("text"))
-                cuts = np.searchsorted(of, np.arange(part.num_rows + 1)).astype(np.int32)
-                found = pa.ListArray.from_arrays(pa.array(cuts), pa.array(hashes.view(np.int64)))
-                yield pa.record_batch({"toxic": part.column("toxic").cast(pa.int32()), "features": found})
-
-    table = docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic").limit(2 * rows)
-    # A text with many copies would make all of its words look toxic.
-    table = table.groupBy("text").agg(F.max("toxic").alias("toxic"))
-    sample = table.mapInArrow(extract, "toxic int, features array<long>").toArrow().combine_chunks()
-    if not sample.num_rows:
-        return SeverityModel(np.zeros(0, np.uint64), np.zeros(0), np.array([30.0, 31.0]))
-    lists = sample.column("features").combine_chunks()
-    lists = lists if isinstance(lists, pa.ListArray) else lists.chunk(0)
-    of = np.repeat(np.arange(len(lists)), np.diff(np.asarray(lists.offsets)))
-    features = np.asarray(lists.flatten()).view(np.uint64)
-    toxic = (np.asarray(sample.column("toxic")) > 0).astype(np.int64)
-    return fit_severity(of, features, toxic)
+                of, hashes = text_features(part.column("text"), wanted)
+                found = np.split(hashes.view(np.int64), np.searchsorted(of, np.arange(1, part.num_rows)))
+                yield pa.record_batch({"toxic": part.column("toxic"), "features": pa.array(found, pa.list_(pa.int64()))})
+
+    fetched = sample.mapInArrow(extract, "toxic int, features array<long>").collect()
+    of = np.repeat(np.arange(len(fetched)), [len(r.features) for r in fetched])
+    features = np.array([x for r in fetched for x in r.features], np.int64).view(np.uint64)
+    return fit_severity(of, features, np.array([r.toxic for r in fetched]))
 
 
 def severity(docs: DataFrame, model: SeverityModel, threshold: float = 0.5) -> DataFrame:
