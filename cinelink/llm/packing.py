@@ -122,7 +122,8 @@ class WordEncoder:
     def _learn(self, data: np.ndarray, words, hashes: np.ndarray, example: np.ndarray) -> None:
         raw = data.tobytes()
         texts = [raw[a:b].decode() for a, b in zip(words.starts[example].tolist(), words.ends[example].tolist())]
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        few = (texts[at : at + 4096] for at in range(0, len(texts), 4096))  # encodings take far more memory than ids
+        found = [e.ids for part in few for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
         sizes = np.array([len(x) for x in found], np.int64)
         starts = len(self.ids) + np.cumsum(sizes) - sizes
         self.ids = np.concatenate((self.ids, np.array([i for x in found for i in x], np.uint32)))

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 #: Bytes of text handled at once.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 
 _powers = np.ones(1, np.uint64), np.ones(1, np.uint64)
 
