@@ -17,8 +17,18 @@ _JSON_OPTIONS = {"allowSingleQuotes": "true", "mode": "PERMISSIVE"}
 
 
 def parse_json_list(c: "Column | str", schema: str = ID_NAME_LIST) -> Column:
-    """Parse list text into an array of records."""
-    return F.from_json(as_col(c), schema, _JSON_OPTIONS)
+    """Parse list text into an array of records; text that goes on after the list gives null.
+
+    The parser stops at the end of a value, so the text is read as one field of an object
+    whose next field shows that nothing else stood between."""
+    text = as_col(c)
+
+    def read(kind: str) -> Column:
+        whole = F.from_json(F.concat(F.lit('{"v":'), text, F.lit(',"end":1}')), f"v {kind}, end int", _JSON_OPTIONS)
+        return F.when(whole["end"] == 1, whole["v"])
+
+    item = read(schema.removeprefix("array<").removesuffix(">"))
+    return F.when(F.ltrim(text).startswith("{"), F.when(item.isNotNull(), F.array(item))).otherwise(read(schema))
 
 
 def pluck_field(c: "Column | str", field: str) -> Column:

@@ -6,6 +6,7 @@ from cinelink.operators import insights, profile, reports
 from cinelink.plans.inputs import catalogue, prepared_articles, prepared_films
 from cinelink.plans.linkage import LINKED_FILMS_CTE, linked_films
 from cinelink.plans.publish import publish_from_tables, published_tables, run_published_sql
+from cinelink.sources.folders import read_table_folder, replace_table_folder
 from cinelink.sources.workspace import work_dir
 
 # An example of what users run over the published views: the published top movies per
@@ -105,6 +106,23 @@ def all_films_by_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.sort_desc(linked_films(spark, tables_dir).drop("genres"))
 
 
+def _published(spark: SparkSession, films: DataFrame, name: str, target: "str | None") -> DataFrame:
+    """Replace table ``name`` under ``target`` with ``films`` and read it back, highest ratio first."""
+    path = f"{(target or work_dir(spark, 'ranked')).rstrip('/')}/{name}"
+    replace_table_folder(films, path)
+    return reports.sort_desc(read_table_folder(spark, path))
+
+
+def write_top_films(spark: SparkSession, tables_dir: str, target: "str | None" = None) -> DataFrame:
+    """Replace the movies table with the 1,000 linked films of the highest ratio."""
+    return _published(spark, top_films(spark, tables_dir), "movies", target)
+
+
+def write_all_films(spark: SparkSession, tables_dir: str, target: "str | None" = None) -> DataFrame:
+    """Replace the movies_all table with every linked film."""
+    return _published(spark, linked_without_genres(spark, tables_dir), "movies_all", target)
+
+
 def linked_without_genres(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Linked films without their genre list, as published."""
     return linked_films(spark, tables_dir).drop("genres")

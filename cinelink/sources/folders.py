@@ -1,15 +1,38 @@
 """Tables kept as Parquet folders."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop's file system of ``path`` and the path as it names it."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()), place
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder in whatever store it names."""
+    files, place = _file_system(spark, path)
+    return files.exists(place) and files.getFileStatus(place).isDirectory()
+
+
 def replace_table_folder(df: DataFrame, path: str) -> None:
-    """Write ``df`` to ``path``, replacing whatever was there.
+    """Write ``df`` to ``path`` in place of the table there, which ``df`` may itself read.
 
-    Spark's file commit protocol writes into a staging area and marks the folder
-    complete only when every task has committed, so a rerun after a stop overwrites any
-    partial attempt without manual cleanup."""
-    df.write.mode("overwrite").parquet(path)
+    The new table is written whole beside the old one before the two change names, so a
+    write that fails leaves the old table as it was. The old one stays beside the new as
+    ``<path>.replaced-<id>`` until its owner removes it."""
+    path = path.rstrip("/")
+    run = uuid.uuid4().hex
+    df.write.parquet(f"{path}.writing-{run}")
+    files, target = _file_system(df.sparkSession, path)
+    moves = [(f"{path}.writing-{run}", path)]
+    if files.exists(target):
+        moves.insert(0, (path, f"{path}.replaced-{run}"))
+    for old, new in moves:
+        if not files.rename(_file_system(df.sparkSession, old)[1], _file_system(df.sparkSession, new)[1]):
+            raise OSError(f"could not rename {old} to {new}")
 
 
 def read_table_folder(spark: SparkSession, path: str) -> DataFrame:

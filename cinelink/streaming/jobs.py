@@ -14,6 +14,7 @@ from cinelink.operators.articles import PREPARED_ARTICLE_COLUMNS, prepare_articl
 from cinelink.operators.updates import latest_order
 from cinelink.plans.articles import PREPARED_ARTICLES_CTE, PREPARED_ARTICLES_SQL
 from cinelink.sources.catalogue import CATALOGUE_COLUMNS
+from cinelink.sources.folders import is_folder
 from cinelink.sources.workspace import work_dir
 from cinelink.streaming.upsert import read_upserted, upsert_batch
 
@@ -32,11 +33,12 @@ def table_stream(
     max_files: int = 64,
     max_bytes: "str | None" = None,
 ) -> DataFrame:
-    """Stream the ``<table>.parquet`` files of ``folder`` (schema taken from the files).
+    """Stream ``<table>.parquet`` of ``folder``, one file or a folder of files (schema taken from them).
 
     Each micro-batch takes at most ``max_files`` new files, or ``max_bytes`` (e.g. '10g')
     when given, so a backlog is worked off in bounded batches."""
-    pattern = f"{table}.parquet"
+    whole = f"{folder.rstrip('/')}/{table}.parquet"
+    folder, pattern = (whole, "*.parquet") if is_folder(spark, whole) else (folder, f"{table}.parquet")
     schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_bytes is not None:

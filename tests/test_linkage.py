@@ -12,7 +12,7 @@ FILM_SCHEMA = (
     "genres array<string>, production_companies array<string>, title_clean string"
 )
 ARTICLE_SCHEMA = "title string, url string, abstract string, title_clean string, url_type string"
-A_FILM = ("A Title", 3000.0, 1995, 1500.0, 2.5, 2.0, ["Comedy"], ["Paramount"], "a title")
+A_FILM = ("Kelp (Restored)", 90.0, 2008, 360.0, 7.0, 0.25, ["Nature", "Short"], ["Tidal"], "kelp")
 
 
 def films(spark, *extra):
@@ -28,69 +28,58 @@ def link(spark, arts, film_rows=None, **kw):
     return link_records(f, articles(spark, arts), **kw).collect()
 
 
-def test_single_candidate_is_accepted(spark):
-    got = link(spark, [("A Title", "http://somelink", "SomeAbstract", "a title", "")])
-    assert [(r.url, r.abstract) for r in got] == [("http://somelink", "SomeAbstract")]
+def article(qualifier="", url=None, key="kelp", abstract="About kelp."):
+    """An article whose address carries its qualifier."""
+    return (key.title(), url or f"https://en.example.org/wiki/Kelp_({qualifier})", abstract, key, qualifier)
 
 
-def test_year_film_beats_film(spark):
-    got = link(
-        spark,
-        [("A Title", "http://l(1995_film)", "X", "a title", "1995_film"), ("A Title", "http://l(film)", "X", "a title", "film")],
-    )
-    assert [r.url for r in got] == ["http://l(1995_film)"]
-
-
-def test_film_beats_no_qualifier(spark):
-    got = link(spark, [("A Title", "http://l", "X", "a title", ""), ("A Title", "http://l(film)", "X", "a title", "film")])
-    assert [r.url for r in got] == ["http://l(film)"]
-
-
-def test_two_unqualified_candidates_give_no_row(spark):
-    assert link(spark, [("A Title", "http://a", "X", "a title", ""), ("A Title", "http://b", "X", "a title", "")]) == []
+def chosen(spark, *qualifiers):
+    return [r.url.rpartition("(")[2].rstrip(")") for r in link(spark, [article(q) for q in qualifiers])]
 
 
-def test_two_identical_best_candidates_give_one_row(spark):
-    same = ("A Title", "http://l(1995_film)", "X", "a title", "1995_film")
-    assert len(link(spark, [same, same])) == 1
+def test_among_several_candidates_only_film_qualifiers_count(spark):
+    assert chosen(spark, "plant", "album") == []
+    assert chosen(spark, "plant", "film", "2009_film") == ["film"]
+    assert chosen(spark, "film", "plant", "2008_film", "2008_film") == ["2008_film"]
 
 
-def test_sole_candidate_of_any_qualifier(spark):
-    assert [r.url for r in link(spark, [("A", "http://a(novel)", "X", "a title", "novel")])] == ["http://a(novel)"]
+def test_a_lone_candidate_needs_no_qualifier(spark):
+    assert chosen(spark, "plant") == ["plant"]
+    assert chosen(spark, "") == [""]
 
 
 def test_duplicated_film_counts_as_ambiguous(spark):
-    arts = [("A", "http://a", "X", "a title", "")]
+    arts = [("A", "http://a", "X", "kelp", "")]
     assert link(spark, arts, [A_FILM, A_FILM]) == []
     assert len(link(spark, arts, [A_FILM, A_FILM], dedup_input=True)) == 1
 
 
 def test_null_url_candidates_are_ignored(spark):
-    arts = [("A", None, "X", "a title", None), ("A", "http://a", "Y", "a title", "")]
+    arts = [("A", None, "X", "kelp", None), ("A", "http://a", "Y", "kelp", "")]
     assert [r.url for r in link(spark, arts)] == ["http://a"]
 
 
 def test_incomplete_film_links_only_when_asked(spark):
-    incomplete = ("A Title", 3000.0, 1995, 1500.0, None, 2.0, ["Comedy"], ["Paramount"], "a title")
-    arts = [("A", "http://a(film)", "X", "a title", "film")]
+    incomplete = ("Kelp", 90.0, 2008, 360.0, None, 2.0, ["Nature"], ["Tidal"], "kelp")
+    arts = [("A", "http://a(film)", "X", "kelp", "film")]
     assert link(spark, arts, [incomplete]) == []
     assert [r.rating for r in link(spark, arts, [incomplete], drop_incomplete=False)] == [None]
 
 
 def test_null_year_scores_only_film(spark):
-    no_year = ("A Title", 3000.0, None, 1500.0, 2.0, 2.0, ["C"], ["P"], "a title")
-    arts = [("A", "http://a(film)", "X", "a title", "film"), ("A", "http://b", "X", "a title", "")]
+    no_year = ("Kelp", 90.0, None, 360.0, 2.0, 2.0, ["C"], ["P"], "kelp")
+    arts = [("A", "http://a(film)", "X", "kelp", "film"), ("A", "http://b", "X", "kelp", "")]
     assert [r.url for r in link(spark, arts, [no_year], drop_incomplete=False)] == ["http://a(film)"]
 
 
 def test_merged_films_take_highest_score_then_smallest_url(spark):
     # Two films equal in the eight identity columns (the key differs only by release day).
-    f1 = ("A Title", 3000.0, 1995, 1500.0, 2.5, 2.0, ["Comedy"], ["Paramount"], "a title")
-    arts = [("A", "http://z(1995_film)", "X", "a title", "1995_film"), ("A", "http://a(film)", "X", "a title", "film")]
+    f1 = ("Kelp", 90.0, 2008, 360.0, 2.5, 2.0, ["Nature"], ["Tidal"], "kelp")
+    arts = [("A", "http://z(2008_film)", "X", "kelp", "2008_film"), ("A", "http://a(film)", "X", "kelp", "film")]
     got = link(spark, arts, [f1])
-    assert [r.url for r in got] == ["http://z(1995_film)"]
-    tie = [("A", "http://b(1995_film)", "Y", "a title", "1995_film"), ("A", "http://a(1995_film)", None, "a title", "1995_film")]
-    assert [(r.url, r.abstract) for r in link(spark, tie, [f1])] == [("http://a(1995_film)", None)]
+    assert [r.url for r in got] == ["http://z(2008_film)"]
+    tie = [("A", "http://b(2008_film)", "Y", "kelp", "2008_film"), ("A", "http://a(2008_film)", None, "kelp", "2008_film")]
+    assert [(r.url, r.abstract) for r in link(spark, tie, [f1])] == [("http://a(2008_film)", None)]
 
 
 def test_empty_key_joins_empty_key(spark):
@@ -108,8 +97,8 @@ def test_pair_free_plan_agrees_with_the_steps_and_ignores_partitioning(spark):
         ("C", 1.0, 2002, 4.0, 1.0, 0.25, [], ["Z"], "c"),
     ]
     arts = [
-        ("A", "http://a(1995_film)", "x", "a title", "1995_film"),
-        ("A", "http://a", "x", "a title", ""),
+        ("A", "http://a(2008_film)", "x", "kelp", "2008_film"),
+        ("A", "http://a", "x", "kelp", ""),
         ("B", "http://b(2001_film)", "x", "b", "2001_film"),
         ("B", "http://b(film)", "x", "b", "film"),
         ("C", "http://c", "x", "c", ""),
@@ -123,9 +112,9 @@ def test_pair_free_plan_agrees_with_the_steps_and_ignores_partitioning(spark):
 
 def test_candidate_join_keeps_films_without_articles(spark):
     f = films(spark, ("Lonely", 1.0, 2000, 2.0, 1.0, 0.5, ["X"], ["Y"], "lonely"))
-    a = articles(spark, [("A", "http://a", "x", "a title", ""), ("A", "http://b", "x", "a title", "film")])
+    a = articles(spark, [("A", "http://a", "x", "kelp", ""), ("A", "http://b", "x", "kelp", "film")])
     pairs = ops.candidate_join(f, a).collect()
-    assert sorted((p.title, p.url) for p in pairs if p.url) == [("A Title", "http://a"), ("A Title", "http://b")]
+    assert sorted((p.title, p.url) for p in pairs if p.url) == [(A_FILM[0], "http://a"), (A_FILM[0], "http://b")]
     assert [p.url_type for p in pairs if p.title == "Lonely"] == [None]
 
 
@@ -181,7 +170,7 @@ def test_empty_inputs(spark):
 
     no_films = spark.createDataFrame([], FILM_SCHEMA)
     no_articles = spark.createDataFrame([], ARTICLE_SCHEMA)
-    assert link_records(no_films, articles(spark, [("A", "http://a", "x", "a title", "")])).count() == 0
+    assert link_records(no_films, articles(spark, [("A", "http://a", "x", "kelp", "")])).count() == 0
     assert link_records(films(spark), no_articles).count() == 0
     assert ops.candidate_join(films(spark), no_articles).count() == 1
     assert skew.heavy_keys(no_articles, "title_clean") == {}

@@ -4,12 +4,12 @@ from cinelink.operators import reports
 
 
 def test_genre_totals(spark):
-    df = spark.createDataFrame(
-        [(["A", "B"], 5.0, 10.0), (["B"], 1.0, 5.0), ([], 1000.0, 5000.0), (None, 1000.0, 5000.0)],
-        "genres array<string>, budget double, revenue double",
-    )
-    got = [tuple(r) for r in reports.genre_report(df).collect()]
-    assert got == [("B", 6.0, 15.0, 0.4), ("A", 5.0, 10.0, 0.5)]
+    # A film counts in each of its genres; the cheapest revenue comes first.
+    films = [(["Noir", "Heist"], 12.0, 16.0), (["Heist", "Noir", "Dance"], 3.0, 48.0), (["Dance"], 7.0, 2.0), ([], 9.0, 9.0)]
+    df = spark.createDataFrame(films, "genres array<string>, budget double, revenue double")
+    got = {r.genre: (r.sum_budget, r.sum_revenue, r.ratio) for r in reports.genre_report(df).collect()}
+    assert got == {"Dance": (10.0, 50.0, 0.2), "Noir": (15.0, 64.0, 15 / 64), "Heist": (15.0, 64.0, 15 / 64)}
+    assert next(iter(got)) == "Dance"
 
 
 def test_company_totals_with_repeats_nulls_and_zero_revenue(spark):
