@@ -11,7 +11,6 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -194,14 +193,14 @@ def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     def clean(items: Items):
         shared = docs.sparkSession.sparkContext.broadcast(tuple(items))
 
-        @F.pandas_udf("boolean")
-        def free(texts: pd.Series) -> pd.Series:
+        @F.arrow_udf("boolean")
+        def free(texts: pa.Array) -> pa.Array:
             known, out = Items(*shared.value), []
-            for part in slices(pa.record_batch({"text": pa.array(texts, pa.string())}), "text"):
+            for part in slices(pa.record_batch({"text": texts}), "text"):
                 good = np.ones(part.num_rows, bool)
                 good[find_items(part.column("text"), known)[0]] = False
                 out.append(good)
-            return pd.Series(np.concatenate([np.zeros(0, bool), *out]))
+            return pa.array(np.concatenate([np.zeros(0, bool), *out]))
 
         return free(F.col("text"))
 

@@ -12,7 +12,6 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +24,7 @@ from cinelink.sources.tables import load_table
 LENGTH = 2048
 DIMENSIONS, BITS = 3, 10
 #: Words whose token ids a worker remembers, at most.
-REMEMBERED_WORDS = 2_000_000
+REMEMBERED_WORDS = 500_000
 
 _AXES = np.random.Generator(np.random.PCG64(3)).normal(size=(64, DIMENSIONS))
 
@@ -198,10 +197,10 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = LENGTH, end_id
     ``end_id``, which is all that a null or empty text has. Repeated rows are packed each;
     other columns of ``docs`` (doc_id, text) are ignored."""
 
-    @F.pandas_udf("long")
-    def place(texts: pd.Series) -> pd.Series:
-        whole = pa.record_batch({"text": pa.array(texts, pa.string())})
-        return pd.Series(np.concatenate([np.zeros(0, np.int64), *(curve_places(p.column("text")) for p in slices(whole, "text"))]))
+    @F.arrow_udf("long")
+    def place(texts: pa.Array) -> pa.Array:
+        whole = pa.record_batch({"text": texts})
+        return pa.array(np.concatenate([np.zeros(0, np.int64), *(curve_places(p.column("text")) for p in slices(whole, "text"))]))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = encoder(tokenizer)

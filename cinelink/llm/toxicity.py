@@ -13,7 +13,6 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -184,12 +183,12 @@ def without_toxic(docs: DataFrame, model: SeverityModel, threshold: float = 0.5)
     """The rows of ``docs``, with all columns, that ``severity`` doesn't call toxic."""
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
-    @F.pandas_udf("boolean")
-    def clean(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf("boolean")
+    def clean(texts: pa.Array) -> pa.Array:
         fitted = SeverityModel(*shared.value)
-        whole = pa.record_batch({"text": pa.array(texts, pa.string())})
+        whole = pa.record_batch({"text": texts})
         parts = [fitted.above(fitted.scores(part.column("text")))[:, 0] < threshold for part in slices(whole, "text")]
-        return pd.Series(np.concatenate(parts) if parts else np.zeros(0, bool))
+        return pa.array(np.concatenate([np.zeros(0, bool), *parts]))
 
     return docs.where(clean(F.col("text")))
 
