@@ -88,7 +88,8 @@ def fit_quality(counts: np.ndarray, good: np.ndarray) -> QualityModel:
     if not len(good):
         return QualityModel(np.zeros(DIMENSIONS), np.zeros((DIMENSIONS, 1)), np.zeros((0, 1)), good)
     centre = counts.mean(axis=0)
-    _, vectors = np.linalg.eigh((counts - centre).T @ (counts - centre))
+    spread = counts.T @ counts - len(counts) * np.outer(centre, centre)
+    _, vectors = np.linalg.eigh(spread.astype(np.float64))
     model = QualityModel(centre, vectors[:, : -AXES - 1 : -1], np.zeros((0, AXES)), good)
     return model._replace(vectors=model.latent(counts))
 
@@ -108,7 +109,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS)
     table = docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "quality").limit(2 * rows)
     sample = table.mapInArrow(extract, "quality int, shape binary").toArrow()
     shapes = np.frombuffer(b"".join(sample.column("shape").to_pylist()), np.float32).reshape(-1, DIMENSIONS)
-    return fit_quality(shapes.astype(np.float64), (np.asarray(sample.column("quality")) > 0).astype(np.float64))
+    return fit_quality(shapes, (np.asarray(sample.column("quality")) > 0).astype(np.float64))
 
 
 def quality_scores(docs: DataFrame, model: QualityModel, threshold: float = 0.7) -> DataFrame:
