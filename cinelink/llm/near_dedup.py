@@ -3,9 +3,10 @@
 A text's five-word shingles are labelled with how often they occurred before, which makes
 them unique. Each of several sketches takes the few shingles with the smallest hashes and
 keeps them in text order, so two texts share a sketch only where the same passages follow
-each other. Texts that share a sketch are compared with a few of their number, not with all,
-and a pair counts when the shingles that align in order, within a band around the diagonal,
-are at least 0.8 of all shingles of both.
+each other. In a small group that shares a sketch every two texts are compared; in a large
+one all are compared with a few of their number, so work grows with the group, not with its
+square. A pair counts when the shingles that align in order, within a band around the
+diagonal, are at least 0.8 of all shingles of both.
 """
 
 import hashlib
@@ -28,9 +29,12 @@ SIMILARITY = 0.8
 #: Sketches per text, and shingles in each. Two texts at similarity s share a sketch with
 #: probability about 1 - (1 - s**4)**16: 0.9998 at 0.8.
 SKETCHES, SKETCH_SHINGLES = 16, 4
-#: Each value picks one text of every group that shares a sketch to compare the others with.
+#: Texts of the largest group in which every two are compared.
+SMALL_GROUP = 16
+#: Each value picks one text of every larger group to compare the others with.
 CENTRES = (0, 0x2545F4914F6CDD1D, 0x5851F42D4C957F2D)
 
+GROUP = ["sketch", "value"]
 _MASKS, _FACTORS = np.random.Generator(np.random.PCG64(11)).integers(1, 1 << 63, (2, SKETCHES, 1), np.uint64) | np.uint64(1)
 
 
@@ -89,8 +93,23 @@ def _sketched(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(sketch, "id long, digest binary, sketches array<long>")
 
 
-def _verified(pairs: DataFrame) -> DataFrame:
-    """The (src, dst) whose texts are similar enough."""
+def _small_group_pairs(met: DataFrame) -> DataFrame:
+    """Every two texts of the groups that have at most ``SMALL_GROUP``."""
+    small = met.where(F.col("n") <= SMALL_GROUP).select(*GROUP, F.col("text_id").alias("src"))
+    return small.join(small.withColumnRenamed("src", "dst"), GROUP).where("src < dst").select("src", "dst")
+
+
+def _centre_pairs(met: DataFrame) -> DataFrame:
+    """Each text of the larger groups with a few texts of its group."""
+    large = met.where(F.col("n") > SMALL_GROUP)
+    picks = [F.min(F.col("text_id").bitwiseXOR(F.lit(c))).bitwiseXOR(F.lit(c)) for c in CENTRES]
+    centres = large.groupBy(*GROUP).agg(F.array_distinct(F.array(*picks)).alias("centres"))
+    pairs = large.join(centres, GROUP).select("text_id", F.explode("centres").alias("centre")).where("text_id != centre")
+    return pairs.select(F.least("text_id", "centre").alias("src"), F.greatest("text_id", "centre").alias("dst"))
+
+
+def _similar(pairs: DataFrame, bodies: DataFrame) -> DataFrame:
+    """The (src, dst) of ``pairs`` whose texts in ``bodies`` (id, text) are similar enough."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, left = None, np.zeros(0, np.uint64)
@@ -103,7 +122,9 @@ def _verified(pairs: DataFrame) -> DataFrame:
                 good[i] = aligned(left, labelled_shingles(split_words(others.slice(i, 1)).hashes)) >= SIMILARITY
             yield batch.select(["src", "dst"]).filter(pa.array(good))
 
-    return pairs.select("src", "dst", "text", "other").mapInArrow(verify, "src long, dst long")
+    other = bodies.select(F.col("id").alias("dst"), F.col("text").alias("other"))
+    whole = pairs.join(other, "dst").join(bodies.withColumnRenamed("id", "src"), "src")
+    return whole.select("src", "dst", "text", "other").mapInArrow(verify, "src long, dst long")
 
 
 def _identified(docs: DataFrame) -> DataFrame:
@@ -130,17 +151,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sketched = stored("sketched", _sketched(bodies))
     texts = stored("texts", sketched.groupBy("digest").agg(F.min("id").alias("text_id"), F.any_value("sketches").alias("sketches")))
     shared = texts.select("text_id", F.posexplode("sketches").alias("sketch", "value"))
-    picks = [F.min(F.col("text_id").bitwiseXOR(F.lit(c))).bitwiseXOR(F.lit(c)) for c in CENTRES]
-    centres = shared.groupBy("sketch", "value").agg(F.count(F.lit(1)).alias("n"), F.array_distinct(F.array(*picks)).alias("centres"))
-    met = shared.join(centres.where("n > 1"), ["sketch", "value"]).select("text_id", F.explode("centres").alias("centre"))
-    ends = F.least("text_id", "centre").alias("src"), F.greatest("text_id", "centre").alias("dst")
-    pairs = stored("pairs", met.where("text_id != centre").select(*ends).distinct())
-
-    needed = stored("needed", pairs.select(F.col("src").alias("id")).union(pairs.select("dst")).distinct())
-    compared = stored("compared", bodies.join(needed, "id", "left_semi"))
-    other = compared.select(F.col("id").alias("dst"), F.col("text").alias("other"))
-    whole = pairs.join(other, "dst").join(compared.withColumnRenamed("id", "src"), "src")
-    links = stored("links", _verified(whole).distinct())
+    sizes = shared.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    met = stored("met", shared.join(sizes, GROUP))
+    compared = stored("compared", bodies.join(met.select(F.col("text_id").alias("id")).distinct(), "id", "left_semi"))
+    pairs = stored("pairs", _small_group_pairs(met).union(_centre_pairs(met)).distinct())
+    links = stored("links", _similar(pairs, compared).distinct())
 
     ends = links.select("src").union(links.select("dst"))
     degree = ends.groupBy(F.col("src").alias("text_id")).agg(F.count(F.lit(1)).alias("links"))

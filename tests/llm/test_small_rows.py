@@ -57,6 +57,19 @@ def test_near_duplicates(docs, nothing):
     assert near_dedup.near_duplicates(nothing).count() == 0
 
 
+def test_near_duplicate_links_equal_all_pairs(spark):
+    """Texts that drift apart word by word: neighbours are similar, the first and last aren't."""
+    words, texts = LONG.split()[:400], []
+    for step in range(14):
+        words[step * 25 : step * 25 + 8] = [f"new{step}x{i}" for i in range(8)]
+        texts.append(" ".join(words))
+    items = [near_dedup.labelled_shingles(split_words(pa.array([t])).hashes) for t in texts]
+    alike = [sum(near_dedup.aligned(a, b) >= near_dedup.SIMILARITY for b in items) - 1 for a in items]
+    assert near_dedup.aligned(items[0], items[-1]) < near_dedup.SIMILARITY
+    got = near_dedup.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("id").collect()
+    assert {r.class_id for r in got} == {0} and [r.links for r in got] == alike
+
+
 def test_alignment_needs_the_same_order():
     words = split_words(pa.array([LONG])).hashes
     items = near_dedup.labelled_shingles(words)
