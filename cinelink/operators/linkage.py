@@ -59,7 +59,7 @@ def candidate_join(
     films: DataFrame,
     articles: DataFrame,
     keep_unmatched: bool = True,
-    hot_share: "float | None" = 0.01,
+    partitions: "int | None" = None,
 ) -> DataFrame:
     """Every (film row, article row) pair with equal clean title, repeats multiplying.
 
@@ -68,18 +68,14 @@ def candidate_join(
     the distinct keys, so the pair join is an inner join, whose skew can be split on
     either side.
 
-    Title keys holding at least ``hot_share`` of the articles are salted: their articles
-    are spread over buckets of about ``hot_share`` of the table each and their films are
-    repeated once per bucket (see ``cinelink.operators.skew``). Finding them runs one count
-    and one bounded aggregation; ``hot_share=None`` leaves skew to adaptive execution."""
+    Title keys with more articles than an average shuffle partition are salted: their
+    articles are spread over buckets of about that size and their films are repeated once
+    per bucket (see ``cinelink.operators.skew``). Finding them runs one bounded aggregation.
+    ``partitions`` replaces the session's number of shuffle partitions; 1 salts nothing."""
     cols = _film_columns(films)
     arts = articles.select(KEY, *ARTICLE_PAYLOAD)
-    if hot_share:
-        hot = skew.heavy_keys(arts, KEY, hot_share)
-        smallest = min(hot.values()) if hot else 1
-        pairs = skew.salted_join(films, arts, KEY, skew.bucket_counts(hot, smallest)).select(*cols, *ARTICLE_PAYLOAD)
-    else:
-        pairs = films.join(arts, KEY, "inner").select(*cols, *ARTICLE_PAYLOAD)
+    buckets = skew.hot_key_buckets(arts, KEY, partitions)
+    pairs = skew.salted_join(films, arts, KEY, buckets).select(*cols, *ARTICLE_PAYLOAD)
     if not keep_unmatched:
         return pairs
     keys = arts.where(F.col(KEY).isNotNull()).select(KEY).distinct()
@@ -202,7 +198,7 @@ def film_candidates(
     drop_incomplete: bool = True,
     dedup_input: bool = False,
     keep_unmatched: bool = False,
-    hot_share: "float | None" = 0.01,
+    partitions: "int | None" = None,
 ) -> DataFrame:
     """Per distinct film row: its columns, ``copies``, the candidate count ``n`` (copies
     multiplied) and ``chosen``, a struct (neg_score, url, abstract) of the article it links
@@ -210,8 +206,9 @@ def film_candidates(
 
     ``drop_incomplete`` removes films with a null column, which plain equality never
     matches. ``dedup_input`` counts identical rows once. ``keep_unmatched`` also returns
-    films without candidates (``n = 0``). Title keys holding at least ``hot_share`` of the
-    films are salted in the join with the article summary; ``None`` turns that off."""
+    films without candidates (``n = 0``). Title keys with more films than an average
+    shuffle partition (one of ``partitions``, if given) are salted in the join with the
+    article summary."""
     cols = _film_columns(films)
     if drop_incomplete:
         films = films.where(complete_rows(films, cols))
@@ -219,12 +216,8 @@ def film_candidates(
     if dedup_input:
         groups = groups.withColumn("copies", F.lit(1).cast("bigint"))
     summary = article_candidates(articles)
-    buckets = {}
-    if hot_share:
-        # Title keys holding a large share of the films: their films are spread over
-        # buckets and their single summary row is repeated per bucket.
-        hot = skew.heavy_keys(films.select(KEY), KEY, hot_share)
-        buckets = skew.bucket_counts(hot, min(hot.values())) if hot else {}
+    # A hot key's films are spread over buckets and its single summary row is repeated per bucket.
+    buckets = skew.hot_key_buckets(films.select(KEY), KEY, partitions)
     joined = skew.salted_join(summary, groups, KEY, buckets, "right" if keep_unmatched else "inner")
 
     n = F.coalesce(F.col("copies") * F.col("n"), F.lit(0).cast("bigint"))
@@ -253,7 +246,7 @@ def link_records(
     articles: DataFrame,
     drop_incomplete: bool = True,
     dedup_input: bool = False,
-    hot_share: "float | None" = 0.01,
+    partitions: "int | None" = None,
 ) -> DataFrame:
     """Link each prepared film to at most one article (see the module rules).
 
@@ -261,7 +254,7 @@ def link_records(
     ``articles`` need ``title_clean``, ``url``, ``abstract`` and ``url_type``.
     ``drop_incomplete=False`` also links films with null columns, nulls matching nulls;
     ``dedup_input=True`` counts identical film rows once."""
-    chosen = film_candidates(films, articles, drop_incomplete, dedup_input, hot_share=hot_share).where(
+    chosen = film_candidates(films, articles, drop_incomplete, dedup_input, partitions=partitions).where(
         F.col("chosen").isNotNull()
     )
     best = chosen.groupBy(*FILM_IDENTITY).agg(F.min("chosen").alias("_pick"))

@@ -1,11 +1,12 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-``heavy_keys`` finds the keys that hold at least ``share`` of a table's rows, in one pass
-with a frequent-items sketch. At most ``1 / share`` keys can, so the list it brings to the
-driver has a bound that does not grow with the data. ``salted_join`` then spreads each hot key's rows on the heavy side over
-several buckets, chosen by a hash of the whole row, and repeats the light side's rows of
-that key once per bucket. Every other key keeps a single bucket, so only the hot keys pay
-for the repetition, and the join output is exactly the unsalted one.
+``hot_key_buckets`` finds the keys that hold more than an average shuffle partition, in one
+pass with a frequent-items sketch. There are never more such keys than partitions, so the
+list it brings to the driver does not grow with the data. ``salted_join`` then spreads each
+hot key's rows on the heavy side over several buckets, chosen by a hash of the whole row, and
+repeats the light side's rows of that key once per bucket. Every other key keeps a single
+bucket, so only the hot keys pay for the repetition, and the join output is exactly the
+unsalted one.
 """
 
 import math
@@ -16,25 +17,20 @@ from pyspark.sql import functions as F
 SALT = "_salt"
 
 
-def heavy_keys(df: DataFrame, key: str, share: float = 0.01, tracked: int = 10000) -> "dict[str, int]":
-    """{key: rows} for the non-null keys holding at least ``share`` of ``df``'s rows.
+def hot_key_buckets(df: DataFrame, key: str, partitions: "int | None" = None) -> "dict[str, int]":
+    """{key: buckets} for the non-null keys with more rows than an average one of ``partitions``
+    (by default ``spark.sql.shuffle.partitions``), so that a bucket holds about that many rows.
 
-    One pass: the row count and a frequent-items sketch (``approx_top_k``, which tracks at
-    most ``tracked`` items per partition and merges across partitions) are one global
-    aggregate. Counts are estimates; a key reported by mistake is only salted needlessly,
-    which never changes a join's result. The answer has at most ceil(1 / share) entries."""
-    k = math.ceil(1 / share)
-    top = F.expr(f"approx_top_k(`{key}`, {k}, {tracked})")
-    row = df.where(F.col(key).isNotNull()).agg(F.count(F.lit(1)).alias("n"), top.alias("top")).first()
-    if row is None or not row["n"]:
+    One pass: the row count and a frequent-items sketch (``approx_top_k``, which merges
+    across partitions) are one global aggregate. Counts are estimates; a key reported by
+    mistake is only salted needlessly, which never changes a join's result."""
+    partitions = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if partitions == 1:
         return {}
-    threshold = max(1, math.ceil(share * row["n"]))
-    return {t["item"]: t["count"] for t in row["top"] or [] if t["count"] >= threshold}
-
-
-def bucket_counts(hot: "dict[str, int]", rows_per_bucket: int, max_buckets: int = 1024) -> "dict[str, int]":
-    """Buckets per hot key so each bucket holds about ``rows_per_bucket`` rows."""
-    return {k: max(1, min(max_buckets, math.ceil(n / max(1, rows_per_bucket)))) for k, n in hot.items()}
+    top = F.expr(f"approx_top_k(`{key}`, {partitions}, {max(10000, 10 * partitions)})")
+    row = df.where(F.col(key).isNotNull()).agg(F.count(F.lit(1)).alias("n"), top.alias("top")).first()
+    sizes = {t["item"]: t["count"] * partitions / row["n"] for t in row["top"] or []}
+    return {item: math.ceil(size) for item, size in sizes.items() if size > 1}
 
 
 def salted_join(

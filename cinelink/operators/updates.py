@@ -30,5 +30,5 @@ def merge_latest(catalogue: DataFrame, updates: DataFrame, key: str = "id", at:
     id has no delivery stay as they are, repeats and null ids included."""
     columns = catalogue.columns
     latest = latest_per_key(updates, columns, key, at).select(*columns)
-    untouched = catalogue.join(latest.select(key), key, "left_anti").select(*columns)
+    untouched = catalogue.join(updates.select(key).distinct(), key, "left_anti").select(*columns)
     return untouched.unionByName(latest)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelink.operators import fuzzy, insights
+from cinelink.operators import fuzzy, insights, skew
 from cinelink.operators import linkage as ops
 from cinelink.operators.films import complete_rows
 from cinelink.plans.articles import PREPARED_ARTICLES_CTE
@@ -313,7 +313,8 @@ def fuzzy_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     with_films = lonely.select("title", "year", "title_clean").join(pairs, "title_clean")
     art_rows = arts.select(F.col("title_clean").alias("article_title_clean"), "url")
-    return with_films.join(art_rows, "article_title_clean").select(
+    buckets = skew.hot_key_buckets(art_rows, "article_title_clean")
+    return skew.salted_join(with_films, art_rows, "article_title_clean", buckets).select(
         "title", "year", "title_clean", "article_title_clean", "url"
     )
 

@@ -139,17 +139,17 @@ def test_salted_pairs_equal_plain_pairs(spark, data_dir):
 
     tables = f"{data_dir}/odd"
     f, a = prepared_films(spark, tables), prepared_articles(spark, tables)
-    hot = skew.heavy_keys(a, "title_clean", 0.001)
+    hot = skew.hot_key_buckets(a, "title_clean", 1000)
     assert hot, "the odd tables have hot title keys"
-    plain = ops.candidate_join(f, a, hot_share=None)
-    salted = ops.candidate_join(f, a, hot_share=0.001)
+    plain = ops.candidate_join(f, a, partitions=1)
+    salted = ops.candidate_join(f, a, partitions=1000)
     assert rows(salted) == rows(plain)
 
 
-def test_heavy_keys_are_bounded(spark):
+def test_buckets_of_hot_keys_hold_an_average_partition(spark):
     df = spark.createDataFrame([("hot",)] * 50 + [(f"k{i}",) for i in range(50)] + [(None,)] * 60, "k string")
-    assert skew.heavy_keys(df, "k", 0.25) == {"hot": 50}
-    assert skew.bucket_counts({"hot": 50}, 10) == {"hot": 5}
+    assert skew.hot_key_buckets(df, "k", 10) == {"hot": 5}
+    assert skew.hot_key_buckets(df, "k", 2) == {} and skew.hot_key_buckets(df, "k") == {"hot": 4}
 
 
 def test_salted_link_equals_plain_link(spark, data_dir):
@@ -158,10 +158,10 @@ def test_salted_link_equals_plain_link(spark, data_dir):
 
     tables = f"{data_dir}/odd"
     f, a = prepared_films(spark, tables), prepared_articles(spark, tables)
-    assert skew.heavy_keys(f.select("title_clean"), "title_clean", 0.002), "the odd tables repeat titles"
-    assert rows(link_records(f, a, hot_share=0.002)) == rows(link_records(f, a, hot_share=None))
-    salted = film_candidates(f, a, drop_incomplete=False, keep_unmatched=True, hot_share=0.002)
-    plain = film_candidates(f, a, drop_incomplete=False, keep_unmatched=True, hot_share=None)
+    assert skew.hot_key_buckets(f.select("title_clean"), "title_clean", 500), "the odd tables repeat titles"
+    assert rows(link_records(f, a, partitions=500)) == rows(link_records(f, a, partitions=1))
+    salted = film_candidates(f, a, drop_incomplete=False, keep_unmatched=True, partitions=500)
+    plain = film_candidates(f, a, drop_incomplete=False, keep_unmatched=True, partitions=1)
     assert rows(salted) == rows(plain)
 
 
@@ -173,5 +173,5 @@ def test_empty_inputs(spark):
     assert link_records(no_films, articles(spark, [("A", "http://a", "x", "kelp", "")])).count() == 0
     assert link_records(films(spark), no_articles).count() == 0
     assert ops.candidate_join(films(spark), no_articles).count() == 1
-    assert skew.heavy_keys(no_articles, "title_clean") == {}
+    assert skew.hot_key_buckets(no_articles, "title_clean") == {}
     assert reports.genre_report(link_records(no_films, no_articles)).count() == 0

@@ -75,6 +75,6 @@ def test_linkage_matches_rules_on_random_inputs(spark, film_items, article_items
     a = spark.createDataFrame(article_rows, ARTICLE_SCHEMA)
     for drop, dedup in ((True, False), (False, False), (True, True)):
         expected = bf.link(film_rows, article_rows, drop, dedup)
-        for share in (None, 0.2):
-            got = {k[:8]: k[8:] for k in rows(link_records(f, a, drop, dedup, hot_share=share))}
-            assert got == expected, (drop, dedup, share)
+        for partitions in (1, 5):
+            got = {k[:8]: k[8:] for k in rows(link_records(f, a, drop, dedup, partitions=partitions))}
+            assert got == expected, (drop, dedup, partitions)
