@@ -261,6 +261,45 @@ def link_records(
     return best.select(*FILM_IDENTITY, F.col("_pick.url").alias("url"), F.col("_pick.abstract").alias("abstract"))
 
 
+# ---------------------------------------------------------------- pairs that steps keep
+
+
+def sole_candidate_pairs(films: DataFrame, articles: DataFrame, partitions: "int | None" = None) -> DataFrame:
+    """The pairs of complete films that have exactly one candidate, and no other pairs built.
+
+    Such a film has no copies and its title key a single article with a URL."""
+    cols = _film_columns(films)
+    single = films.where(complete_rows(films, cols)).groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where("copies = 1")
+    sole = article_candidates(articles).where("n = 1").select(KEY, "any_pick.*")
+    buckets = skew.hot_key_buckets(films.select(KEY), KEY, partitions)
+    return skew.salted_join(sole, single.drop("copies"), KEY, buckets).select(*cols, *ARTICLE_PAYLOAD)
+
+
+def qualified_pairs(films: DataFrame, articles: DataFrame, partitions: "int | None" = None) -> DataFrame:
+    """The pairs that ``filter_qualified`` keeps of ``candidate_join``, and no other pairs built.
+
+    Each film looks for two places, its title key with ``film`` and with ``<year>_film``, so
+    the qualifier is part of the join key."""
+    cols = _film_columns(films)
+    qualifiers = F.array(F.lit(FILM_QUALIFIER), expected_qualifier("year"))
+    wanted = films.select(*cols, F.explode(qualifiers).alias("_qualifier"))
+    wanted = wanted.select(*cols, F.concat("_qualifier", F.lit(" "), KEY).alias("_place"))
+    film_like = (F.col("url_type") == F.lit(FILM_QUALIFIER)) | F.col("url_type").rlike(_YEAR_QUALIFIER)
+    offered = _articles_with_url(articles).where(film_like)
+    offered = offered.select(F.concat("url_type", F.lit(" "), KEY).alias("_place"), *ARTICLE_PAYLOAD)
+    buckets = skew.hot_key_buckets(offered.select("_place"), "_place", partitions)
+    return skew.salted_join(wanted, offered, "_place", buckets).select(*cols, *ARTICLE_PAYLOAD)
+
+
+def smallest_candidates(films: DataFrame, articles: DataFrame, partitions: "int | None" = None) -> DataFrame:
+    """Each distinct film with its candidate of the smallest URL, then abstract; films without
+    candidates are left out. Articles are reduced to one per title key before the join."""
+    smallest = _articles_with_url(articles).groupBy(KEY).agg(F.min(F.struct("url", "abstract")).alias("_pick"))
+    buckets = skew.hot_key_buckets(films.select(KEY), KEY, partitions)
+    joined = skew.salted_join(smallest, films.dropDuplicates(), KEY, buckets)
+    return joined.select(*_film_columns(films), "_pick.url", "_pick.abstract")
+
+
 # ---------------------------------------------------------------- the step composition
 
 

@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from cinelink.operators import fuzzy, insights, skew
 from cinelink.operators import linkage as ops
 from cinelink.operators.films import complete_rows
+from cinelink.operators.reconcile import repeat_rows
 from cinelink.plans.articles import PREPARED_ARTICLES_CTE
 from cinelink.plans.films import PREPARED_FILMS_CTE, one_edit_pairs_sql, prepared_films_cte
 from cinelink.plans.inputs import prepared_articles, prepared_films
+from cinelink.sources.workspace import work_dir
 
 # DuckDB statements over the raw tables (views named after them) for linkage and the
 # reports on linked films; the test suite compares each job with its statement.
@@ -148,7 +150,7 @@ status AS (
            CASE WHEN NOT (""" + " AND ".join(f"g.{c} IS NOT NULL" for c in _FILM_COLUMNS.split(", ")) + """) THEN 'incomplete'
                 WHEN g.copies * coalesce(a.k, 0) = 0 THEN 'no_candidate'
                 WHEN NOT EXISTS (
-                    SELECT 1 FROM chosen c WHERE """ + " AND ".join(f"c.{x} = g.{x}" for x in _FILM_COLUMNS.split(", ")) + """
+                    SELECT 1 FROM linked l WHERE """ + " AND ".join(f"l.{x} = g.{x}" for x in _IDENTITY.split(", ")) + """
                 ) THEN 'unqualified' END AS reason
     FROM all_groups g LEFT JOIN article_counts a ON g.title_clean = a.title_clean
 )
@@ -188,13 +190,16 @@ FROM lonely l JOIN near n ON l.title_clean = n.src JOIN prepared_articles a ON a
 
 LINK_METHOD_COUNTS_SQL = (
     "WITH " + _STATUS_CTE + """,
-methods AS (
-    SELECT CASE WHEN s.reason IS NOT NULL THEN 'unlinked'
-                WHEN s.n = 1 THEN 'sole_candidate'
-                WHEN (SELECT max(c.score) FROM chosen c WHERE """ + " AND ".join(f"c.{x} = s.{x}" for x in _FILM_COLUMNS.split(", ")) + """) = 2 THEN 'year_film'
-                ELSE 'film' END AS method,
-           s.copies
+best AS (
+    SELECT s.copies, s.n, (
+        SELECT max(c.score) FROM chosen c WHERE """ + " AND ".join(f"c.{x} = s.{x}" for x in _FILM_COLUMNS.split(", ")) + """
+    ) AS score
     FROM status s
+),
+methods AS (
+    SELECT copies, CASE WHEN score IS NULL THEN 'unlinked' WHEN n = 1 THEN 'sole_candidate'
+                        WHEN score = 2 THEN 'year_film' ELSE 'film' END AS method
+    FROM best
 )
 SELECT method, CAST(sum(copies) AS BIGINT) AS films FROM methods GROUP BY method"""
 )
@@ -242,11 +247,8 @@ def candidate_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def single_candidate_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The pairs of films with exactly one candidate, found by matching all film columns."""
-    routes = candidate_routes(spark, tables_dir).where(F.col("route") == "single")
-    pairs = _url_pairs(spark, tables_dir)
-    cols = [c for c in routes.columns if c != "route"]
-    return ops.whole_row_join(pairs, routes, cols)
+    """The pairs of complete films with exactly one candidate."""
+    return ops.sole_candidate_pairs(prepared_films(spark, tables_dir), prepared_articles(spark, tables_dir))
 
 
 def scored_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -262,23 +264,14 @@ def best_scored_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def qualified_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs whose qualifier is 'film' or the film's year plus '_film'."""
-    return ops.filter_qualified(_url_pairs(spark, tables_dir))
-
-
-def _multiple_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pairs of complete films routed 'multiple'; the routes come from the pair-free counts."""
-    films = prepared_films(spark, tables_dir)
-    complete = films.where(complete_rows(films))
-    pairs = ops.candidate_join(complete, prepared_articles(spark, tables_dir), keep_unmatched=False).where(
-        F.col("url").isNotNull()
-    )
-    routes = candidate_routes(spark, tables_dir).where(F.col("route") == "multiple")
-    return ops.whole_row_join(pairs, routes, list(films.columns))
+    return ops.qualified_pairs(prepared_films(spark, tables_dir), prepared_articles(spark, tables_dir))
 
 
 def resolved_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Best film-qualified candidates of complete films with several candidates."""
-    return ops.resolve_ambiguous(_multiple_pairs(spark, tables_dir))
+    films, arts = prepared_films(spark, tables_dir), prepared_articles(spark, tables_dir)
+    several = ops.film_candidates(films, arts).where("n > 1 AND chosen IS NOT NULL").select(*films.columns, "copies")
+    return ops.resolve_ambiguous(ops.qualified_pairs(repeat_rows(several, "copies"), arts))
 
 
 def combined_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -290,7 +283,8 @@ def combined_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def deduplicated_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One candidate per eight-column film identity: smallest url, then abstract."""
-    return ops.dedup_subset(_url_pairs(spark, tables_dir), ops.FILM_IDENTITY)
+    films, arts = prepared_films(spark, tables_dir), prepared_articles(spark, tables_dir)
+    return ops.dedup_subset(ops.smallest_candidates(films, arts), ops.FILM_IDENTITY)
 
 
 def unlinked(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -307,11 +301,15 @@ def fuzzy_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Articles one edit away from the key of a film that found no candidate."""
     films = prepared_films(spark, tables_dir)
     arts = prepared_articles(spark, tables_dir)
-    lonely = insights.unlinked_films(films, arts).where(F.col("reason") == "no_candidate")
+    titled = arts.where("url IS NOT NULL AND title_clean IS NOT NULL").select("title_clean").distinct()
+    place = work_dir(spark, "fuzzy_links")
+    found_none = films.where(complete_rows(films)).join(titled, "title_clean", "left_anti")
+    found_none.select("title", "year", "title_clean").write.parquet(place)
+    lonely = spark.read.parquet(place)
     pairs = fuzzy.one_edit_pairs(
         lonely, arts.withColumnRenamed("title_clean", "article_title_clean"), "title_clean", "article_title_clean"
     )
-    with_films = lonely.select("title", "year", "title_clean").join(pairs, "title_clean")
+    with_films = lonely.join(pairs, "title_clean")
     art_rows = arts.select(F.col("title_clean").alias("article_title_clean"), "url")
     buckets = skew.hot_key_buckets(art_rows, "article_title_clean")
     return skew.salted_join(with_films, art_rows, "article_title_clean", buckets).select(
