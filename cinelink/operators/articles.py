@@ -1,6 +1,6 @@
 """Cleaning of abstract documents. No row is dropped and no shuffle is needed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinelink.functions import strip_prefix, title_key, trim_spaces, url_qualifier
@@ -31,6 +31,7 @@ def clean_articles(df: DataFrame, keep: "tuple[str, ...]" = ("links",)) -> DataF
     return df.select(*_cleaned_columns(), *[F.col(c) for c in keep if c in df.columns])
 
 
-def prepare_articles(df: DataFrame) -> DataFrame:
-    """The five prepared article columns, one row per document, repeats kept."""
-    return df.select(*_cleaned_columns())
+def prepare_articles(df: DataFrame, *more: Column) -> DataFrame:
+    """The five prepared article columns, one row per document, repeats kept; then ``more``
+    columns made from the document as it came."""
+    return df.select(*_cleaned_columns(), *more)

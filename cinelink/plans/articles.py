@@ -62,14 +62,14 @@ SELECT title, url, abstract,
 FROM cleaned
 """
 
-_KEYWORD_CASES = ", ".join(
+KEYWORD_CASES_SQL = ", ".join(
     rf"CASE WHEN regexp_matches(lower(abstract), '(^|[^\pL]){k}([^\pL]|$)') THEN '{k}' END"
     for k in ["screenplay", "runtime", "cast", "plot"]
 )
 
 FILM_VOCABULARY_ARTICLES_SQL = f"""
 WITH found AS (
-    SELECT title, url, list_filter([{_KEYWORD_CASES}], lambda x: x IS NOT NULL) AS keywords FROM wiki_docs
+    SELECT title, url, list_filter([{KEYWORD_CASES_SQL}], lambda x: x IS NOT NULL) AS keywords FROM wiki_docs
 )
 SELECT * FROM found WHERE len(keywords) > 0
 """

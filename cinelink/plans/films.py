@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cinelink import functions as X
 from cinelink.operators import films as ops
-from cinelink.operators import fuzzy, insights, profile, reports
+from cinelink.operators import fuzzy, insights, profile, reports, revenue
 from cinelink.plans.inputs import catalogue, prepared_films
 from cinelink.sources.folders import read_table_folder, replace_table_folder
 from cinelink.sources.catalogue import CATALOGUE_COLUMNS
@@ -249,18 +249,15 @@ COMPANY_IDS_SQL = _raw_list_sql(
     f"CASE WHEN arr IS NOT NULL AND {_OBJECTS} THEN list_transform(elems, lambda e: {_JSON_INT_ID}) END AS company_ids",
 )
 
-REJECTED_FILMS_SQL = f"""
-SELECT * FROM (
-    SELECT *,
-           CASE WHEN title IS NULL OR trim(title, ' ') = '' THEN 'title'
-                WHEN genres IS NULL THEN 'genres'
-                WHEN production_companies IS NULL THEN 'production_companies'
-                WHEN {_sql_finite("revenue")} IS NULL THEN 'revenue'
-                WHEN {_sql_finite("budget")} IS NULL THEN 'budget'
-                WHEN {_sql_finite("budget")} = 0 AND {_sql_finite("revenue")} = 0 THEN 'both_zero' END AS reason
-    FROM film_catalogue
-) WHERE reason IS NOT NULL
-"""
+REJECT_REASON_SQL = f"""
+    CASE WHEN title IS NULL OR trim(title, ' ') = '' THEN 'title'
+         WHEN genres IS NULL THEN 'genres'
+         WHEN production_companies IS NULL THEN 'production_companies'
+         WHEN {_sql_finite("revenue")} IS NULL THEN 'revenue'
+         WHEN {_sql_finite("budget")} IS NULL THEN 'budget'
+         WHEN {_sql_finite("budget")} = 0 AND {_sql_finite("revenue")} = 0 THEN 'both_zero' END"""
+
+REJECTED_FILMS_SQL = f"SELECT *, {REJECT_REASON_SQL} AS reason FROM film_catalogue WHERE reason IS NOT NULL"
 
 DUPLICATE_IDS_SQL = """
 WITH distinct_rows AS (SELECT *, count(*) AS copies FROM film_catalogue GROUP BY ALL)
@@ -493,3 +490,8 @@ def title_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Catalogue ids on more than one distinct row: records a merge by id would collapse."""
     return profile.repeated_keys(catalogue(spark, tables_dir), "id")
+
+
+def estimated_revenues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Films with a budget, each with the revenue that films of like budget suggest."""
+    return revenue.estimate_revenue(prepared_films(spark, tables_dir))

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelink.operators import fuzzy, insights, skew
+from cinelink.operators import evidence, fuzzy, insights, skew
 from cinelink.operators import linkage as ops
 from cinelink.operators.films import complete_rows
 from cinelink.operators.reconcile import repeat_rows
-from cinelink.plans.articles import PREPARED_ARTICLES_CTE
+from cinelink.plans.articles import KEYWORD_CASES_SQL, PREPARED_ARTICLES_CTE
 from cinelink.plans.films import PREPARED_FILMS_CTE, one_edit_pairs_sql, prepared_films_cte
-from cinelink.plans.inputs import prepared_articles, prepared_films
+from cinelink.plans.inputs import abstracts, prepared_articles, prepared_films
 from cinelink.sources.workspace import work_dir
 
 # DuckDB statements over the raw tables (views named after them) for linkage and the
@@ -204,6 +204,23 @@ methods AS (
 SELECT method, CAST(sum(copies) AS BIGINT) AS films FROM methods GROUP BY method"""
 )
 
+EVIDENCE_LINKS_SQL = (
+    "WITH " + _STATUS_CTE + """,
+weighed AS (
+    SELECT trim(lower(trim(regexp_replace(regexp_replace(trim(title, ' '), '^Wikipedia:[ \\t\\n\\r\\v\\f]+', ''), '\\([^)]*\\)', '', 'g'), ' ')), ' ') AS key,
+           trim(url, ' ') AS url, trim(abstract, ' ') AS abstract,
+           CAST(len(list_filter([""" + KEYWORD_CASES_SQL + """], lambda x: x IS NOT NULL))
+                + CASE WHEN len(list_filter(links.sublink, lambda x: x.anchor = 'Cast')) > 0 THEN 1 ELSE 0 END AS INTEGER) AS evidence
+    FROM wiki_docs
+),
+best AS (
+    SELECT * FROM weighed WHERE url IS NOT NULL AND evidence > 0
+    QUALIFY row_number() OVER (PARTITION BY key ORDER BY evidence DESC, url, abstract NULLS FIRST) = 1
+)
+SELECT s.title, s.release_date, s.year, s.title_clean, b.url, b.abstract, b.evidence
+FROM (SELECT *, unnest(range(copies)) FROM status WHERE reason = 'unqualified') s JOIN best b ON b.key = s.title_clean"""
+)
+
 
 def linked_films(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each complete prepared film linked to at most one article."""
@@ -320,3 +337,8 @@ def fuzzy_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 def link_method_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Prepared film rows per way they were linked, and those left unlinked."""
     return insights.link_methods(prepared_films(spark, tables_dir), prepared_articles(spark, tables_dir))
+
+
+def evidence_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Films whose candidates all lack a film qualifier, linked by what the articles say."""
+    return evidence.link_by_evidence(prepared_films(spark, tables_dir), abstracts(spark, tables_dir))

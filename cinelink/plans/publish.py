@@ -25,7 +25,9 @@ from cinelink.sources.abstracts import read_abstracts_xml
 from cinelink.sources.catalogue import read_catalogue_csv
 from cinelink.sources.folders import read_table_folder, replace_table_folder
 from cinelink.sources.jdbc import JdbcConnection, write_jdbc
+from cinelink.sources.table_sets import publish_table_set
 from cinelink.sources.tables import load_table
+from cinelink.sources.workspace import work_dir
 
 log = logging.getLogger(__name__)
 
@@ -114,6 +116,14 @@ def publish_from_tables(spark: SparkSession, tables_dir: str, target_dir: str, j
     return publish_linked_films(spark, raw_films, raw_docs, target_dir, jdbc)
 
 
+def publish_as_set(spark: SparkSession, linked: DataFrame, target_dir: str, on_written: "Callable[[str], None] | None" = None) -> None:
+    """Publish the four tables of ``linked`` films as one set: until the last of them is written,
+    readers (``read_table_set``) see the whole set before it."""
+    staging = f"{work_dir(spark, 'publish_as_set')}/linked"
+    linked.write.parquet(staging)
+    publish_table_set(spark, published_frames(read_table_folder(spark, staging)), target_dir, on_written)
+
+
 def read_published(spark: SparkSession, target_dir: str, name: str) -> DataFrame:
     """One published table read back from ``target_dir``."""
     return read_table_folder(spark, f"{target_dir.rstrip('/')}/{name}")

@@ -1,8 +1,10 @@
 """Reports and rankings over linked films."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cinelink.operators import insights, profile, reports
+from cinelink.operators import insights, mart, profile, reports
+from cinelink.operators.linkage import LINKED_COLUMNS
 from cinelink.plans.inputs import catalogue, prepared_articles, prepared_films
 from cinelink.plans.linkage import LINKED_FILMS_CTE, linked_films
 from cinelink.plans.publish import publish_from_tables, published_tables, run_published_sql
@@ -179,3 +181,18 @@ def published_sql(
 def company_report_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per production company and release year of linked films: totals and ratio."""
     return reports.list_dimension_report_by(linked_films(spark, tables_dir), "production_companies", "production_company", "year")
+
+
+def film_mart(spark: SparkSession, tables_dir: str, target: "str | None" = None) -> DataFrame:
+    """Publish linked films, their genres and their companies as three joinable tables under
+    ``target``, and return the films put together from them.
+
+    The numbered films are written first, so that all three tables carry the same numbers even
+    where Spark computes a lost part again."""
+    numbered = f"{work_dir(spark, 'film_mart')}/numbered"
+    linked_films(spark, tables_dir).select(F.monotonically_increasing_id().alias("film_id"), "*").write.parquet(numbered)
+    base = (target or work_dir(spark, "film_mart")).rstrip("/")
+    for name, table in mart.mart_tables(read_table_folder(spark, numbered)).items():
+        replace_table_folder(table, f"{base}/{name}")
+    films = mart.films_from_mart({name: read_table_folder(spark, f"{base}/{name}") for name in mart.MART_TABLES})
+    return films.select("film_id", *LINKED_COLUMNS)

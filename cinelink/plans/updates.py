@@ -1,12 +1,15 @@
 """Applying and reconciling later catalogue deliveries."""
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cinelink.operators import linkage, reconcile
-from cinelink.plans.linkage import linked_films_cte
+from cinelink.operators import history, linkage, reconcile
 from cinelink.operators import updates as ops
 from cinelink.operators.films import prepare_films
+from cinelink.plans.films import REJECT_REASON_SQL
 from cinelink.plans.inputs import catalogue, prepared_articles, updates
+from cinelink.plans.linkage import linked_films_cte
 from cinelink.sources.catalogue import CATALOGUE_COLUMNS
 from cinelink.sources.folders import read_table_folder, replace_table_folder
 from cinelink.sources.workspace import work_dir
@@ -51,6 +54,30 @@ UNION ALL
 SELECT *, 'right' AS side FROM (SELECT {_COLS} FROM catalogue_updates EXCEPT ALL SELECT {_COLS} FROM film_catalogue)
 """
 
+_NULLS_FIRST = ", ".join(f"{c} ASC NULLS FIRST" for c in CATALOGUE_COLUMNS)
+
+RECORD_HISTORY_SQL = f"""
+WITH records AS (
+    SELECT {_COLS}, delivered_at AS valid_from FROM catalogue_updates WHERE id IS NOT NULL
+    UNION ALL SELECT {_COLS}, NULL FROM film_catalogue WHERE id IS NOT NULL
+),
+versions AS (
+    SELECT *, row({_COLS}) AS record FROM records
+    QUALIFY row_number() OVER (PARTITION BY id, valid_from ORDER BY {_NULLS_FIRST}) = 1
+),
+changed AS (
+    SELECT * FROM versions
+    QUALIFY record IS DISTINCT FROM lag(record) OVER (PARTITION BY id ORDER BY valid_from NULLS FIRST)
+)
+SELECT {_COLS}, valid_from, lead(valid_from) OVER (PARTITION BY id ORDER BY valid_from NULLS FIRST) AS valid_to FROM changed
+"""
+
+BREAKING_DELIVERIES_SQL = f"""
+WITH {_LATEST_CTE}
+SELECT id, title, budget, revenue, delivered_at, {REJECT_REASON_SQL} AS reason FROM latest
+WHERE reason IS NOT NULL AND id IN (SELECT id FROM film_catalogue WHERE {REJECT_REASON_SQL} IS NULL)
+"""
+
 
 def merged_catalogue_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The catalogue with the latest delivery per id applied (lazy, not written)."""
@@ -81,3 +108,26 @@ def relinked_films(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Linkage rerun on the catalogue after the latest deliveries are applied."""
     films = prepare_films(merged_catalogue_frame(spark, tables_dir))
     return linkage.link_records(films, prepared_articles(spark, tables_dir))
+
+
+def relink_deliveries(
+    spark: SparkSession, tables_dir: str, published: str, last_run: datetime.datetime
+) -> DataFrame:
+    """Bring the linked films published at folder ``published`` up to date with the deliveries
+    after ``last_run``, replace them there and read them back."""
+    linked = ops.relink_delivered(
+        read_table_folder(spark, published), catalogue(spark, tables_dir), updates(spark, tables_dir),
+        prepared_articles(spark, tables_dir), last_run,
+    )
+    replace_table_folder(linked, published)
+    return read_table_folder(spark, published)
+
+
+def catalogue_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each catalogue record with the period it was valid."""
+    return history.record_versions(catalogue(spark, tables_dir).select(*CATALOGUE_COLUMNS), updates(spark, tables_dir))
+
+
+def breaking_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deliveries that would replace a valid film by a row that validation drops."""
+    return history.breaking_deliveries(catalogue(spark, tables_dir), updates(spark, tables_dir))

@@ -5,7 +5,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _file_system(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     """Hadoop's file system of ``path`` and the path as it names it."""
     place = spark._jvm.org.apache.hadoop.fs.Path(path)
     return place.getFileSystem(spark._jsc.hadoopConfiguration()), place
@@ -13,7 +13,7 @@ def _file_system(spark: SparkSession, path: str):
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder in whatever store it names."""
-    files, place = _file_system(spark, path)
+    files, place = file_system(spark, path)
     return files.exists(place) and files.getFileStatus(place).isDirectory()
 
 
@@ -26,12 +26,12 @@ def replace_table_folder(df: DataFrame, path: str) -> None:
     path = path.rstrip("/")
     run = uuid.uuid4().hex
     df.write.parquet(f"{path}.writing-{run}")
-    files, target = _file_system(df.sparkSession, path)
+    files, target = file_system(df.sparkSession, path)
     moves = [(f"{path}.writing-{run}", path)]
     if files.exists(target):
         moves.insert(0, (path, f"{path}.replaced-{run}"))
     for old, new in moves:
-        if not files.rename(_file_system(df.sparkSession, old)[1], _file_system(df.sparkSession, new)[1]):
+        if not files.rename(file_system(df.sparkSession, old)[1], file_system(df.sparkSession, new)[1]):
             raise OSError(f"could not rename {old} to {new}")
 
 

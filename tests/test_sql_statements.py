@@ -81,6 +81,9 @@ CASES = [
     (updates.merged_catalogue, updates.MERGED_CATALOGUE_SQL),
     (updates.rows_without_update, updates.ROWS_WITHOUT_UPDATE_SQL),
     (updates.snapshot_diff, updates.SNAPSHOT_DIFF_SQL),
+    (updates.catalogue_history, updates.RECORD_HISTORY_SQL),
+    (updates.breaking_deliveries, updates.BREAKING_DELIVERIES_SQL),
+    (linkage.evidence_links, linkage.EVIDENCE_LINKS_SQL),
     (streaming.latest_updates, updates.LATEST_UPDATES_SQL),
     (streaming.prepared_articles_stream, streaming.PREPARED_ARTICLES_STREAM_SQL),
     (streaming.candidate_counts_stream, streaming.CANDIDATE_COUNTS_STREAM_SQL),
