@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelink.llm.selection import kept_rows
@@ -86,25 +86,44 @@ def _sketched(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for part in slices(batch, "text"):
                 words = split_words(part.column("text"))
-                found = [order_sketches(labelled_shingles(words.hashes[a:b])) for a, b in zip(words.first[:-1], words.first[1:])]
+                sizes, found = [], []
+                for a, b in zip(words.first[:-1], words.first[1:]):
+                    items = labelled_shingles(words.hashes[a:b])
+                    sizes.append(len(items))
+                    found.append(order_sketches(items))
                 digests = [hashlib.sha256((t.as_py() or "").encode()).digest() for t in part.column("text")]
-                yield pa.record_batch({"id": part.column("id"), "digest": digests, "sketches": pa.array(found, pa.list_(pa.int64()))})
+                yield pa.record_batch({
+                    "id": part.column("id"), "digest": digests,
+                    "size": pa.array(sizes, pa.int64()), "sketches": pa.array(found, pa.list_(pa.int64())),
+                })
 
-    return docs.mapInArrow(sketch, "id long, digest binary, sketches array<long>")
+    return docs.mapInArrow(sketch, "id long, digest binary, size long, sketches array<long>")
+
+
+def _near_in_size(a: str, b: str) -> Column:
+    """Whether texts of so many shingles can be similar enough: at best all of the smaller align."""
+    return F.least(a, b) / F.greatest(a, b) >= F.lit(SIMILARITY)
 
 
 def _small_group_pairs(met: DataFrame) -> DataFrame:
     """Every two texts of the groups that have at most ``SMALL_GROUP``."""
-    small = met.where(F.col("n") <= SMALL_GROUP).select(*GROUP, F.col("text_id").alias("src"))
-    return small.join(small.withColumnRenamed("src", "dst"), GROUP).where("src < dst").select("src", "dst")
+    small = met.where(F.col("n") <= SMALL_GROUP).select(*GROUP, F.col("text_id").alias("src"), "size")
+    other = small.withColumnsRenamed({"src": "dst", "size": "other_size"})
+    return small.join(other, GROUP).where(F.expr("src < dst") & _near_in_size("size", "other_size")).select("src", "dst")
 
 
 def _centre_pairs(met: DataFrame) -> DataFrame:
     """Each text of the larger groups with a few texts of its group."""
     large = met.where(F.col("n") > SMALL_GROUP)
-    picks = [F.min(F.col("text_id").bitwiseXOR(F.lit(c))).bitwiseXOR(F.lit(c)) for c in CENTRES]
+    ranks = [F.col("text_id").bitwiseXOR(F.lit(c)) for c in CENTRES]
+    picks = [
+        F.struct(F.min(rank).bitwiseXOR(F.lit(c)).alias("id"), F.min_by("size", rank).alias("size"))
+        for c, rank in zip(CENTRES, ranks)
+    ]
     centres = large.groupBy(*GROUP).agg(F.array_distinct(F.array(*picks)).alias("centres"))
-    pairs = large.join(centres, GROUP).select("text_id", F.explode("centres").alias("centre")).where("text_id != centre")
+    met_centres = large.join(centres, GROUP).select("text_id", "size", F.explode("centres").alias("other"))
+    pairs = met_centres.select("text_id", "size", F.col("other.id").alias("centre"), F.col("other.size").alias("centre_size"))
+    pairs = pairs.where(F.expr("text_id != centre") & _near_in_size("size", "centre_size"))
     return pairs.select(F.least("text_id", "centre").alias("src"), F.greatest("text_id", "centre").alias("dst"))
 
 
@@ -149,12 +168,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     bodies = _identified(docs)
     sketched = stored("sketched", _sketched(bodies))
-    texts = stored("texts", sketched.groupBy("digest").agg(F.min("id").alias("text_id"), F.any_value("sketches").alias("sketches")))
-    shared = texts.select("text_id", F.posexplode("sketches").alias("sketch", "value"))
+    one = [F.min("id").alias("text_id"), *[F.any_value(c).alias(c) for c in ("size", "sketches")]]
+    texts = stored("texts", sketched.groupBy("digest").agg(*one))
+    shared = texts.select("text_id", "size", F.posexplode("sketches").alias("sketch", "value"))
     sizes = shared.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     met = stored("met", shared.join(sizes, GROUP))
-    compared = stored("compared", bodies.join(met.select(F.col("text_id").alias("id")).distinct(), "id", "left_semi"))
     pairs = stored("pairs", _small_group_pairs(met).union(_centre_pairs(met)).distinct())
+    paired = stored("paired", pairs.select(F.explode(F.array("src", "dst")).alias("id")).distinct())
+    compared = stored("compared", bodies.join(paired, "id", "left_semi"))
     links = stored("links", _similar(pairs, compared).distinct())
 
     ends = links.select("src").union(links.select("dst"))
