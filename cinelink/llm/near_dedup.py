@@ -3,10 +3,13 @@
 A text's five-word shingles are labelled with how often they occurred before, which makes
 them unique. Each of several sketches takes the few shingles with the smallest hashes and
 keeps them in text order, so two texts share a sketch only where the same passages follow
-each other. In a small group that shares a sketch every two texts are compared; in a large
-one all are compared with a few of their number, so work grows with the group, not with its
-square. A pair counts when the shingles that align in order, within a band around the
-diagonal, are at least 0.8 of all shingles of both.
+each other. In a small group that shares a sketch every two texts are compared. In a large
+one all are first compared with a few of their number, which joins most copies of one text
+into a class. Texts of large groups that are still in different classes are then compared
+wherever they share one of their rarest shingles, as any two similar texts do, so pages that
+have little but a template in common are told apart without comparing them. A pair counts
+when the shingles that align in order, within a band around the diagonal, are at least 0.8 of
+all shingles of both.
 """
 
 import hashlib
@@ -33,6 +36,9 @@ SKETCHES, SKETCH_SHINGLES = 16, 4
 SMALL_GROUP = 16
 #: Each value picks one text of every larger group to compare the others with.
 CENTRES = (0, 0x2545F4914F6CDD1D, 0x5851F42D4C957F2D)
+#: Binary digits of a shingle's hash that pick the counter of its occurrences. Shingles that
+#: meet in a counter seem more common than they are, which adds work but loses no pair.
+COUNTER_BITS = 22
 
 GROUP = ["sketch", "value"]
 _MASKS, _FACTORS = np.random.Generator(np.random.PCG64(11)).integers(1, 1 << 63, (2, SKETCHES, 1), np.uint64) | np.uint64(1)
@@ -81,6 +87,24 @@ def aligned(a: np.ndarray, b: np.ndarray) -> float:
     return len(j) / (len(a) + len(b) - len(j))
 
 
+def _counters(items: np.ndarray) -> np.ndarray:
+    return (items >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
+
+
+def telling_shingles(items: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rarest of a text's shingles, and for each the size of the largest text that can be
+    similar to this one and have no rarer shingle in common with it.
+
+    With the i rarest of n shingles not shared, at most n - i align; similar texts of n and m
+    shingles need (n + m) * s / (1 + s). Two similar texts thus always share a shingle that
+    allows each the other's size."""
+    n, often = len(items), counts[_counters(items)]
+    order = np.lexsort((items, often))
+    reach = np.floor((1 + 1 / SIMILARITY) * np.arange(n, 0, -1) - n + 1e-9).astype(np.int64)
+    useful = (reach >= SIMILARITY * n - 1e-9) & (often[order] > 1)
+    return items[order][useful], reach[useful]
+
+
 def _sketched(docs: DataFrame) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -127,6 +151,61 @@ def _centre_pairs(met: DataFrame) -> DataFrame:
     return pairs.select(F.least("text_id", "centre").alias("src"), F.greatest("text_id", "centre").alias("dst"))
 
 
+def _shingle_counts(bodies: DataFrame) -> np.ndarray:
+    """How many shingles of ``bodies`` (id, text) fall to each counter."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << COUNTER_BITS, np.int64)
+        for batch in batches:
+            for part in slices(batch, "text"):
+                words = split_words(part.column("text"))
+                for a, b in zip(words.first[:-1], words.first[1:]):
+                    np.add.at(counts, _counters(labelled_shingles(words.hashes[a:b])), 1)
+        used = np.flatnonzero(counts)
+        yield pa.record_batch({"counter": used, "n": counts[used]})
+
+    found = bodies.select("text").mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).where("n > 1").toArrow()
+    counts = np.ones(1 << COUNTER_BITS, np.uint32)
+    counts[found.column("counter").to_numpy()] = np.minimum(found.column("n").to_numpy(), np.iinfo(np.uint32).max)
+    return counts
+
+
+def _telling(bodies: DataFrame) -> DataFrame:
+    """text_id, class_id, size, shingle and reach for the telling shingles of ``bodies`` (id, class_id, text)."""
+    shared = bodies.sparkSession.sparkContext.broadcast(_shingle_counts(bodies))
+
+    def tell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                words = split_words(part.column("text"))
+                all_items = [labelled_shingles(words.hashes[a:b]) for a, b in zip(words.first[:-1], words.first[1:])]
+                told = [telling_shingles(items, shared.value) for items in all_items]
+                row = np.repeat(np.arange(len(told)), [len(found) for found, _ in told])
+                yield pa.record_batch({
+                    "text_id": part.column("id").take(pa.array(row)), "class_id": part.column("class_id").take(pa.array(row)),
+                    "size": np.array([len(items) for items in all_items], np.int64)[row],
+                    "shingle": np.concatenate([found for found, _ in told]).view(np.int64), "reach": np.concatenate([reach for _, reach in told]),
+                })
+
+    return bodies.select("id", "class_id", "text").mapInArrow(tell, "text_id long, class_id long, size long, shingle long, reach long")
+
+
+def _split_pairs(told: DataFrame) -> DataFrame:
+    """Texts of different classes that can be similar by a shingle of ``told`` which they share.
+
+    The smaller of two such texts allows its own size at least. Where most texts that have a
+    shingle are of one class, that class is only paired with the others."""
+    held = told.groupBy("shingle", "class_id").agg(F.count(F.lit(1)).alias("n"), F.max(F.expr("reach >= size")).alias("leads"))
+    split = held.groupBy("shingle").agg(F.max_by("class_id", "n").alias("main"), F.count(F.lit(1)).alias("classes"), F.max("leads").alias("leads"))
+    rows = told.join(split.where("classes > 1 and leads").select("shingle", "main"), "shingle")
+    smaller = rows.where("reach >= size")
+    larger = rows.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("text_id", "class_id", "size", "reach", "main")])
+    met = smaller.where("class_id != main").join(larger, "shingle")
+    met = met.union(smaller.where("class_id = main").join(larger.where("other_class_id != other_main"), "shingle"))
+    met = met.where("class_id != other_class_id and other_size between size and reach and size <= other_reach")
+    return met.select(F.least("text_id", "other_text_id").alias("src"), F.greatest("text_id", "other_text_id").alias("dst")).distinct()
+
+
 def _similar(pairs: DataFrame, bodies: DataFrame) -> DataFrame:
     """The (src, dst) of ``pairs`` whose texts in ``bodies`` (id, text) are similar enough."""
 
@@ -146,6 +225,13 @@ def _similar(pairs: DataFrame, bodies: DataFrame) -> DataFrame:
     return whole.select("src", "dst", "text", "other").mapInArrow(verify, "src long, dst long")
 
 
+def _linked(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The number of links (text_id, links) and the class (text_id, class_id) of all linked texts."""
+    ends = links.select("src").union(links.select("dst"))
+    degree = ends.groupBy(F.col("src").alias("text_id")).agg(F.count(F.lit(1)).alias("links"))
+    return degree, connected_components(degree, links, "text_id").withColumnRenamed("label", "class_id")
+
+
 def _identified(docs: DataFrame) -> DataFrame:
     return docs.select(F.coalesce("doc_id", F.xxhash64("text")).alias("id"), F.coalesce("text", F.lit("")).alias("text"))
 
@@ -155,7 +241,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     Documents linked by similar texts, directly or through others, form a class named by its
     smallest id; that document stays. ``links`` counts the different texts found similar to
-    this one. Equal texts are one text and case and punctuation don't count; texts without
+    this one; in large groups, texts already known to be of one class aren't compared. Equal texts are one text and case and punctuation don't count; texts without
     words are alike only when equal. A null text is empty; a row without doc_id gets an id
     from its text; rows that repeat an id leave one row. Other columns are ignored."""
     spark = docs.sparkSession
@@ -177,10 +263,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     paired = stored("paired", pairs.select(F.explode(F.array("src", "dst")).alias("id")).distinct())
     compared = stored("compared", bodies.join(paired, "id", "left_semi"))
     links = stored("links", _similar(pairs, compared).distinct())
+    degree, classes = _linked(links)
+
+    crowded = stored("crowded", met.where(F.col("n") > SMALL_GROUP).select("text_id").distinct())
+    if not crowded.isEmpty():
+        classed = crowded.join(classes, "text_id", "left").select(F.col("text_id").alias("id"), F.coalesce("class_id", "text_id").alias("class_id"))
+        crowd = stored("crowd", bodies.join(classed, "id"))
+        split = stored("split", _split_pairs(stored("told", _telling(crowd))))
+        more = stored("more", _similar(split, crowd.select("id", "text")).distinct())
+        if not more.isEmpty():
+            degree, classes = _linked(links.union(more).distinct())
 
-    ends = links.select("src").union(links.select("dst"))
-    degree = ends.groupBy(F.col("src").alias("text_id")).agg(F.count(F.lit(1)).alias("links"))
-    classes = connected_components(degree, links, "text_id").withColumnRenamed("label", "class_id")
     named = texts.select("digest", "text_id").join(degree.join(classes, "text_id"), "text_id", "left")
     known = named.select("digest", F.coalesce("class_id", "text_id").alias("class_id"), F.coalesce("links", F.lit(0)).alias("links"))
     member = stored("members", sketched.select("id", "digest").join(known, "digest").select("id", "class_id", "links"))

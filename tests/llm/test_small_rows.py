@@ -70,6 +70,19 @@ def test_near_duplicate_links_equal_all_pairs(spark):
     assert {r.class_id for r in got} == {0} and [r.links for r in got] == alike
 
 
+def test_similar_pages_are_linked_inside_a_large_template_group(spark):
+    """Pages of one template are 0.7 alike, and each has one partner that is 0.8 alike."""
+    template = [f"menu{i}" for i in range(500)]
+    texts = []
+    for pair in range(150):
+        both = [f"topic{pair}x{i}" for i in range(30)]
+        texts += [" ".join([*template, *both, *(f"page{pair}x{side}x{i}" for i in range(62))]) for side in "ab"]
+    items = [near_dedup.labelled_shingles(split_words(pa.array([t])).hashes) for t in texts[:4]]
+    assert near_dedup.aligned(items[0], items[1]) >= near_dedup.SIMILARITY > near_dedup.aligned(items[0], items[2])
+    got = near_dedup.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.id: r.class_id for r in got} == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_alignment_needs_the_same_order():
     words = split_words(pa.array([LONG])).hashes
     items = near_dedup.labelled_shingles(words)
