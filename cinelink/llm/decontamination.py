@@ -1,10 +1,9 @@
 """Find benchmark items inside training documents, exact or lightly edited.
 
 An item counts as found where a window of its size can be turned into it with word edits on
-at most a fifth of its words. Such a window shares a run of three words with the item, which
-places it. Window and item then take the same random walks (the CGK embedding), which turn
-few edits into few differing positions; pairs that agree on a handful of sampled positions in
-any of many samples have their exact edit distance computed.
+at most a fifth of its words. Such a window always shares a run of three words with the item,
+which places it, and holds at least four fifths of the item's words. Windows that pass both
+tests, which lose none, have their exact edit distance computed.
 """
 
 from collections.abc import Iterator
@@ -20,20 +19,15 @@ from cinelink.sources.tables import load_table
 
 SIMILARITY = 0.8
 RUN = 3
-#: Walks per pair, samples per walk, and positions that must agree in a sample. Windows
-#: with a fifth of the words edited nearly always pass; untouched copies always do.
-WALKS, SAMPLES, POSITIONS = 4, 24, 3
 #: Text of benchmark items that is broadcast at once; more items are searched block by block.
 BLOCK_BYTES = 32 << 20
-#: Pairs embedded at once.
-_PAIRS = 8192
-
-_random = np.random.Generator(np.random.PCG64(23))
-_SAMPLED = _random.random((WALKS, SAMPLES * POSITIONS))
+#: Words of windows looked up at once.
+_WINDOW_WORDS = 1 << 20
 
 
 class Items(NamedTuple):
-    """Benchmark items: ids, their words as hashes, and where each run of words occurs."""
+    """Benchmark items: ids, their words as hashes, where each run of words occurs, and a
+    sorted key for every word of every item."""
 
     ids: np.ndarray
     words: np.ndarray
@@ -41,6 +35,11 @@ class Items(NamedTuple):
     runs: np.ndarray
     run_item: np.ndarray
     run_offset: np.ndarray
+    members: np.ndarray
+
+
+def _member_keys(words: np.ndarray, item: np.ndarray) -> np.ndarray:
+    return mix(words + (item.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15))
 
 
 def prepare_items(ids: np.ndarray, texts: pa.Array) -> Items:
@@ -54,7 +53,7 @@ def prepare_items(ids: np.ndarray, texts: pa.Array) -> Items:
     empty = (np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))
     runs, item, offset = (np.concatenate(x) for x in zip(empty, *found))
     order = np.argsort(runs, kind="stable")
-    return Items(ids, words.hashes, words.first, runs[order], item[order], offset[order])
+    return Items(ids, words.hashes, words.first, runs[order], item[order], offset[order], np.unique(_member_keys(words.hashes, words.documents())))
 
 
 def _edits(length: np.ndarray | int):
@@ -62,31 +61,14 @@ def _edits(length: np.ndarray | int):
     return np.where(np.asarray(length) < 6, 0, np.floor((1 - SIMILARITY) * np.asarray(length) + 1e-9)).astype(np.int64)
 
 
-def _embedded(words: np.ndarray, starts: np.ndarray, lengths: np.ndarray, low: np.ndarray, high: np.ndarray, walk: int) -> np.ndarray:
-    """The CGK embedding of many windows of ``words``: at every step the current word is
-    written down, and a random bit of step and word says whether to move to the next."""
-    steps = 2 * int(lengths.max())
-    at, out = np.zeros(len(starts), np.int64), np.zeros((len(starts), steps), np.uint64)
-    for step in range(steps):
-        place = starts + at
-        inside = (at < lengths) & (place >= low) & (place < high)
-        word = np.where(inside, words[np.clip(place, 0, len(words) - 1)], np.uint64(0))
-        out[:, step] = word
-        at += (mix(word + np.uint64(step * 2 * WALKS + 2 * walk + 1)) >> np.uint64(63)).astype(np.int64)
-    return out
-
-
-def _alike(docs: Words, starts, low, high, items: Items, item) -> np.ndarray:
-    """Whether window and item agree on all positions of some sample."""
-    begin, lengths = items.first[item], items.first[item + 1] - items.first[item]
-    alike, rows = np.zeros(len(item), bool), np.arange(len(item))[:, None]
-    for walk in range(WALKS):
-        theirs = _embedded(docs.hashes, starts, lengths, low, high, walk)
-        ours = _embedded(items.words, begin, lengths, begin, begin + lengths, walk)
-        sampled = (_SAMPLED[walk] * (2 * lengths[:, None])).astype(np.int64)
-        same = theirs[rows, sampled] == ours[rows, sampled]
-        alike |= same.reshape(len(item), SAMPLES, POSITIONS).all(axis=2).any(axis=1)
-    return alike
+def _words_shared(docs: Words, begin: np.ndarray, end: np.ndarray, items: Items, item: np.ndarray) -> np.ndarray:
+    """How many words of each window, from ``begin`` to ``end``, are words of its item."""
+    sizes = end - begin
+    row = np.repeat(np.arange(len(item)), sizes)
+    place = np.arange(len(row)) + np.repeat(begin - np.cumsum(sizes) + sizes, sizes)
+    keys = _member_keys(docs.hashes[place], item[row])
+    at = np.minimum(np.searchsorted(items.members, keys), len(items.members) - 1)
+    return np.bincount(row[items.members[at] == keys], minlength=len(item))
 
 
 def edit_distance_within(pattern: list[int], text: list[int]) -> int:
@@ -126,22 +108,27 @@ def find_items(texts: pa.Array, items: Items) -> tuple[np.ndarray, np.ndarray, n
     which = np.repeat(left - np.cumsum(times) + times, times) + np.arange(times.sum())
     item, start = items.run_item[which], np.repeat(hits, times) - items.run_offset[which]
     doc = np.repeat(docs.documents()[hits], times)
-    pairs = np.unique(np.column_stack((doc, item, start)), axis=0)
-    lengths = items.first[pairs[:, 1] + 1] - items.first[pairs[:, 1]]
-    pairs = pairs[np.argsort(lengths, kind="stable")]
+    doc, item, start = np.unique(np.column_stack((doc, item, start)), axis=0).T
+    lengths = items.first[item + 1] - items.first[item]
+    allowed = _edits(lengths)
+    begin, end = np.maximum(docs.first[doc], start - allowed), np.minimum(docs.first[doc + 1], start + lengths + allowed)
+    part = np.cumsum(end - begin) // _WINDOW_WORDS
+    cuts = np.flatnonzero(np.diff(part, prepend=-1, append=-1))
+    shared = [_words_shared(docs, begin[a:b], end[a:b], items, item[a:b]) for a, b in zip(cuts[:-1], cuts[1:])]
+    likely = np.concatenate([nothing[0], *shared]) >= lengths - allowed
+    doc, item, begin, end, allowed = (x[likely] for x in (doc, item, begin, end, allowed))
+    # Windows of one text and item that overlap are searched as one stretch.
+    fresh = np.ones(len(doc) + 1, bool)
+    fresh[1:-1] = (doc[1:] != doc[:-1]) | (item[1:] != item[:-1]) | (begin[1:] > end[:-1])
+    first, last = np.flatnonzero(fresh[:-1]), np.flatnonzero(fresh[1:])
     found: dict[tuple[int, int], float] = {}
-    for at in range(0, len(pairs), _PAIRS):
-        doc, item, start = pairs[at : at + _PAIRS].T
-        alike = _alike(docs, start, docs.first[doc], docs.first[doc + 1], items, item)
-        for d, i, s in pairs[at : at + _PAIRS][alike].tolist():
-            if found.get((d, i), 0) == 1:
-                continue
-            pattern = items.words[items.first[i] : items.first[i + 1]].tolist()
-            allowed = int(_edits(len(pattern)))
-            a, b = max(docs.first[d], s - allowed), min(docs.first[d + 1], s + len(pattern) + allowed)
-            edits = edit_distance_within(pattern, docs.hashes[a:b].tolist())
-            if edits <= allowed:
-                found[d, i] = max(found.get((d, i), 0), 1 - edits / len(pattern))
+    for d, i, a, b, most in np.column_stack((doc[first], item[first], begin[first], end[last], allowed[first])).tolist():
+        if found.get((d, i), 0) == 1:
+            continue
+        pattern = items.words[items.first[i] : items.first[i + 1]].tolist()
+        edits = edit_distance_within(pattern, docs.hashes[a:b].tolist())
+        if edits <= most:
+            found[d, i] = max(found.get((d, i), 0), 1 - edits / len(pattern))
     if not found:
         return nothing
     doc, item = np.array(sorted(found)).T

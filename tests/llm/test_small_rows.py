@@ -140,6 +140,19 @@ def test_benchmark_items_are_found_with_few_edits(spark, docs, nothing):
     assert decontamination.without_contaminated(docs, benchmark.where("false")).count() == len(TEXTS)
 
 
+def test_long_items_are_found_with_a_fifth_of_the_words_replaced():
+    draw, items, texts = np.random.default_rng(5), [], []
+    for k in range(40):
+        words = [f"term{k}x{i}" for i in range(400)]
+        items.append(" ".join(words))
+        for i in draw.choice(400, 80 + k % 2, replace=False):
+            words[i] = f"other{i}"
+        texts.append(" ".join(["before", *words, "after"]))
+    known = decontamination.prepare_items(np.arange(40), pa.array(items))
+    doc, item, similarity = decontamination.find_items(pa.array(texts), known)
+    assert doc.tolist() == item.tolist() == list(range(0, 40, 2)) and np.allclose(similarity, 0.8)
+
+
 def test_personal_data_rules(docs, nothing):
     weights = personal_data.train_spans([PRIVATE] * 3)
     row = next(r for r in personal_data.personal_data(docs, weights).collect() if r.doc_id == 8)
