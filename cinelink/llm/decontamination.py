@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelink.llm.words import Words, mix, shingles, slices, split_words
+from cinelink.llm.words import Words, mix, shingles, slices, split_plain_words
 from cinelink.sources.tables import load_table
 
 SIMILARITY = 0.8
@@ -44,7 +44,7 @@ def _member_keys(words: np.ndarray, item: np.ndarray) -> np.ndarray:
 
 def prepare_items(ids: np.ndarray, texts: pa.Array) -> Items:
     """Index the items that have at least ``RUN`` words; shorter ones say nothing about a document."""
-    words = split_words(texts)
+    words = split_plain_words(texts)
     found = []
     for item, (a, b) in enumerate(zip(words.first[:-1], words.first[1:])):
         if b - a >= RUN:
@@ -95,7 +95,7 @@ def edit_distance_within(pattern: list[int], text: list[int]) -> int:
 
 def find_items(texts: pa.Array, items: Items) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(text, item, similarity) of every item found, best first for each text and item."""
-    docs = split_words(texts)
+    docs = split_plain_words(texts)
     nothing = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
     if len(docs.hashes) < RUN or not len(items.runs):
         return nothing

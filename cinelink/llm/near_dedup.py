@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelink.llm.selection import kept_rows
-from cinelink.llm.words import mix, shingles, slices, split_words
+from cinelink.llm.words import mix, shingles, slices, split_plain_words
 from cinelink.operators.fuzzy import connected_components
 from cinelink.sources.tables import load_table
 from cinelink.sources.workspace import work_dir
@@ -109,7 +109,7 @@ def _sketched(docs: DataFrame) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                words = split_words(part.column("text"))
+                words = split_plain_words(part.column("text"))
                 sizes, found = [], []
                 for a, b in zip(words.first[:-1], words.first[1:]):
                     items = labelled_shingles(words.hashes[a:b])
@@ -158,7 +158,7 @@ def _shingle_counts(bodies: DataFrame) -> np.ndarray:
         counts = np.zeros(1 << COUNTER_BITS, np.int64)
         for batch in batches:
             for part in slices(batch, "text"):
-                words = split_words(part.column("text"))
+                words = split_plain_words(part.column("text"))
                 for a, b in zip(words.first[:-1], words.first[1:]):
                     np.add.at(counts, _counters(labelled_shingles(words.hashes[a:b])), 1)
         used = np.flatnonzero(counts)
@@ -177,7 +177,7 @@ def _telling(bodies: DataFrame) -> DataFrame:
     def tell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                words = split_words(part.column("text"))
+                words = split_plain_words(part.column("text"))
                 all_items = [labelled_shingles(words.hashes[a:b]) for a, b in zip(words.first[:-1], words.first[1:])]
                 told = [telling_shingles(items, shared.value) for items in all_items]
                 row = np.repeat(np.arange(len(told)), [len(found) for found, _ in told])
@@ -216,8 +216,8 @@ def _similar(pairs: DataFrame, bodies: DataFrame) -> DataFrame:
             src, texts, others = (batch.column(c) for c in ("src", "text", "other"))
             for i in range(batch.num_rows):
                 if src[i].as_py() != last:
-                    last, left = src[i].as_py(), labelled_shingles(split_words(texts.slice(i, 1)).hashes)
-                good[i] = aligned(left, labelled_shingles(split_words(others.slice(i, 1)).hashes)) >= SIMILARITY
+                    last, left = src[i].as_py(), labelled_shingles(split_plain_words(texts.slice(i, 1)).hashes)
+                good[i] = aligned(left, labelled_shingles(split_plain_words(others.slice(i, 1)).hashes)) >= SIMILARITY
             yield batch.select(["src", "dst"]).filter(pa.array(good))
 
     other = bodies.select(F.col("id").alias("dst"), F.col("text").alias("other"))

@@ -13,6 +13,10 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 #: Bytes of text handled at once.
 SLICE_BYTES = 1 << 20
 
+#: Characters outside ASCII that separate words, and scripts written without spaces.
+_SEPARATORS = r"[^\x00-\x7f\p{L}\p{M}\p{N}]+"
+_UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
+
 _powers = np.ones(1, np.uint64), np.ones(1, np.uint64)
 
 
@@ -116,6 +120,17 @@ def split_words(texts: pa.Array, table: np.ndarray = PLAIN) -> Words:
     return split_words_at(data, offsets, np.flatnonzero(inside & fresh[:-1]), inside, table)
 
 
+def split_plain_words(texts: pa.Array) -> Words:
+    """Hash words in which case, spaces and punctuation of no script count; every character is
+    a word in scripts written without spaces. Byte ranges are those of the folded text."""
+    if (text_bytes(texts)[0] >= 128).any():
+        raw = pc.fill_null(texts, "").cast(pa.large_string()).cast(pa.large_binary())
+        folded = pa.array([str(text, "utf-8", "replace").casefold() for text in raw.to_pylist()], pa.large_string())
+        spaced = pc.replace_substring_regex(folded, _SEPARATORS, " ")
+        texts = pc.replace_substring_regex(spaced, _UNSPACED, r" \1 ")
+    return split_words(texts)
+
+
 def shingles(words: np.ndarray, size: int) -> np.ndarray:
     """Hashes of every run of ``size`` words of one document; a shorter document is one run."""
     n = len(words) - size + 1

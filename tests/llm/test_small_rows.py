@@ -153,6 +153,18 @@ def test_long_items_are_found_with_a_fifth_of_the_words_replaced():
     assert doc.tolist() == item.tolist() == list(range(0, 40, 2)) and np.allclose(similarity, 0.8)
 
 
+def test_case_and_word_limits_hold_in_every_script(spark):
+    spanish = " ".join(f"ni\u00f1o{i} canci\u00f3n{i} stra\u00dfe{i}" for i in range(40))
+    chinese = "".join(chr(0x4E00 + i * 37 % 5000) for i in range(300))
+    edited = chinese[:150] + "\u3002" + chinese[151:]
+    texts = [spanish, spanish.upper().replace(" ", "\u00a0\u2014"), chinese, edited]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.id: r.class_id for r in near_dedup.near_duplicates(docs).collect()} == {0: 0, 1: 0, 2: 2, 3: 2}
+    benchmark = spark.createDataFrame([(0, spanish[60:400]), (1, chinese[100:140])], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.contaminated(docs, benchmark).collect()}
+    assert found == {(0, 0), (1, 0), (2, 1), (3, 1)}
+
+
 def test_personal_data_rules(docs, nothing):
     weights = personal_data.train_spans([PRIVATE] * 3)
     row = next(r for r in personal_data.personal_data(docs, weights).collect() if r.doc_id == 8)
