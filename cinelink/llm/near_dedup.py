@@ -281,10 +281,25 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     return member.join(sizes, "class_id").select("id", "class_id", "class_size", "links", (F.col("id") == F.col("class_id")).alias("kept"))
 
 
+def _with_single_ids(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` as ``row``, and an ``id`` that no two different texts have: where
+    several share a doc_id, one keeps it and the others get ids from doc_id and text."""
+    place = work_dir(docs.sparkSession, "repeated_ids")
+    known = F.coalesce("doc_id", F.xxhash64("text"))
+    texts = docs.select(known.alias("known"), F.xxhash64("text").alias("hash"))
+    texts.groupBy("known").agg(F.min("hash").alias("first"), F.max("hash").alias("last")).where("first != last").write.parquet(place)
+    repeated = docs.sparkSession.read.parquet(place)
+    rows = docs.select(F.struct("*").alias("row"), known.alias("known"), F.xxhash64("text").alias("hash"))
+    own = F.shiftrightunsigned(F.xxhash64("known", "row.text"), 1)
+    return rows.join(repeated, "known", "left").select("row", F.when(F.expr("hash != first"), own).otherwise(F.col("known")).alias("id"))
+
+
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all columns, that ``near_duplicates`` keeps."""
-    found = near_duplicates(docs).where("class_size > 1")
-    return kept_rows(docs, found, {"id": F.coalesce("doc_id", F.xxhash64("text"))})
+    """The rows of ``docs``, with all columns, that ``near_duplicates`` keeps; different texts
+    with the same doc_id count as different documents."""
+    rows = _with_single_ids(docs)
+    found = near_duplicates(rows.select(F.col("id").alias("doc_id"), "row.text")).where("class_size > 1")
+    return kept_rows(rows, found, {"id": F.col("id")}).select("row.*")
 
 
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -57,6 +57,12 @@ def test_near_duplicates(docs, nothing):
     assert near_dedup.near_duplicates(nothing).count() == 0
 
 
+def test_different_texts_with_one_id_both_stay(spark):
+    texts = [(1, LONG), (1, PRIVATE), (2, EDITED), (1, "short"), (1, "short")]
+    left = near_dedup.without_near_duplicates(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert Counter(r.text for r in left if r.text not in (LONG, EDITED)) == Counter([PRIVATE, "short"]) and len(left) == 3
+
+
 def test_near_duplicate_links_equal_all_pairs(spark):
     """Texts that drift apart word by word: neighbours are similar, the first and last aren't."""
     words, texts = LONG.split()[:400], []
