@@ -19,16 +19,18 @@ _JSON_OPTIONS = {"allowSingleQuotes": "true", "mode": "PERMISSIVE"}
 def parse_json_list(c: "Column | str", schema: str = ID_NAME_LIST) -> Column:
     """Parse list text into an array of records; text that goes on after the list gives null.
 
-    The parser stops at the end of a value, so the text is read as one field of an object
-    whose next field shows that nothing else stood between."""
+    The parser stops at the end of a value, so the text is also read in two frames: as a field
+    of an object that has another field after it, and as the only item of an array. Text after
+    the list breaks one of them: a further field leaves the array, a bracket closes it early."""
     text = as_col(c)
 
     def read(kind: str) -> Column:
-        whole = F.from_json(F.concat(F.lit('{"v":'), text, F.lit(',"end":1}')), f"v {kind}, end int", _JSON_OPTIONS)
-        return F.when(whole["end"] == 1, whole["v"])
+        field = F.from_json(F.concat(F.lit('{"v":'), text, F.lit(',"end":1}')), f"v {kind}, end int", _JSON_OPTIONS)
+        item = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{kind}>", _JSON_OPTIONS)
+        return F.when((field["end"] == 1) & (F.size(item) == 1), field["v"])
 
     item = read(schema.removeprefix("array<").removesuffix(">"))
-    return F.when(F.ltrim(text).startswith("{"), F.when(item.isNotNull(), F.array(item))).otherwise(read(schema))
+    return F.when(text.rlike(r"^\s*\{"), F.when(item.isNotNull(), F.array(item))).otherwise(read(schema))
 
 
 def pluck_field(c: "Column | str", field: str) -> Column:

@@ -12,6 +12,8 @@ from cinelink.functions._col import as_col
 # The prefix every title of the abstract dump starts with.
 ARTICLE_TITLE_PREFIX = "Wikipedia:"
 
+# A code point that Unicode reserves for a program's own use.
+_SIGMA = "\uf8f0"
 # A bracketed span: an opening bracket up to the next closing one.
 _BRACKETED = r"\([^)]*\)"
 # The text inside the first bracket pair.
@@ -38,14 +40,17 @@ def strip_parentheticals(c: "Column | str") -> Column:
 
 
 def lowercase(c: "Column | str") -> Column:
-    """Unicode lower case without locale rules."""
-    return F.lower(as_col(c))
+    """Each character in Unicode lower case, without rules of a locale or of its place in a word:
+    a capital sigma always becomes the plain small one, never the form that ends a word."""
+    # A mark of its own, unused in text, keeps the letter out of such rules until the rest is lower-cased.
+    return F.translate(F.lower(F.translate(as_col(c), "Σ", _SIGMA)), _SIGMA, "σ")
 
 
 def title_key(c: "Column | str") -> Column:
     """The clean title key used to link films and articles: brackets removed, trimmed,
-    lower-cased and trimmed again. Titles equal up to case give equal keys."""
-    return F.trim(lowercase(strip_parentheticals(c)))
+    lower-cased and trimmed again. Titles equal up to case give equal keys, so the two small
+    forms of sigma count as one letter."""
+    return F.trim(F.translate(lowercase(strip_parentheticals(c)), "ς", "σ"))
 
 
 def url_qualifier(c: "Column | str") -> Column:

@@ -131,10 +131,10 @@ def film_rejects(raw: DataFrame) -> DataFrame:
     return raw.withColumn("reason", reject_reason(raw)).where(F.col("reason").isNotNull())
 
 
-def clean_films(raw: DataFrame) -> DataFrame:
+def clean_films(raw: DataFrame, keep: "tuple[str, ...]" = ()) -> DataFrame:
     """Validated rows with the title trimmed, amounts as doubles, ``rating`` and the title key.
 
-    Lists and the release date are still text. Repeats stay."""
+    Lists and the release date are still text. Repeats stay. Columns in ``keep`` pass through."""
     return raw.where(valid_film(raw)).select(
         trim_spaces("title").alias("title"),
         F.col("genres"),
@@ -144,6 +144,7 @@ def clean_films(raw: DataFrame) -> DataFrame:
         finite_amount("revenue").alias("revenue"),
         F.col("vote_average").alias("rating"),
         title_key(trim_spaces("title")).alias("title_clean"),
+        *keep,
     )
 
 
@@ -152,12 +153,12 @@ def json_names(df: DataFrame, column: str, target: "str | None" = None) -> DataF
     return df.withColumn(target or column, pluck_field(parse_json_list(column), "name"))
 
 
-def prepare_films(raw: DataFrame, distinct: bool = False) -> DataFrame:
+def prepare_films(raw: DataFrame, distinct: bool = False, keep: "tuple[str, ...]" = ()) -> DataFrame:
     """Typed films: name lists, clean title key, release year and budget-to-revenue ratio.
 
     ``distinct=True`` also removes exact repeated rows; the default keeps them, which is
-    what the linkage rules count on."""
-    cleaned = clean_films(project_columns(raw))
+    what the linkage rules count on. Columns in ``keep`` follow as they came."""
+    cleaned = clean_films(project_columns(raw, [*FILM_SOURCE_COLUMNS, *keep]), keep)
     films = cleaned.select(
         "title",
         pluck_field(parse_json_list("genres"), "name").alias("genres"),
@@ -169,6 +170,7 @@ def prepare_films(raw: DataFrame, distinct: bool = False) -> DataFrame:
         "title_clean",
         release_year("release_date").alias("year"),
         guarded_ratio("budget", "revenue").alias("ratio"),
+        *keep,
     )
     return films.dropDuplicates() if distinct else films
 

@@ -1,8 +1,11 @@
 """What deliveries did to catalogue records, and what they are about to break."""
 
-from pyspark.sql import DataFrame, Window
+import datetime
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinelink.functions import read_number
 from cinelink.operators.films import reject_reason, valid_film
 from cinelink.operators.updates import latest_per_key
 
@@ -23,6 +26,23 @@ def record_versions(catalogue: DataFrame, updates: DataFrame, key: str = "id", a
     return changed.select("record.*", "valid_from", F.lead("valid_from").over(in_time).alias("valid_to"))
 
 
+def amounts_as_of(versions: DataFrame, dates: "list[datetime.date]", key: str = "id") -> DataFrame:
+    """What ``versions`` (from ``record_versions``) said at the start (UTC) of each of ``dates``:
+    report_date, ``key``, title, budget and revenue, the amounts as numbers.
+
+    A version is repeated once per date in its period, which is as many rows as are returned,
+    so dates meet versions without a join."""
+    days = F.lit(sorted(set(dates))) if dates else F.array().cast("array<date>")
+
+    def valid(day: Column) -> Column:
+        start = F.unix_date(day).cast("bigint") * 86_400_000_000
+        begun = F.col("valid_from").isNull() | (F.unix_micros("valid_from") <= start)
+        return begun & (F.col("valid_to").isNull() | (F.unix_micros("valid_to") > start))
+
+    rows = versions.select(F.explode(F.filter(days, valid)).alias("report_date"), key, "title", "budget", "revenue")
+    return rows.withColumns({c: read_number(c) for c in ("budget", "revenue")})
+
+
 def breaking_deliveries(catalogue: DataFrame, updates: DataFrame) -> DataFrame:
     """The latest delivery of each id whose valid catalogue film it would replace by a row that
     validation drops, with the first check it fails as ``reason``."""

@@ -247,18 +247,20 @@ def link_records(
     drop_incomplete: bool = True,
     dedup_input: bool = False,
     partitions: "int | None" = None,
+    per: "tuple[str, ...]" = (),
 ) -> DataFrame:
     """Link each prepared film to at most one article (see the module rules).
 
     ``films`` need ``title_clean``, ``year`` and the eight identity columns, with any types;
     ``articles`` need ``title_clean``, ``url``, ``abstract`` and ``url_type``.
     ``drop_incomplete=False`` also links films with null columns, nulls matching nulls;
-    ``dedup_input=True`` counts identical film rows once."""
+    ``dedup_input=True`` counts identical film rows once. Films that differ in a column of ``per``,
+    such as the day they arrived, are linked as catalogues of their own."""
     chosen = film_candidates(films, articles, drop_incomplete, dedup_input, partitions=partitions).where(
         F.col("chosen").isNotNull()
     )
-    best = chosen.groupBy(*FILM_IDENTITY).agg(F.min("chosen").alias("_pick"))
-    return best.select(*FILM_IDENTITY, F.col("_pick.url").alias("url"), F.col("_pick.abstract").alias("abstract"))
+    best = chosen.groupBy(*per, *FILM_IDENTITY).agg(F.min("chosen").alias("_pick"))
+    return best.select(*per, *FILM_IDENTITY, F.col("_pick.url").alias("url"), F.col("_pick.abstract").alias("abstract"))
 
 
 # ---------------------------------------------------------------- pairs that steps keep

@@ -61,6 +61,27 @@ def company_report(linked: DataFrame, ordered: bool = True) -> DataFrame:
     return list_dimension_report(linked, "production_companies", "production_company", ordered)
 
 
+def totals_cube(films: DataFrame) -> DataFrame:
+    """Totals and ratio for all eight ways to split ``films`` by genre, year and original_language.
+
+    ``by_genre``, ``by_year`` and ``by_language`` tell what a row is split by; null values are a
+    group of their own. Where split by genre a film counts once per element of its list, as in
+    ``list_dimension_report``, and elsewhere exactly once. All totals come from one aggregation:
+    each film gives a row for itself and one per genre."""
+    whole = F.array(F.struct(F.lit(False).alias("by_genre"), F.lit(None).cast("string").alias("genre")))
+    listed = F.transform(F.coalesce("genres", F.array()), lambda g: F.struct(F.lit(True).alias("by_genre"), g.alias("genre")))
+    rows = films.select(F.explode(F.concat(whole, listed)).alias("of"), "year", "original_language", "budget", "revenue").select("of.*", "year", "original_language", "budget", "revenue")
+    genre, year, language = [F.col("by_genre"), F.col("genre")], F.col("year"), F.col("original_language")
+    splits = [genre, [*genre, year], [*genre, language], [*genre, year, language]]
+    totals = rows.groupingSets(splits, *genre, year, language).agg(
+        (F.grouping("year") == 0).alias("by_year"), (F.grouping("original_language") == 0).alias("by_language"),
+        F.sum("budget").alias("sum_budget"), F.sum("revenue").alias("sum_revenue"),
+    )
+    return with_ratio_of_sums(totals).select(
+        "by_genre", "by_year", "by_language", "genre", "year", "original_language", "sum_budget", "sum_revenue", "ratio"
+    )
+
+
 # The tie-break after the ratio for the published top-k table.
 TOP_K_TIEBREAK = ["title", "year", "budget", "revenue", "rating", "url", "production_companies", "abstract", "genres"]
 

@@ -28,6 +28,14 @@ def latest_per_key(updates: DataFrame, columns: "list[str]", key: str = "id", at
     return picked.select(*[F.col(f"_latest.{c}").alias(c) for c in columns], (-F.col("_latest._neg_at")).alias("_micros"))
 
 
+def latest_per_day(updates: DataFrame, columns: "list[str]", key: str = "id", at: str = "delivered_at") -> DataFrame:
+    """The latest delivery of each ``key`` on each day (UTC), as if the other days had none:
+    ``delivery_date`` and ``columns``."""
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros(F.col(at)) / 86_400_000_000).cast("int"))
+    picked = updates.where(F.col(key).isNotNull()).groupBy(day.alias("delivery_date"), key).agg(F.min(latest_order(columns, at)).alias("_latest"))
+    return picked.select("delivery_date", *[F.col(f"_latest.{c}").alias(c) for c in columns])
+
+
 def merge_latest(catalogue: DataFrame, updates: DataFrame, key: str = "id", at: str = "delivered_at") -> DataFrame:
     """Upsert ``updates`` into ``catalogue`` by ``key``.
 

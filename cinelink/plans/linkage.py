@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelink.operators import evidence, fuzzy, insights, skew
+from cinelink.operators import evidence, fuzzy, insights, matching, search, skew
 from cinelink.operators import linkage as ops
 from cinelink.operators.films import complete_rows
 from cinelink.operators.reconcile import repeat_rows
@@ -314,18 +314,24 @@ def link_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insights.link_rate_by_year(prepared_films(spark, tables_dir), prepared_articles(spark, tables_dir))
 
 
-def fuzzy_links(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Articles one edit away from the key of a film that found no candidate."""
-    films = prepared_films(spark, tables_dir)
-    arts = prepared_articles(spark, tables_dir)
+def _near_titles(films: DataFrame, arts: DataFrame) -> "tuple[DataFrame, DataFrame]":
+    """The complete films that no article shares a title key with, written to a table of their
+    own, and the pairs of their keys with article keys one edit away."""
+    spark = films.sparkSession
     titled = arts.where("url IS NOT NULL AND title_clean IS NOT NULL").select("title_clean").distinct()
-    place = work_dir(spark, "fuzzy_links")
+    place = work_dir(spark, "near_titles")
     found_none = films.where(complete_rows(films)).join(titled, "title_clean", "left_anti")
-    found_none.select("title", "year", "title_clean").write.parquet(place)
+    found_none.select("title", "release_date", "year", "title_clean").write.parquet(place)
     lonely = spark.read.parquet(place)
-    pairs = fuzzy.one_edit_pairs(
+    return lonely, fuzzy.one_edit_pairs(
         lonely, arts.withColumnRenamed("title_clean", "article_title_clean"), "title_clean", "article_title_clean"
     )
+
+
+def fuzzy_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Articles one edit away from the key of a film that found no candidate."""
+    arts = prepared_articles(spark, tables_dir)
+    lonely, pairs = _near_titles(prepared_films(spark, tables_dir), arts)
     with_films = lonely.join(pairs, "title_clean")
     art_rows = arts.select(F.col("title_clean").alias("article_title_clean"), "url")
     buckets = skew.hot_key_buckets(art_rows, "article_title_clean")
@@ -334,6 +340,31 @@ def fuzzy_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def learned_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each film without an article of its title, the likeliest article whose title is one
+    letter off, and the probability that it is the film's."""
+    arts = prepared_articles(spark, tables_dir)
+    lonely, pairs = _near_titles(prepared_films(spark, tables_dir), arts)
+    place = work_dir(spark, "learned_links")
+    pairs.write.parquet(f"{place}/pairs")
+    pairs = spark.read.parquet(f"{place}/pairs")
+    near = arts.withColumnRenamed("title_clean", "article_title_clean").join(pairs.select("article_title_clean").distinct(), "article_title_clean", "left_semi")
+    films = lonely.groupBy(*lonely.columns).agg(F.count(F.lit(1)).alias("copies"))
+    matching.compared(films, pairs, matching.article_traits(near, "article_title_clean")).write.parquet(f"{place}/compared")
+    return matching.likeliest_articles(spark.read.parquet(f"{place}/compared"), lonely.columns)
+
+
+def article_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten abstracts that best match the title words and year of each unlinked film, for
+    linking it by hand."""
+    arts = prepared_articles(spark, tables_dir)
+    films = insights.unlinked_films(prepared_films(spark, tables_dir), arts).select("title_clean", "year").distinct()
+    words = F.concat(search.words_of("title_clean"), F.when(F.col("year").isNotNull(), F.array(F.col("year").cast("string"))).otherwise(F.array()))
+    queries = films.select(F.struct("title_clean", "year").alias("query"), words.alias("words"))
+    docs = arts.where("url is not null").select("url", "abstract").distinct()
+    return search.best_matches(queries, docs).select("query.*", "rank", "url", "abstract", "score")
+
+
 def link_method_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Prepared film rows per way they were linked, and those left unlinked."""
     return insights.link_methods(prepared_films(spark, tables_dir), prepared_articles(spark, tables_dir))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelink.operators import insights, mart, profile, reports
+from cinelink.operators.films import prepare_films
 from cinelink.operators.linkage import LINKED_COLUMNS
 from cinelink.plans.inputs import catalogue, prepared_articles, prepared_films
 from cinelink.plans.linkage import LINKED_FILMS_CTE, linked_films
@@ -168,6 +169,11 @@ def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def amounts_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Totals of all prepared films for every combination of genre, year and language."""
+    return reports.totals_cube(prepare_films(catalogue(spark, tables_dir), keep=("original_language",)))
+
+
 def published_sql(
     spark: SparkSession, tables_dir: str, sql: str = PUBLISHED_EXAMPLE_SQL, target: "str | None" = None
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from cinelink.operators.films import prepare_films
 from cinelink.plans.films import REJECT_REASON_SQL
 from cinelink.plans.inputs import catalogue, prepared_articles, updates
 from cinelink.plans.linkage import linked_films_cte
+from cinelink.sources.bucketed import store_bucketed
 from cinelink.sources.catalogue import CATALOGUE_COLUMNS
 from cinelink.sources.folders import read_table_folder, replace_table_folder
 from cinelink.sources.workspace import work_dir
@@ -128,6 +129,29 @@ def catalogue_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.record_versions(catalogue(spark, tables_dir).select(*CATALOGUE_COLUMNS), updates(spark, tables_dir))
 
 
+# The first of each month for which past reports are reproduced by default.
+REPORT_DATES = [datetime.date(2017, month, 1) for month in range(7, 13)] + [datetime.date(2018, month, 1) for month in (1, 2)]
+
+
+def amounts_as_of(spark: SparkSession, tables_dir: str, report_dates: "list[datetime.date] | None" = None) -> DataFrame:
+    """Each record's title, budget and revenue as known on each report date."""
+    return history.amounts_as_of(catalogue_history(spark, tables_dir), REPORT_DATES if report_dates is None else report_dates)
+
+
+def links_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each day's delivered films, linked from prepared articles that are stored once."""
+    stored = store_bucketed(prepared_articles(spark, tables_dir), linkage.KEY, work_dir(spark, "stored_articles"))
+    return link_delivered_films(updates(spark, tables_dir), stored)
+
+
+def link_delivered_films(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
+    """The films of ``deliveries``, day by day, linked from articles stored by title key.
+
+    Articles stay in the buckets they were stored in, so only the deliveries are moved."""
+    films = prepare_films(ops.latest_per_day(deliveries, CATALOGUE_COLUMNS), keep=("delivery_date",))
+    return linkage.link_records(films, stored, partitions=1, per=("delivery_date",))
+
+
 def breaking_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deliveries that would replace a valid film by a row that validation drops."""
     return history.breaking_deliveries(catalogue(spark, tables_dir), updates(spark, tables_dir))

@@ -16,6 +16,7 @@ from cinelink.plans.articles import PREPARED_ARTICLES_CTE, PREPARED_ARTICLES_SQL
 from cinelink.sources.catalogue import CATALOGUE_COLUMNS
 from cinelink.sources.folders import is_folder
 from cinelink.sources.workspace import work_dir
+from cinelink.streaming.alerts import current_alerts, delivery_alerts_query
 from cinelink.streaming.upsert import read_upserted, upsert_batch
 
 # DuckDB statements over the tables (views named after them) stating what the streams
@@ -73,7 +74,7 @@ def latest_updates_query(deliveries: DataFrame, out: str, checkpoint: str, avail
         rows.select(*columns)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(upsert_batch(out))
+        .foreachBatch(upsert_batch(out, ["id"]))
     )
     return _run(writer, available_now)
 
@@ -111,7 +112,7 @@ def candidate_counts_query(docs: DataFrame, out: str, checkpoint: str, available
     writer = (
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(upsert_batch(out))
+        .foreachBatch(upsert_batch(out, ["title_clean", "url_type"]))
     )
     return _run(writer, available_now)
 
@@ -121,3 +122,11 @@ def candidate_counts_stream(spark: SparkSession, tables_dir: str, out: "str | No
     base = out or work_dir(spark, "candidate_counts")
     candidate_counts_query(table_stream(spark, tables_dir, "wiki_docs"), f"{base}/table", f"{base}/_checkpoint")
     return read_upserted(spark, f"{base}/table", ["title_clean", "url_type"]).select("title_clean", "url_type", "docs")
+
+
+def delivery_alerts(spark: SparkSession, tables_dir: str, out: "str | None" = None) -> DataFrame:
+    """Run the alert stream over ``catalogue_updates`` and read the alerts: ids whose budget or
+    revenue changed twice within two weeks."""
+    base = out or work_dir(spark, "delivery_alerts")
+    delivery_alerts_query(table_stream(spark, tables_dir, "catalogue_updates"), f"{base}/table", f"{base}/_checkpoint")
+    return current_alerts(read_upserted(spark, f"{base}/table", ["id"]))

@@ -109,7 +109,7 @@ def names(text):
 def title_key(title):
     if title is None:
         return None
-    return trim(re.sub(r"\([^)]*\)", "", title).strip(SPACE).lower())
+    return trim(re.sub(r"\([^)]*\)", "", title).strip(SPACE).lower()).replace("ς", "σ")
 
 
 def prepare_film(row):

@@ -62,7 +62,8 @@ def test_strip_parentheticals_keeps_case(spark):
 
 
 def test_lowercase_unicode(spark):
-    assert evaluate(spark, ["ΣΑΣ", "ABC", "ß"], X.lowercase("v")) == ["σας", "abc", "ß"]
+    assert evaluate(spark, ["ΣΑΣ", "ABC", "ß"], X.lowercase("v")) == ["σασ", "abc", "ß"]
+    assert len(set(evaluate(spark, ["ΟΔΟΣ", "οδοσ", "οδος"], X.title_key("v")))) == 1
 
 
 def test_strip_prefix(spark):
@@ -79,6 +80,15 @@ def test_url_qualifier(spark):
     assert evaluate(spark, values, X.url_qualifier("v")) == ["2004_film", "", "", None, "b(c", "", "Film"]
 
 
+def test_text_around_a_list_gives_null(spark, ansi):
+    item = "{'id': 1, 'name': 'a'}"
+    after = [", 'more': 2", "]", "]]", "}", "]}", " x", f", {item}", ", 'end': 1", ","]
+    assert evaluate(spark, [f"[{item}]{more}" for more in after], X.parse_json_list("v")) == [None] * len(after)
+    assert evaluate(spark, [f"{item}{more}" for more in after], X.parse_json_list("v")) == [None] * len(after)
+    padded = evaluate(spark, [f"\t{item}", f"\n [{item}]\t", f" {item}\n"], X.parse_json_list("v"))
+    assert [[tuple(e) for e in items] for items in padded] == [[(1, "a")]] * 3
+
+
 def test_parse_json_list(spark, ansi):
     values = [
         "[{'id': 18, 'name': 'Drama'}, {'id': 10, 'name': 'Drama'}]",

@@ -59,27 +59,35 @@ def test_null_url_candidates_are_ignored(spark):
     assert [r.url for r in link(spark, arts)] == ["http://a"]
 
 
+def made_film(key, spent, earned, year=1987, rating=6.4):
+    """A film whose ratio follows from its amounts."""
+    return (key.upper(), spent, year, earned, rating, spent / earned, ["Mystery"], ["Lantern Works", "Oru"], key)
+
+
 def test_incomplete_film_links_only_when_asked(spark):
-    incomplete = ("Kelp", 90.0, 2008, 360.0, None, 2.0, ["Nature"], ["Tidal"], "kelp")
-    arts = [("A", "http://a(film)", "X", "kelp", "film")]
-    assert link(spark, arts, [incomplete]) == []
-    assert [r.rating for r in link(spark, arts, [incomplete], drop_incomplete=False)] == [None]
+    unrated = made_film("marsh lights", 12.0, 48.0, rating=None)
+    about = [article("novel", key="marsh lights")]
+    assert link(spark, about, [unrated]) == []
+    assert [(r.title, r.rating) for r in link(spark, about, [unrated], drop_incomplete=False)] == [("MARSH LIGHTS", None)]
 
 
-def test_null_year_scores_only_film(spark):
-    no_year = ("Kelp", 90.0, None, 360.0, 2.0, 2.0, ["C"], ["P"], "kelp")
-    arts = [("A", "http://a(film)", "X", "kelp", "film"), ("A", "http://b", "X", "kelp", "")]
-    assert [r.url for r in link(spark, arts, [no_year], drop_incomplete=False)] == ["http://a(film)"]
+def test_film_without_a_year_takes_no_year_qualifier(spark):
+    undated = made_film("ferry", 5.0, 4.0, year=None)
+    about = [article(q, key="ferry") for q in ("1987_film", "None_film", "film", "ship")]
+    assert [r.url[-6:] for r in link(spark, about, [undated], drop_incomplete=False)] == ["(film)"]
+    assert link(spark, about[:2], [undated], drop_incomplete=False) == []
 
 
-def test_merged_films_take_highest_score_then_smallest_url(spark):
-    # Two films equal in the eight identity columns (the key differs only by release day).
-    f1 = ("Kelp", 90.0, 2008, 360.0, 2.5, 2.0, ["Nature"], ["Tidal"], "kelp")
-    arts = [("A", "http://z(2008_film)", "X", "kelp", "2008_film"), ("A", "http://a(film)", "X", "kelp", "film")]
-    got = link(spark, arts, [f1])
-    assert [r.url for r in got] == ["http://z(2008_film)"]
-    tie = [("A", "http://b(2008_film)", "Y", "kelp", "2008_film"), ("A", "http://a(2008_film)", None, "kelp", "2008_film")]
-    assert [(r.url, r.abstract) for r in link(spark, tie, [f1])] == [("http://a(2008_film)", None)]
+def test_equal_scores_fall_to_the_smallest_url_then_abstract(spark):
+    film = made_film("glass harbour", 70.0, 35.0)
+    about = [
+        article("1987_film", url=f"https://en.example.org/{place}", key="glass harbour", abstract=text)
+        for place, text in (("c", "Early."), ("b", "Later."), ("b", "Again."), ("b", None))
+    ]
+    assert [(r.url[-1], r.abstract) for r in link(spark, about[:3], [film])] == [("b", "Again.")]
+    assert [(r.url[-1], r.abstract) for r in link(spark, about, [film])] == [("b", None)]
+    plain = article("film", url="https://en.example.org/a", key="glass harbour")
+    assert [r.url[-1] for r in link(spark, [plain, *about], [film])] == ["b"]
 
 
 def test_empty_key_joins_empty_key(spark):
@@ -148,8 +156,9 @@ def test_salted_pairs_equal_plain_pairs(spark, data_dir):
 
 def test_buckets_of_hot_keys_hold_an_average_partition(spark):
     df = spark.createDataFrame([("hot",)] * 50 + [(f"k{i}",) for i in range(50)] + [(None,)] * 60, "k string")
-    assert skew.hot_key_buckets(df, "k", 10) == {"hot": 5}
-    assert skew.hot_key_buckets(df, "k", 2) == {} and skew.hot_key_buckets(df, "k") == {"hot": 4}
+    hot = spark.range(1).select(F.xxhash64(F.lit("hot"))).first()[0]
+    assert [tuple(r) for r in skew.hot_key_buckets(df, "k", 10).collect()] == [(hot, 5)]
+    assert skew.hot_key_buckets(df, "k", 2) is None and [r.parts for r in skew.hot_key_buckets(df, "k").collect()] == [4]
 
 
 def test_salted_link_equals_plain_link(spark, data_dir):
@@ -159,7 +168,8 @@ def test_salted_link_equals_plain_link(spark, data_dir):
     tables = f"{data_dir}/odd"
     f, a = prepared_films(spark, tables), prepared_articles(spark, tables)
     assert skew.hot_key_buckets(f.select("title_clean"), "title_clean", 500), "the odd tables repeat titles"
-    assert rows(link_records(f, a, partitions=500)) == rows(link_records(f, a, partitions=1))
+    for partitions in (500, 500_000):
+        assert rows(link_records(f, a, partitions=partitions)) == rows(link_records(f, a, partitions=1))
     salted = film_candidates(f, a, drop_incomplete=False, keep_unmatched=True, partitions=500)
     plain = film_candidates(f, a, drop_incomplete=False, keep_unmatched=True, partitions=1)
     assert rows(salted) == rows(plain)
@@ -173,5 +183,5 @@ def test_empty_inputs(spark):
     assert link_records(no_films, articles(spark, [("A", "http://a", "x", "kelp", "")])).count() == 0
     assert link_records(films(spark), no_articles).count() == 0
     assert ops.candidate_join(films(spark), no_articles).count() == 1
-    assert skew.hot_key_buckets(no_articles, "title_clean") == {}
+    assert skew.hot_key_buckets(no_articles, "title_clean") is None
     assert reports.genre_report(link_records(no_films, no_articles)).count() == 0
