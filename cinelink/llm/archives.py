@@ -115,7 +115,8 @@ def read_arc(spark: SparkSession, path: str) -> DataFrame:
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """Records of all WARC files under ``path``, plain or gzipped. A revisit has no payload,
-    but the length and digest of the payload it repeats."""
+    but the length and digest of the payload it repeats. Records that don't state them, such as
+    ``warcinfo``, get those of their own content."""
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows() -> Iterator[tuple]:
@@ -123,10 +124,11 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
                 for content in batch.column("content"):
                     for fields, block in warc_records(_opened(content.as_py())):
                         http, body = _split_http(block)
-                        digest = fields["warc-payload-digest"].removeprefix("sha1:")
+                        own = base64.b32encode(hashlib.sha1(body).digest()).decode()
                         yield (
                             fields["warc-record-id"], fields["warc-type"], fields["warc-date"], fields.get("warc-target-uri"),
-                            fields.get("warc-refers-to"), http.decode("utf-8", "replace"), body, int(fields["payload-length"]), digest,
+                            fields.get("warc-refers-to"), http.decode("utf-8", "replace"), body, int(fields.get("payload-length", len(body))),
+                            fields.get("warc-payload-digest", own).removeprefix("sha1:"),
                         )
 
         yield from _batches(rows(), _arrow(_RECORD), 6)
@@ -152,18 +154,20 @@ def _header(name: str, value: Column) -> Column:
     return F.coalesce(F.concat(F.lit(f"{name}: "), value, F.lit("\r\n")), F.lit(""))
 
 
-def convert_archives(spark: SparkSession, source: str, target: str) -> None:
+def convert_archives(spark: SparkSession, source: str, target: str, order: Column | None = None) -> None:
     """Write every capture of the ARC files under ``source`` to gzipped WARC files in ``target``.
 
     Identifiers follow from file name and place in the file, so converting again gives the
     same records. Payloads are equal when length and SHA-1 digest are; empty ones too. The
     capture with the earliest archive date is the response, the first in the files of those
-    with one date. Bytes of payloads are copied as they are."""
+    with one date; ``order``, an expression over the columns of ``read_arc``, comes before the
+    date if given. Bytes of payloads are copied as they are."""
     captures = read_arc(spark, source)
     payload = ["payload_digest", "payload_bytes"]
     place = work_dir(spark, "archives")
     # Only payloads with several captures, written so that Spark knows its size when it joins.
-    first = F.min(F.struct("archived", "place", "url")).alias("first")
+    order = F.lit(0) if order is None else order
+    first = F.min(F.struct(order.alias("order"), "archived", "place", "url")).alias("first")
     captures.groupBy(*payload).agg(first, F.count(F.lit(1)).alias("n")).where("n > 1").write.parquet(place)
     known = captures.join(spark.read.parquet(place), payload, "left")
     again = F.coalesce(F.col("first.place") != F.col("place"), F.lit(False))

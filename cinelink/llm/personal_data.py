@@ -9,7 +9,9 @@ beside them, such as numbers whose writing the rules don't foresee.
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,8 @@ KINDS = ("email", "ip", "card", "phone")
 LONGEST = 16
 #: Documents searched for training passages, and passages learned from, at most.
 TRAINING_ROWS, TRAINING_PASSAGES = 4_000, 500
+#: Tokens whose candidate spans are scored together.
+BLOCK = 2_000
 #: Characters read on either side of a digit or ``@``.
 AROUND = 40
 
@@ -62,7 +66,7 @@ def base_spans(text: str) -> list[Span]:
             done = at + 1
         at = text.find("@", done)
     digits = lambda m: re.sub("[^0-9]", "", m.group())
-    found += [(1, *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m.group().split("."))]
+    found += [(1, *m.span()) for m in _IP.finditer(text) if all(len(p) <= 3 and int(p or 0) <= 255 for p in (q.lstrip("0") for q in m.group().split(".")))]
     found += [(2, *m.span()) for m in _CARD.finditer(text) if m.end() - m.start() >= 13 and 13 <= len(d := digits(m)) <= 19 and luhn(d)]
     found += [(3, *m.span()) for m in _PHONE.finditer(text) if 9 <= len(digits(m)) <= 15]
     return found
@@ -70,27 +74,38 @@ def base_spans(text: str) -> list[Span]:
 
 def passages(text: str) -> Iterator[tuple[int, int]]:
     """Where digits and ``@`` are, with their surroundings; what overlaps is one passage."""
-    start = end = -1
+    start, end = 0, None
     for hint in _HINT.finditer(text):
-        if hint.start() - AROUND > end:
-            if end >= 0:
-                yield start, min(end, len(text))
+        if end is None or hint.start() - AROUND > end:
+            if end is not None:
+                yield start, end
             start = max(0, hint.start() - AROUND)
-        end = hint.end() + AROUND
-    if end >= 0:
-        yield start, min(end, len(text))
+        end = min(hint.end() + AROUND, len(text))
+    if end is not None:
+        yield start, end
+
+
+def apart(spans: list[Span], known: list[Span]) -> list[Span]:
+    """The ``spans`` that touch none of ``known``."""
+    ordered = sorted((start, end) for _, start, end in known)
+    starts = [start for start, _ in ordered]
+    # The furthest that known spans reach, up to and with each in order of their starts.
+    reach = [0, *accumulate((end for _, end in ordered), max)]
+    return [span for span in spans if reach[bisect_left(starts, span[2])] <= span[1]]
 
 
 class Candidates:
-    """All candidate spans of a passage, as token ranges with a row of features each."""
+    """All candidate spans of a passage, or those from some of its tokens on, as token ranges
+    with a row of features each."""
 
     WIDTH = 16
 
-    def __init__(self, text: str):
-        self.tokens = [m.span() for m in _TOKEN.finditer(text)]
+    def __init__(self, text: str, tokens: list[tuple[int, int]] | None = None, starts: range | None = None):
+        self.tokens = [m.span() for m in _TOKEN.finditer(text)] if tokens is None else tokens
         words = [text[a:b] for a, b in self.tokens]
         ranges, rows = [], []
-        for i, first in enumerate(words):
+        for i in starts or range(len(words)):
+            first = words[i]
             if first.isspace():
                 continue
             digits, letters, ats, dots, spaces, odd, small = "", 0, 0, 0, 0, 0, True
@@ -132,28 +147,34 @@ class Candidates:
 
 
 def best_spans(text: str, weights: np.ndarray) -> list[Span]:
-    """The most likely division of a passage into spans and single tokens outside of any."""
-    found = Candidates(text)
-    if not len(found.ranges):
-        return []
-    scores = found.features @ weights
-    kinds, scores = scores.argmax(axis=1), scores.max(axis=1)
-    best, via = np.zeros(len(found.tokens) + 1), [-1] * (len(found.tokens) + 1)
-    for end, spans in enumerate(found.ending_at()):
-        if end:
+    """The most likely division of a passage into spans and single tokens outside of any.
+
+    Leaving a token out costs nothing, so only candidates that score above zero can be chosen.
+    They are few, and found block by block, so long passages need little memory."""
+    tokens = [m.span() for m in _TOKEN.finditer(text)]
+    best, via = [0.0] * (len(tokens) + 1), [None] * (len(tokens) + 1)
+    ending: dict[int, list[tuple[float, int, int]]] = {}
+    for at in range(0, len(tokens), BLOCK):
+        # Features also look at the token before a span and two after it.
+        first, last = max(0, at - 1), min(at + BLOCK, len(tokens))
+        found = Candidates(text, tokens[first : last + LONGEST + 2], range(at - first, last - first))
+        scores = found.features @ weights
+        for i in np.flatnonzero(scores.max(axis=1, initial=0) > 0):
+            start, end = (found.ranges[i] + first).tolist()
+            ending.setdefault(end, []).append((float(scores[i].max()), start, int(scores[i].argmax())))
+        for end in range(at + 1, last + 1):
             best[end] = best[end - 1]
-        if len(spans):
-            total = best[found.ranges[spans, 0]] + scores[spans]
-            if total.max() > best[end]:
-                best[end], via[end] = total.max(), int(spans[total.argmax()])
-    spans, end = [], len(found.tokens)
+            for score, start, kind in ending.pop(end, ()):
+                if best[start] + score > best[end]:
+                    best[end], via[end] = best[start] + score, (start, kind)
+    spans, end = [], len(tokens)
     while end > 0:
-        if via[end] < 0:
+        if via[end] is None:
             end -= 1
             continue
-        first, last = found.ranges[via[end]]
-        spans.append((int(kinds[via[end]]), found.tokens[first][0], found.tokens[last - 1][1]))
-        end = int(first)
+        start, kind = via[end]
+        spans.append((kind, tokens[start][0], tokens[end - 1][1]))
+        end = start
     return spans[::-1]
 
 
@@ -218,8 +239,8 @@ def personal_data(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     and spans as ``kind:start:end`` in code points, comma-joined by kind and start.
 
     ``spans`` holds the base spans and those of the random field that touch none of them.
-    Null and empty texts have none; repeated rows give repeated results; other columns are
-    ignored."""
+    Null and empty texts have none, and long texts are read whole; repeated rows give repeated
+    results; other columns are ignored."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -229,7 +250,7 @@ def personal_data(docs: DataFrame, weights: np.ndarray) -> DataFrame:
                     text = value.as_py() or ""
                     known = base_spans(text)
                     more = [(k, s + a, e + a) for a, b in passages(text) for k, s, e in best_spans(text[a:b], weights)]
-                    more = [x for x in more if all(x[2] <= s or e <= x[1] for _, s, e in known)]
+                    more = apart(more, known)
                     counts.append([sum(k == kind for k, _, _ in known) for kind in range(len(KINDS))])
                     base.append(_written(known))
                     every.append(_written(known + more))

@@ -212,3 +212,46 @@ def test_archives_convert_both_versions(spark, scratch):
     again = next(r for r in got if r.record_type == "revisit")
     origin = next(r for r in got if r.record_id == again.refers_to)
     assert (again.url, again.date, origin.date, again.payload_bytes) == ("http://a b", "2001-02-02T00:00:00Z", "2001-02-01T00:00:00Z", 9)
+
+
+def test_standard_archives_can_be_read(spark, scratch):
+    """A ``warcinfo`` record has no payload digest, and no record needs to state its length."""
+    record = lambda kind, body, more="": f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <{kind}>\r\nWARC-Date: 2001-02-03T04:05:06Z\r\n{more}Content-Length: {len(body)}\r\n\r\n{body}\r\n\r\n"
+    os.mkdir(f"{scratch}/warc")
+    with open(f"{scratch}/warc/a.warc", "w", newline="") as file:
+        file.write(record("warcinfo", "software: none\r\n") + record("response", "HTTP/1.1 200 OK\r\n\r\nhi", "WARC-Target-URI: http://a\r\n"))
+    got = {r.record_type: (r.payload_bytes, bytes(r.payload), r.url) for r in archives.read_warc(spark, f"{scratch}/warc").collect()}
+    assert got == {"warcinfo": (16, b"software: none\r\n", None), "response": (2, b"hi", "http://a")}
+
+
+def _plain_rules(text):
+    """The fixed rules, pattern by pattern."""
+    found = [(0, *m.span()) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
+    found += [(1, *m.span()) for m in re.finditer(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", text) if all(int(p) <= 255 for p in m.group().split("."))]
+    for kind, pattern in ((2, r"[0-9]([ -]?[0-9])+"), (3, r"\+[0-9][ ().0-9-]+[0-9]")):
+        for m in re.finditer(pattern, text):
+            digits = re.sub("[^0-9]", "", m.group())
+            if (13 <= len(digits) <= 19 and personal_data.luhn(digits)) if kind == 2 else 9 <= len(digits) <= 15:
+                found.append((kind, *m.span()))
+    return found
+
+
+def test_personal_data_rules_on_random_texts():
+    draw = np.random.default_rng(2)
+    pieces = ["@", ".", "..", "-", " ", "+", "(", "0", "00", "1.2.3.4", "255", "256", "a", "b.c", "4111 1111 1111 1111", "555-0199", "\u00e9", "%"]
+    for _ in range(4000):
+        text = "".join(pieces[i] for i in draw.integers(len(pieces), size=12))
+        assert sorted(personal_data.base_spans(text)) == sorted(_plain_rules(text)), text
+
+
+def test_personal_data_at_the_start_and_in_long_texts():
+    assert personal_data.base_spans("0" * 5000 + ".1.1.1") == [(1, 0, 5006)]
+    assert list(personal_data.passages("host 10.0.0.7 now")) == [(0, 17)] and list(personal_data.passages("no hint")) == []
+    weights = personal_data.train_spans([PRIVATE] * 3)
+    assert personal_data.best_spans("host 10.0.0.7 now", weights) == [(1, 5, 13)]
+    # Made up: a log with many addresses, which are found one by one, across the blocks too.
+    log = " ".join(f"10.{i % 250}.{i // 250}.7" for i in range(3000))
+    known = personal_data.base_spans(log)
+    assert len(known) == 3000 and personal_data.best_spans(log, weights) == known
+    many = [(0, 10 * i, 10 * i + 5) for i in range(100_000)]
+    assert personal_data.apart([(1, 5, 10), (1, 4, 6), (2, 9, 11), (1, 999_995, 1_000_500)], many) == [(1, 5, 10), (1, 999_995, 1_000_500)]
