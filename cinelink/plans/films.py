@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cinelink import functions as X
 from cinelink.operators import films as ops
-from cinelink.operators import fuzzy, insights, profile, reports, revenue
+from cinelink.operators import amount_units, fuzzy, insights, profile, reports, revenue
 from cinelink.plans.inputs import catalogue, prepared_films
 from cinelink.sources.folders import read_table_folder, replace_table_folder
 from cinelink.sources.catalogue import CATALOGUE_COLUMNS
@@ -481,6 +481,11 @@ def suspect_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insights.suspect_amount_units(prepared_films(spark, tables_dir))
 
 
+def films_in_dollars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prepared films with the amounts given in millions corrected."""
+    return amount_units.repair_amount_units(prepared_films(spark, tables_dir))
+
+
 def title_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean title keys grouped into clusters of single-edit variants."""
     checkpoint_root(spark)

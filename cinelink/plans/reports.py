@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelink.operators import insights, mart, network, profile, reports
+from cinelink.operators import company_sets, insights, mart, network, profile, reports
 from cinelink.operators.films import prepare_films
 from cinelink.operators.linkage import LINKED_COLUMNS
 from cinelink.plans.inputs import catalogue, prepared_articles, prepared_films
@@ -174,6 +174,11 @@ def central_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return network.company_rank(linked_films(spark, tables_dir))
 
 
+def company_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of production companies with two or more joint linked films, and their totals."""
+    return company_sets.frequent_company_sets(linked_films(spark, tables_dir))
+
+
 def amounts_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Totals of all prepared films for every combination of genre, year and language."""
     return reports.totals_cube(prepare_films(catalogue(spark, tables_dir), keep=("original_language",)))
