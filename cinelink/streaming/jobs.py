@@ -17,6 +17,7 @@ from cinelink.sources.catalogue import CATALOGUE_COLUMNS
 from cinelink.sources.folders import is_folder
 from cinelink.sources.workspace import work_dir
 from cinelink.streaming.alerts import current_alerts, delivery_alerts_query
+from cinelink.streaming.totals import current_genre_totals, genre_totals_query
 from cinelink.streaming.upsert import read_upserted, upsert_batch
 
 # DuckDB statements over the tables (views named after them) stating what the streams
@@ -130,3 +131,11 @@ def delivery_alerts(spark: SparkSession, tables_dir: str, out: "str | None" = No
     base = out or work_dir(spark, "delivery_alerts")
     delivery_alerts_query(table_stream(spark, tables_dir, "catalogue_updates"), f"{base}/table", f"{base}/_checkpoint")
     return current_alerts(read_upserted(spark, f"{base}/table", ["id"]))
+
+
+def genre_totals(spark: SparkSession, tables_dir: str, out: "str | None" = None) -> DataFrame:
+    """Run the genre totals stream over ``film_catalogue`` and ``catalogue_updates`` and read the totals."""
+    base = out or work_dir(spark, "genre_totals")
+    sources = [table_stream(spark, tables_dir, table) for table in ("film_catalogue", "catalogue_updates")]
+    genre_totals_query(*sources, f"{base}/table", f"{base}/_checkpoint")
+    return current_genre_totals(spark, f"{base}/table")

@@ -35,7 +35,7 @@ def upsert_batch(path: str, keys: "list[str]", whole_every: int = WHOLE_EVERY) -
         if batch_id % whole_every != whole_every - 1:
             return
         whole = f"{path}/{_WHOLE}/{batch_id}"
-        before = _newest_whole(spark, path, batch_id)
+        before = newest_table(spark, f"{path}/{_WHOLE}", batch_id)
         _current(spark, path, keys, batch_id).write.mode("overwrite").parquet(whole)
         written[whole] = batch_id
         for folder, number in list(written.items()):
@@ -53,17 +53,17 @@ def _folders(spark: SparkSession, path: str, prefix: str = "") -> "list[int]":
     return sorted(int(n.removeprefix(prefix)) for n in names if n.startswith(prefix) and n.removeprefix(prefix).isdigit())
 
 
-def _newest_whole(spark: SparkSession, path: str, below: "int | None" = None) -> "int | None":
-    """The batch after which the newest complete whole table was written."""
-    for number in reversed(_folders(spark, f"{path}/{_WHOLE}")):
-        files, mark = file_system(spark, f"{path}/{_WHOLE}/{number}/_SUCCESS")
+def newest_table(spark: SparkSession, path: str, below: "int | None" = None) -> "int | None":
+    """The greatest number (under ``below``) that names a completely written table in ``path``."""
+    for number in reversed(_folders(spark, path)):
+        files, mark = file_system(spark, f"{path}/{number}/_SUCCESS")
         if (below is None or number < below) and files.exists(mark):
             return number
     return None
 
 
 def _current(spark: SparkSession, path: str, keys: "list[str]", below: "int | None" = None) -> DataFrame:
-    whole = _newest_whole(spark, path, below)
+    whole = newest_table(spark, f"{path}/{_WHOLE}", below)
     later = [f"{path}/{BATCH}={n}" for n in _folders(spark, path, f"{BATCH}=") if whole is None or n > whole]
     tables = [spark.read.option("basePath", path).parquet(*later)] if later else []
     if whole is not None:
