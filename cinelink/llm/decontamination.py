@@ -1,9 +1,10 @@
 """Find benchmark items inside training documents, exact or lightly edited.
 
 An item counts as found where a window of its size can be turned into it with word edits on
-at most a fifth of its words. Such a window always shares a run of three words with the item,
-which places it, and holds at least four fifths of the item's words. Windows that pass both
-tests, which lose none, have their exact edit distance computed.
+at most a fifth of its words. An edit breaks at most one of the item's separate runs of words, so
+of one run more than there may be edits, one is always whole and places the window. The window
+also holds at least four fifths of the item's words. Windows that pass both tests, which lose
+none, have their exact edit distance computed. Short items are found too, down to one word.
 """
 
 from collections.abc import Iterator
@@ -18,6 +19,7 @@ from cinelink.llm.words import Words, mix, shingles, slices, split_plain_words
 from cinelink.sources.tables import load_table
 
 SIMILARITY = 0.8
+#: Words in a run; items of five words or fewer have shorter ones.
 RUN = 3
 #: Text of benchmark items that is broadcast at once; more items are searched block by block.
 BLOCK_BYTES = 32 << 20
@@ -26,8 +28,8 @@ _WINDOW_WORDS = 1 << 20
 
 
 class Items(NamedTuple):
-    """Benchmark items: ids, their words as hashes, where each run of words occurs, and a
-    sorted key for every word of every item."""
+    """Benchmark items: ids, their words as hashes, where each run of words that places them
+    occurs, the lengths of such runs, and a sorted key for every word of every item."""
 
     ids: np.ndarray
     words: np.ndarray
@@ -35,6 +37,7 @@ class Items(NamedTuple):
     runs: np.ndarray
     run_item: np.ndarray
     run_offset: np.ndarray
+    run_sizes: np.ndarray
     members: np.ndarray
 
 
@@ -42,23 +45,29 @@ def _member_keys(words: np.ndarray, item: np.ndarray) -> np.ndarray:
     return mix(words + (item.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15))
 
 
-def prepare_items(ids: np.ndarray, texts: pa.Array) -> Items:
-    """Index the items that have at least ``RUN`` words; shorter ones say nothing about a document."""
-    words = split_plain_words(texts)
-    found = []
-    for item, (a, b) in enumerate(zip(words.first[:-1], words.first[1:])):
-        if b - a >= RUN:
-            runs = shingles(words.hashes[a:b], RUN)
-            found.append((runs, np.full(len(runs), item), np.arange(len(runs))))
-    empty = (np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))
-    runs, item, offset = (np.concatenate(x) for x in zip(empty, *found))
-    order = np.argsort(runs, kind="stable")
-    return Items(ids, words.hashes, words.first, runs[order], item[order], offset[order], np.unique(_member_keys(words.hashes, words.documents())))
+def _edits(length: np.ndarray | int):
+    """Edits an item of so many words may have."""
+    return np.floor((1 - SIMILARITY) * np.asarray(length) + 1e-9).astype(np.int64)
 
 
-def _edits(length: np.ndarray | int):
-    """Edits an item of so many words may have; items under six words must be whole."""
-    return np.where(np.asarray(length) < 6, 0, np.floor((1 - SIMILARITY) * np.asarray(length) + 1e-9)).astype(np.int64)
+def prepare_items(ids: np.ndarray, texts: pa.Array) -> Items:
+    """Index the items that have words by their separate runs that the fewest items share."""
+    words = split_plain_words(texts)
+    lengths = np.diff(words.first)
+    needed = _edits(lengths) + 1
+    sizes = np.minimum(RUN, lengths // needed)
+    found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
+    for item in np.flatnonzero(lengths):
+        own = shingles(words.hashes[words.first[item] : words.first[item + 1]], sizes[item])[:: sizes[item]]
+        found.append((own, np.full(len(own), item), np.arange(len(own)) * sizes[item]))
+    runs, item, offset = (np.concatenate(x) for x in zip(*found))
+    _, kind, shared = np.unique(runs, return_inverse=True, return_counts=True)
+    order = np.lexsort((shared[kind], item))
+    rank = np.arange(len(order)) - np.searchsorted(item[order], item[order])
+    order = order[rank < needed[item[order]]]
+    order = order[np.argsort(runs[order], kind="stable")]
+    members = np.unique(_member_keys(words.hashes, words.documents()))
+    return Items(ids, words.hashes, words.first, runs[order], item[order], offset[order], np.unique(sizes[lengths > 0]), members)
 
 
 def _words_shared(docs: Words, begin: np.ndarray, end: np.ndarray, items: Items, item: np.ndarray) -> np.ndarray:
@@ -97,13 +106,20 @@ def find_items(texts: pa.Array, items: Items) -> tuple[np.ndarray, np.ndarray, n
     """(text, item, similarity) of every item found, best first for each text and item."""
     docs = split_plain_words(texts)
     nothing = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
-    if len(docs.hashes) < RUN or not len(items.runs):
+    if not len(docs.hashes) or not len(items.runs):
         return nothing
-    runs = shingles(docs.hashes, RUN)
     near = np.zeros(1 << 20, bool)
     near[(items.runs >> np.uint64(44)).astype(np.int64)] = True
-    hits = np.flatnonzero(near[(runs >> np.uint64(44)).astype(np.int64)])
-    left, right = (np.searchsorted(items.runs, runs[hits], side) for side in ("left", "right"))
+    places, found_runs = [], []
+    for size in items.run_sizes[items.run_sizes <= len(docs.hashes)].tolist():
+        runs = shingles(docs.hashes, size)
+        at = np.flatnonzero(near[(runs >> np.uint64(44)).astype(np.int64)])
+        places.append(at)
+        found_runs.append(runs[at])
+    if not places:
+        return nothing
+    hits, runs = np.concatenate(places), np.concatenate(found_runs)
+    left, right = (np.searchsorted(items.runs, runs, side) for side in ("left", "right"))
     times = right - left
     which = np.repeat(left - np.cumsum(times) + times, times) + np.arange(times.sum())
     item, start = items.run_item[which], np.repeat(hits, times) - items.run_offset[which]
@@ -151,7 +167,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """doc_id, item_id and similarity for every benchmark item found in a row of ``docs``.
 
     Case and punctuation don't count. Documents without a find have no row, nor have null
-    and empty texts; repeated rows and items are found each; other columns are ignored. An
+    and empty texts; very long ones are searched whole; repeated rows and items are found each; other columns are ignored. An
     item without id is reported as -1."""
 
     def search(items: Items) -> DataFrame:

@@ -1,7 +1,7 @@
 """Text quality by nearest-neighbour voting in a latent space.
 
-A text becomes counts of byte-class trigrams (letters, capitals, digits, white space and
-kinds of punctuation) and of words that repeat their predecessor. Latent axes come from a
+A text becomes counts of its words, hashed, of byte-class trigrams (letters, capitals, digits,
+white space and kinds of punctuation) and of words that repeat their predecessor. Latent axes come from a
 singular value decomposition of labelled texts. The labelled vectors, at most
 ``LABELLED_ROWS`` of them, are broadcast; every document is compared with all of them in
 blocks of exact cosine products, and its nearest neighbours vote with their similarity.
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelink.llm.words import slices, split_words, text_bytes
+from cinelink.llm.words import slices, split_plain_words, text_bytes
 from cinelink.sources.tables import load_table
 
 LABELLED_ROWS = 6_000
@@ -36,7 +36,10 @@ def _byte_classes() -> np.ndarray:
 
 
 _KIND = _byte_classes()
-DIMENSIONS = _CLASSES**3 + 2
+_TRIGRAMS = _CLASSES**3
+#: Counters that words are hashed into.
+WORD_COUNTERS = 1024
+DIMENSIONS = _TRIGRAMS + WORD_COUNTERS + 2
 
 
 class QualityModel(NamedTuple):
@@ -63,8 +66,8 @@ class QualityModel(NamedTuple):
         return out
 
 
-def text_shape(texts: pa.Array) -> np.ndarray:
-    """Per text, the square roots of its shares of byte-class trigrams and repeated words."""
+def text_counts(texts: pa.Array) -> np.ndarray:
+    """Per text, the square roots of its shares of byte-class trigrams, words and repeated words."""
     data, offsets = text_bytes(texts)
     kinds = _KIND[data].astype(np.int64)
     out = np.zeros((len(texts), DIMENSIONS), np.float32)
@@ -72,8 +75,12 @@ def text_shape(texts: pa.Array) -> np.ndarray:
         code = (kinds[:-2] * _CLASSES + kinds[1:-1]) * _CLASSES + kinds[2:]
         for i, (a, b) in enumerate(zip(offsets[:-1], offsets[1:])):
             if b - a > 2:
-                out[i, : _CLASSES**3] = np.bincount(code[a : b - 2], minlength=_CLASSES**3) / (b - a - 2)
-    words = split_words(texts)
+                out[i, :_TRIGRAMS] = np.bincount(code[a : b - 2], minlength=_TRIGRAMS) / (b - a - 2)
+    words = split_plain_words(texts)
+    counter = (words.hashes % np.uint64(WORD_COUNTERS)).astype(np.int64)
+    for i, (a, b) in enumerate(zip(words.first[:-1], words.first[1:])):
+        if b > a:
+            out[i, _TRIGRAMS:-2] = np.bincount(counter[a:b], minlength=WORD_COUNTERS) / (b - a)
     of = words.documents()
     same = np.zeros(len(of), bool)
     same[1:] = (words.hashes[1:] == words.hashes[:-1]) & (of[1:] == of[:-1])
@@ -103,26 +110,26 @@ def train_quality(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS)
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                shape = text_shape(part.column("text"))
-                yield pa.record_batch({"quality": part.column("quality").cast(pa.int32()), "shape": [x.tobytes() for x in shape]})
+                counts = text_counts(part.column("text"))
+                yield pa.record_batch({"quality": part.column("quality").cast(pa.int32()), "counts": [x.tobytes() for x in counts]})
 
     table = docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "quality").limit(2 * rows)
-    sample = table.mapInArrow(extract, "quality int, shape binary").toArrow()
-    shapes = np.frombuffer(b"".join(sample.column("shape").to_pylist()), np.float32).reshape(-1, DIMENSIONS)
-    return fit_quality(shapes, (np.asarray(sample.column("quality")) > 0).astype(np.float64))
+    sample = table.mapInArrow(extract, "quality int, counts binary").toArrow()
+    counts = np.frombuffer(b"".join(sample.column("counts").to_pylist()), np.float32).reshape(-1, DIMENSIONS)
+    return fit_quality(counts, (np.asarray(sample.column("quality")) > 0).astype(np.float64))
 
 
 def quality_scores(docs: DataFrame, model: QualityModel, threshold: float = 0.7) -> DataFrame:
     """doc_id, score (0 to 1, higher is better) and predicted (1 from ``threshold`` on) for
-    every row of ``docs``. A null text counts as empty; repeated rows give repeated results;
-    other columns are ignored."""
+    every row of ``docs``. A null text counts as empty and very long ones are read whole; repeated
+    rows give repeated results; an empty table gives an empty one; other columns are ignored."""
     shared = docs.sparkSession.sparkContext.broadcast(tuple(x.astype(np.float32) for x in model))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fitted = QualityModel(*shared.value)
         for batch in batches:
             for part in slices(batch, "text"):
-                scores = fitted.scores(text_shape(part.column("text"))).clip(0, 1).astype(np.float64)
+                scores = fitted.scores(text_counts(part.column("text"))).clip(0, 1).astype(np.float64)
                 yield pa.record_batch({"doc_id": part.column("doc_id"), "score": scores, "predicted": (scores >= threshold).astype(np.int32)})
 
     return docs.select("doc_id", "text").mapInArrow(score, "doc_id long, score double, predicted int")

@@ -2,8 +2,9 @@
 
 The model has one weight per text feature, shared by all grades, and one ascending
 threshold between neighbouring grades: P(grade > k) = sigmoid(score - threshold k). Features
-are whole words and word beginnings, hashed; only those that training rows tie to
-toxicity get a weight, so neutral words never add up to a verdict.
+are whole words and word beginnings, hashed, and pairs of characters in scripts written without
+spaces; only those that training rows tie to toxicity get a weight, so neutral words never add
+up to a verdict.
 
 Labels say only whether a text is toxic. Its grade is then 1 or 2 by how many different
 toxic features it has, split at the median of the toxic training rows.
@@ -17,13 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelink.llm.words import mix, slices, split_words
+from cinelink.llm.words import Words, mix, slices, split_plain_words
 from cinelink.sources.tables import load_table
 from cinelink.sources.workspace import work_dir
 
-#: Labelled rows read for training, and features that may get a weight, at most.
+#: Labelled rows read for training, at most.
 TRAINING_ROWS = 8_000
-FEATURES = 2_000
 #: Lengths in bytes of the word beginnings that count as features beside whole words.
 BEGINNINGS = (4, 5, 6)
 
@@ -45,17 +45,28 @@ class SeverityModel(NamedTuple):
         return 1 / (1 + np.exp(np.clip(self.thresholds - score[:, None], -30, 30)))
 
 
+def _character_pairs(words: Words, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(document, hash) of neighbouring words that are one character each, of three bytes or more,
+    as in scripts written without spaces."""
+    lead = words.data[words.starts]
+    single = words.ends - words.starts == np.where(lead >= 0xF0, 4, np.where(lead >= 0xE0, 3, 0))
+    at = np.flatnonzero(single[:-1] & single[1:] & (docs[:-1] == docs[1:]))
+    return docs[at], mix(words.hashes[at] * np.uint64(3) + words.hashes[at + 1])
+
+
 def text_features(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Distinct (document, feature hash) pairs in order of the document; only ``wanted`` (sorted) hashes if given."""
-    words = split_words(texts)
+    words = split_plain_words(texts)
     docs = words.documents()
     near = np.zeros(1 << 16, bool)
     if wanted is not None:
         near[(wanted >> np.uint64(48)).astype(np.int64)] = True
     found = []
-    for length in (None, *BEGINNINGS):
+    for length in (None, "pairs", *BEGINNINGS):
         if length is None:
             hashes, of = words.hashes, docs
+        elif length == "pairs":
+            of, hashes = _character_pairs(words, docs)
         else:
             long = words.ends - words.starts > length
             starts, of = words.starts[long], docs[long]
@@ -102,8 +113,8 @@ def fit_severity(rows: np.ndarray, features: np.ndarray, toxic: np.ndarray, step
     return SeverityModel(keys, weights, np.array([low, low + np.exp(gap)]))
 
 
-def toxic_features(sample: DataFrame, most: int = FEATURES) -> np.ndarray:
-    """Sorted hashes of at most ``most`` features that mark toxic texts in ``sample`` (text, toxic).
+def toxic_features(sample: DataFrame) -> np.ndarray:
+    """Sorted hashes of the features that mark toxic texts in ``sample`` (text, toxic).
 
     A feature counts if, less what chance may add, its share of toxic texts is over four
     times its share of the others."""
@@ -120,8 +131,8 @@ def toxic_features(sample: DataFrame, most: int = FEATURES) -> np.ndarray:
     counts = counts.agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")).where("toxic >= 3")
     surely = (F.col("toxic") - 2 * F.sqrt("toxic")) / n_toxic
     lift = surely / ((F.col("clean") + 0.5) / n_clean)
-    best = counts.where(lift > 4).orderBy((F.log(lift) * F.col("toxic")).desc(), "feature").limit(most)
-    return np.sort(np.array([r.feature for r in best.collect()], np.int64).view(np.uint64))
+    telling = counts.where(lift > 4).select("feature").toArrow().column("feature").to_numpy()
+    return np.sort(telling.astype(np.int64).view(np.uint64))
 
 
 def train_severity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> SeverityModel:
@@ -158,8 +169,9 @@ def severity(docs: DataFrame, model: SeverityModel, threshold: float = 0.5) -> D
     """doc_id, severity (expected grade, 0 to 2), grade and toxic for every row of ``docs``.
 
     A text is toxic when a grade above 0 has at least ``threshold`` probability. Null and
-    empty texts get the severity of a text without toxic words; repeated rows give repeated
-    results; other columns are ignored."""
+    empty texts get the severity of a text without toxic words; very long ones are read whole;
+    repeated rows give repeated results; an empty table gives an empty one; other columns are
+    ignored."""
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
