@@ -39,6 +39,8 @@ CENTRES = (0, 0x2545F4914F6CDD1D, 0x5851F42D4C957F2D)
 #: Binary digits of a shingle's hash that pick the counter of its occurrences. Shingles that
 #: meet in a counter seem more common than they are, which adds work but loses no pair.
 COUNTER_BITS = 22
+#: 64-bit numbers that hold the parities of a text's shingles.
+PARITY_WORDS = 8
 
 GROUP = ["sketch", "value"]
 _MASKS, _FACTORS = np.random.Generator(np.random.PCG64(11)).integers(1, 1 << 63, (2, SKETCHES, 1), np.uint64) | np.uint64(1)
@@ -105,6 +107,14 @@ def telling_shingles(items: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray,
     return items[order][useful], reach[useful]
 
 
+def parities(items: np.ndarray) -> np.ndarray:
+    """For each of 512 parts of the hash range, a bit that tells whether it holds an odd number of
+    ``items``. Two texts differ in at least as many shingles as in these bits."""
+    bits = 64 * PARITY_WORDS
+    odd = np.bincount((items % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _sketched(docs: DataFrame) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -171,7 +181,7 @@ def _shingle_counts(bodies: DataFrame) -> np.ndarray:
 
 
 def _telling(bodies: DataFrame) -> DataFrame:
-    """text_id, class_id, size, shingle and reach for the telling shingles of ``bodies`` (id, class_id, text)."""
+    """text_id, class_id, size, shingle, reach and parities for the telling shingles of ``bodies`` (id, class_id, text)."""
     shared = bodies.sparkSession.sparkContext.broadcast(_shingle_counts(bodies))
 
     def tell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,17 +191,27 @@ def _telling(bodies: DataFrame) -> DataFrame:
                 all_items = [labelled_shingles(words.hashes[a:b]) for a, b in zip(words.first[:-1], words.first[1:])]
                 told = [telling_shingles(items, shared.value) for items in all_items]
                 row = np.repeat(np.arange(len(told)), [len(found) for found, _ in told])
+                bits = np.array([parities(items) for items in all_items])[row]
                 yield pa.record_batch({
                     "text_id": part.column("id").take(pa.array(row)), "class_id": part.column("class_id").take(pa.array(row)),
                     "size": np.array([len(items) for items in all_items], np.int64)[row],
                     "shingle": np.concatenate([found for found, _ in told]).view(np.int64), "reach": np.concatenate([reach for _, reach in told]),
+                    "parities": pa.ListArray.from_arrays(np.arange(len(row) + 1, dtype=np.int32) * PARITY_WORDS, bits.ravel()),
                 })
 
-    return bodies.select("id", "class_id", "text").mapInArrow(tell, "text_id long, class_id long, size long, shingle long, reach long")
+    return bodies.select("id", "class_id", "text").mapInArrow(tell, "text_id long, class_id long, size long, shingle long, reach long, parities array<long>")
+
+
+def _near_in_parities(a: str, b: str) -> Column:
+    """Whether texts whose parities differ in so many bits can be similar enough: of n and m
+    shingles at most (n + m) * (1 - s) / (1 + s) may be in one text only."""
+    differ = sum((F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(PARITY_WORDS)), F.lit(0))
+    return differ <= (F.col("size") + F.col("other_size")) * ((1 - SIMILARITY) / (1 + SIMILARITY)) + 1e-6
 
 
 def _split_pairs(told: DataFrame) -> DataFrame:
-    """Texts of different classes that can be similar by a shingle of ``told`` which they share.
+    """Texts of different classes that can be similar by a shingle of ``told`` which they share
+    and by their parities, which tell texts apart that have little but a common passage.
 
     The smaller of two such texts allows its own size at least. Where most texts that have a
     shingle are of one class, that class is only paired with the others."""
@@ -199,11 +219,12 @@ def _split_pairs(told: DataFrame) -> DataFrame:
     split = held.groupBy("shingle").agg(F.max_by("class_id", "n").alias("main"), F.count(F.lit(1)).alias("classes"), F.max("leads").alias("leads"))
     rows = told.join(split.where("classes > 1 and leads").select("shingle", "main"), "shingle")
     smaller = rows.where("reach >= size")
-    larger = rows.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("text_id", "class_id", "size", "reach", "main")])
+    similar = F.expr("class_id != other_class_id and other_size between size and reach and size <= other_reach")
+    similar &= _near_in_parities("parities", "other_parities")
+    larger = rows.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("text_id", "class_id", "size", "reach", "parities", "main")])
     met = smaller.where("class_id != main").join(larger, "shingle")
     met = met.union(smaller.where("class_id = main").join(larger.where("other_class_id != other_main"), "shingle"))
-    met = met.where("class_id != other_class_id and other_size between size and reach and size <= other_reach")
-    return met.select(F.least("text_id", "other_text_id").alias("src"), F.greatest("text_id", "other_text_id").alias("dst")).distinct()
+    return met.where(similar).select(F.least("text_id", "other_text_id").alias("src"), F.greatest("text_id", "other_text_id").alias("dst")).distinct()
 
 
 def _similar(pairs: DataFrame, bodies: DataFrame) -> DataFrame:

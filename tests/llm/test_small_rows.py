@@ -255,3 +255,13 @@ def test_personal_data_at_the_start_and_in_long_texts():
     assert len(known) == 3000 and personal_data.best_spans(log, weights) == known
     many = [(0, 10 * i, 10 * i + 5) for i in range(100_000)]
     assert personal_data.apart([(1, 5, 10), (1, 4, 6), (2, 9, 11), (1, 999_995, 1_000_500)], many) == [(1, 5, 10), (1, 999_995, 1_000_500)]
+
+
+def test_parities_differ_in_no_more_bits_than_texts_in_shingles():
+    draw = np.random.default_rng(5)
+    for size in (0, 1, 40, 3000):
+        common = draw.integers(0, 1 << 63, size, np.uint64)
+        for extra in (0, 3, 200):
+            other = np.concatenate((common[extra // 2 :], draw.integers(0, 1 << 63, extra, np.uint64)))
+            bits = near_dedup.parities(common) ^ near_dedup.parities(other)
+            assert sum(int(b).bit_count() for b in bits.view(np.uint64)) <= len(np.setxor1d(common, other))
