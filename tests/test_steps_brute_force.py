@@ -131,8 +131,16 @@ def test_quantiles_and_top_movie_reports(spark, tables, prepared):
         for q, v in ((0.5, r.median_ratio), (0.9, r.p90_ratio)):
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks and min(abs(k - q * n) for k in ranks) <= max(1, 0.01 * n) + 1
-    top = reports.top_films_genre_report(spark, tables).collect()
-    assert sum(r.sum_budget for r in top) >= 0
+    highest = sorted(linked, key=lambda ident: (ident[5] is None, -(ident[5] or 0)))[:1000]
+    for report, name, at in ((reports.top_films_genre_report, "genre", 6), (reports.top_films_company_report, "production_company", 7)):
+        sums = defaultdict(lambda: [0.0, 0.0])
+        for ident in highest:
+            for value in ident[at] or ():
+                sums[value][0] += ident[1]
+                sums[value][1] += ident[3]
+        top = {r[name]: r for r in report(spark, tables).collect()}
+        assert top.keys() == sums.keys()
+        assert all(close(top[v].sum_budget, budget) and close(top[v].sum_revenue, revenue) for v, (budget, revenue) in sums.items())
 
 
 def test_company_report_by_year(spark, tables, prepared):
