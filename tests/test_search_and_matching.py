@@ -3,6 +3,7 @@
 import math
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 import regex
@@ -58,6 +59,16 @@ def test_search_with_common_words_ties_and_odd_texts(spark):
     assert {tuple(r) for r in got.collect()} == ranked(queries, docs, k=5)
 
 
+def test_search_stores_no_pairs(spark, scratch, monkeypatch):
+    """A word that every document holds equally often pairs each query with all of them."""
+    monkeypatch.setattr(search, "work_dir", lambda spark, name: scratch)
+    docs = spark.createDataFrame([(f"u{i:04}", f"common text{i}") for i in range(2000)], "url string, abstract string")
+    asked = spark.createDataFrame([(i, ["common", f"missing{i}"]) for i in range(200)], "query int, words array<string>")
+    got = search.best_matches(asked, docs).collect()
+    assert {(r["query"], r["rank"], r.url) for r in got} == {(i, n + 1, f"u{n:04}") for i in range(200) for n in range(10)}
+    assert sum(spark.read.parquet(str(table)).count() for table in Path(scratch).iterdir()) < 5000
+
+
 def test_matches_are_learned_from_mixed_patterns():
     """Made up: three real matches in ten, which mostly give the year and speak of a film."""
     patterns = [(1, 1, 2, 4, 120), (1, 1, 1, 2, 100), (1, 0, 1, 3, 30), (0, 1, 2, 3, 50), (0, 0, 0, 1, 400), (0, 0, 0, 2, 250), (1, 0, 0, 1, 20), (0, 1, 0, 0, 30)]
