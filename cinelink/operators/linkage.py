@@ -293,6 +293,22 @@ def qualified_pairs(films: DataFrame, articles: DataFrame, partitions: "int | No
     return skew.salted_join(wanted, offered, "_place", buckets).select(*cols, *ARTICLE_PAYLOAD)
 
 
+def best_scored_pairs(films: DataFrame, articles: DataFrame, partitions: "int | None" = None) -> DataFrame:
+    """What ``best_per_group`` keeps of the scored pairs of ``candidate_join``, and no other pairs moved.
+
+    A score depends on the article's qualifier alone, so the distinct title keys and qualifiers
+    tell the best score of each title and year. Films take it along into the join."""
+    arts = _articles_with_url(articles)
+    text = [F.lit("").alias(c) for c in ("url", "abstract")]
+    kinds = arts.select(KEY, "url_type").distinct().select(KEY, "url_type", *text)
+    tried = candidate_join(films.select("title", "year", KEY).distinct(), kinds, False, partitions)
+    best = best_per_group(with_match_score(tried).select("title", "year", "score").distinct())
+    best = best.select(F.col("title").alias("_title"), F.col("year").alias("_year"), F.col("score").alias("_best"))
+    same = F.col("title").eqNullSafe(F.col("_title")) & F.col("year").eqNullSafe(F.col("_year"))
+    pairs = candidate_join(films.join(best, same).drop("_title", "_year"), arts, False, partitions)
+    return with_match_score(pairs).where("score = _best").drop("_best")
+
+
 def smallest_candidates(films: DataFrame, articles: DataFrame, partitions: "int | None" = None) -> DataFrame:
     """Each distinct film with its candidate of the smallest URL, then abstract; films without
     candidates are left out. Articles are reduced to one per title key before the join."""

@@ -276,7 +276,8 @@ def scored_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def best_scored_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The best-scoring pairs per display title and year, ties kept."""
-    return ops.best_per_group(scored_candidates(spark, tables_dir))
+    pairs = ops.best_scored_pairs(prepared_films(spark, tables_dir), prepared_articles(spark, tables_dir))
+    return pairs.select("title", "year", "url", "url_type", "score")
 
 
 def qualified_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -185,3 +185,18 @@ def test_empty_inputs(spark):
     assert ops.candidate_join(films(spark), no_articles).count() == 1
     assert skew.hot_key_buckets(no_articles, "title_clean") is None
     assert reports.genre_report(link_records(no_films, no_articles)).count() == 0
+
+
+def test_best_scored_pairs_are_not_moved_after_their_join(spark):
+    f = films(spark).select("title", "year", "title_clean")
+    made_up = [("Echo", 1991, "echo"), ("Echo", 1991, "echo"), ("Echo", None, "echo"), (None, 1991, "tide"), ("Reef", 2000, "reef")]
+    f = spark.createDataFrame(made_up, f.schema)
+    a = [("echo", f"u{i}", None, "1991_film" if i < 3 else "film" if i < 5 else None) for i in range(9)]
+    a += [("tide", "v", "x", "band"), ("tide", "w", "x", None), ("reef", None, "x", "film")]
+    a = spark.createDataFrame(a, "title_clean string, url string, abstract string, url_type string")
+    got = ops.best_scored_pairs(f, a)
+    scored = ops.with_match_score(ops.candidate_join(f, a.where("url is not null"), keep_unmatched=False))
+    assert sorted(map(str, got.collect())) == sorted(map(str, ops.best_per_group(scored).select(*got.columns).collect()))
+    assert got.count() == 2 * 3 + 2 + 2
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert "title_clean" in next(line for line in plan.splitlines() if "Join" in line)
