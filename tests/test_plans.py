@@ -3,6 +3,7 @@ the pair-free linkage."""
 
 import re
 
+from cinelink.operators.linkage import candidate_join
 from cinelink.plans import films, linkage, reports
 
 
@@ -33,3 +34,16 @@ def test_linkage_runs_without_python_and_joins_once(spark, data_dir):
 def test_top_k_is_planned_as_take_ordered(spark, data_dir):
     plan = plan_text(reports.top_films(spark, f"{data_dir}/sf0.001"))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_pairs_of_an_article_stand_together(spark):
+    """Made-up rows of one title. Each article's text follows itself, so written pairs compress."""
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        films = spark.range(20).selectExpr("if(id < 0, '', 'echo') as title_clean", "id as film")
+        articles = spark.range(300).selectExpr("if(id < 0, '', 'echo') as title_clean", "concat('u', id) as url", "'x' as abstract", "'film' as url_type")
+        urls = [r.url for r in candidate_join(films, articles, partitions=1).collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert len(urls) == 20 * 300 and sum(a != b for a, b in zip(urls, urls[1:])) == 299
