@@ -218,7 +218,7 @@ def film_candidates(
     summary = article_candidates(articles)
     # A hot key's films are spread over buckets and its single summary row is repeated per bucket.
     buckets = skew.hot_key_buckets(films.select(KEY), KEY, partitions)
-    joined = skew.salted_join(summary, groups, KEY, buckets, "right" if keep_unmatched else "inner")
+    joined = skew.salted_join(summary, groups, KEY, buckets, "right" if keep_unmatched else "inner", heavy_first=False)
 
     n = F.coalesce(F.col("copies") * F.col("n"), F.lit(0).cast("bigint"))
     expected = expected_qualifier("year")

@@ -57,15 +57,17 @@ def salted_join(
     key: str,
     buckets: "DataFrame | None",
     how: str = "inner",
+    heavy_first: bool = True,
 ) -> DataFrame:
     """Equi-join ``light`` (left) and ``heavy`` (right) on ``key`` with the hot keys of
     ``heavy`` split as ``buckets`` says. ``how`` is the join type with ``light`` on
     the left: 'inner', or 'right' to keep unmatched heavy rows. Each heavy row meets each
-    matching light row exactly once, in the bucket its hash chose."""
+    matching light row exactly once, in the bucket its hash chose. ``heavy_first`` puts the
+    pairs of a heavy row next to each other; where ``light`` has one row per key, nothing repeats."""
     def joined(light: DataFrame, heavy: DataFrame, keys: "list[str]") -> DataFrame:
         # A join holds the rows of a key on its right side in memory and repeats each row on its
         # left side at once, so equal texts of the heavy side stand together and compress well.
-        return heavy.join(light, keys) if how == "inner" else light.join(heavy, keys, how)
+        return heavy.join(light, keys) if heavy_first and how == "inner" else light.join(heavy, keys, how)
 
     if buckets is None:
         return joined(light, heavy, [key])
