@@ -67,3 +67,21 @@ def test_replaced_amounts_leave_nothing_behind(spark, scratch):
         genre_totals_query(*streams, f"{scratch}/totals", f"{scratch}/checkpoint")
     got = current_genre_totals(spark, f"{scratch}/totals").collect()
     assert [r.genre for r in got] == ["War"] and close(got[0].sum_budget, 7.3) and close(got[0].sum_revenue, 0.9)
+
+
+def test_only_rows_that_can_count_keep_state(spark, scratch):
+    """Made-up records: catalogue rows that validation drops are left out, and deliveries that it drops are not."""
+    names = ", ".join(f"{c} string" for c in CATALOGUE_COLUMNS)
+
+    def record(id_, budget):
+        row = {"id": id_, "title": "T", "genres": "[{'id': 1, 'name': 'War'}]", "production_companies": "[]", "budget": budget, "revenue": "0"}
+        return tuple(row.get(c) for c in CATALOGUE_COLUMNS)
+
+    start = spark.createDataFrame([record("1", "5"), record("2", "0"), record("3", "n/a"), record("4", "7"), record(None, "0")], names)
+    later = spark.createDataFrame([record("4", "0"), record("5", "n/a")], names).withColumn("delivered_at", F.lit("2020-01-01").cast("timestamp"))
+    start.write.parquet(f"{scratch}/start")
+    later.write.parquet(f"{scratch}/later")
+    streams = [spark.readStream.schema(t.schema).parquet(f"{scratch}/{n}") for n, t in (("start", start), ("later", later))]
+    query = genre_totals_query(*streams, f"{scratch}/totals", f"{scratch}/checkpoint")
+    assert query.recentProgress[-1].stateOperators[0].numRowsTotal == 3
+    same(current_genre_totals(spark, f"{scratch}/totals"), report(start, later))
