@@ -5,9 +5,10 @@ publish four tables.
 * ``movies_all``: every linked film without genres, highest ratio first;
 * ``top_genres`` and ``top_production_companies``: totals and ratio per list element.
 
-Linked films are computed once and written to a staging table under the target, which
-cuts the lineage: the four outputs read that table, so a lost executor costs a re-read, not
-a relink. Each target is replaced whole; a rerun after a stop part-way rewrites all four
+Prepared films are parsed once and written to a staging table under the target, because
+linking reads them twice: to find title keys with many films, and to join. Linked films are
+computed once and staged too, which cuts the lineage: the four outputs read that table, so a
+lost executor costs a re-read, not a relink. Each target is replaced whole; a rerun after a stop part-way rewrites all four
 from one run and needs no cleanup.
 """
 
@@ -66,8 +67,10 @@ def publish_linked_films(
     films = films.observe(films_seen, F.count(F.lit(1)).alias("n"))
     docs = prepare_articles(raw_docs).observe(docs_seen, F.count(F.lit(1)).alias("n"))
 
-    staging = f"{target_dir.rstrip('/')}/_staging/linked"
-    replace_table_folder(link_records(films, docs), staging)
+    staging = f"{target_dir.rstrip('/')}/_staging"
+    replace_table_folder(films, f"{staging}/films")
+    films = read_table_folder(spark, f"{staging}/films")
+    replace_table_folder(link_records(films, docs), f"{staging}/linked")
     counts = {
         "raw_films": raw_seen.get["n"],
         "prepared_films": films_seen.get["n"],
@@ -75,7 +78,7 @@ def publish_linked_films(
     }
     log.info("raw films %(raw_films)s, prepared films %(prepared_films)s, prepared articles %(prepared_articles)s", counts)
 
-    linked = read_table_folder(spark, staging)
+    linked = read_table_folder(spark, f"{staging}/linked")
     for name, frame in published_frames(linked, ordered=jdbc is None).items():
         if jdbc is not None:
             write_jdbc(frame, name, jdbc, mode="overwrite")

@@ -1,7 +1,9 @@
 """The publish job from Parquet tables, and SQL over what it published."""
 
 from cinelink.plans import reports
-from cinelink.plans.publish import publish_from_tables, published_row_counts, published_tables, run_published_sql
+from cinelink.plans.publish import (
+    publish_from_tables, publish_linked_films, published_row_counts, published_tables, run_published_sql,
+)
 from tests.helpers import rows
 
 
@@ -23,6 +25,27 @@ def test_published_tables_equal_the_jobs(spark, scratch, data_dir):
     assert again["movies_all"] == counts["linked_films"]
 
 
+def test_each_raw_row_is_read_once(spark, scratch, data_dir):
+    read = {}
+
+    def counted(name):
+        table = spark.read.parquet(f"{data_dir}/odd/{name}.parquet")
+        seen = read[name] = spark.sparkContext.accumulator(0)
+
+        def count(rows):
+            for row in rows:
+                seen.add(1)
+                yield row
+
+        return spark.createDataFrame(table.rdd.mapPartitions(count), table.schema), table.count()
+
+    (films, raw_films), (docs, raw_docs) = counted("film_catalogue"), counted("wiki_docs")
+    counts = publish_linked_films(spark, films, docs, f"{scratch}/pub")
+    assert counts["raw_films"] == raw_films
+    assert {name: seen.value for name, seen in read.items()} == {"film_catalogue": raw_films, "wiki_docs": raw_docs}
+    assert rows(published_tables(spark, f"{scratch}/pub")["movies_all"]) == rows(reports.all_films_by_ratio(spark, f"{data_dir}/odd"))
+
+
 def test_user_sql_over_published_views(spark, scratch, data_dir):
     publish_from_tables(spark, f"{data_dir}/sf0.001", f"{scratch}/pub")
     sql = "SELECT count(*) AS n, count(DISTINCT year) AS years FROM movies_all WHERE ratio > 0"
