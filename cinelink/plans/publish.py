@@ -62,7 +62,7 @@ def publish_linked_films(
 
     Tables go to Parquet folders ``<target_dir>/<name>``, or to JDBC tables when ``jdbc`` is
     given. ``on_written`` is called with each table name after its write commits."""
-    raw_seen, films_seen, docs_seen = Observation("raw"), Observation("films"), Observation("docs")
+    raw_seen, films_seen, docs_seen, linked_seen = (Observation(name) for name in ("raw", "films", "docs", "linked"))
     films = prepare_films(raw_films.observe(raw_seen, F.count(F.lit(1)).alias("n")))
     films = films.observe(films_seen, F.count(F.lit(1)).alias("n"))
     docs = prepare_articles(raw_docs).observe(docs_seen, F.count(F.lit(1)).alias("n"))
@@ -70,13 +70,18 @@ def publish_linked_films(
     staging = f"{target_dir.rstrip('/')}/_staging"
     replace_table_folder(films, f"{staging}/films")
     films = read_table_folder(spark, f"{staging}/films")
-    replace_table_folder(link_records(films, docs), f"{staging}/linked")
+    linked = link_records(films, docs).observe(linked_seen, F.count(F.lit(1)).alias("n"))
+    replace_table_folder(linked, f"{staging}/linked")
     counts = {
         "raw_films": raw_seen.get["n"],
         "prepared_films": films_seen.get["n"],
         "prepared_articles": docs_seen.get["n"],
+        "linked_films": linked_seen.get["n"],
     }
-    log.info("raw films %(raw_films)s, prepared films %(prepared_films)s, prepared articles %(prepared_articles)s", counts)
+    log.info(
+        "raw films %(raw_films)s, prepared films %(prepared_films)s, prepared articles %(prepared_articles)s, linked films %(linked_films)s",
+        counts,
+    )
 
     linked = read_table_folder(spark, f"{staging}/linked")
     for name, frame in published_frames(linked, ordered=jdbc is None).items():
@@ -87,7 +92,6 @@ def publish_linked_films(
         log.info("wrote table %s", name)
         if on_written is not None:
             on_written(name)
-    counts["linked_films"] = linked.count()
     return counts
 
 

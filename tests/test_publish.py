@@ -1,5 +1,7 @@
 """The publish job from Parquet tables, and SQL over what it published."""
 
+from pyspark.sql import functions as F
+
 from cinelink.plans import reports
 from cinelink.plans.publish import (
     publish_from_tables, publish_linked_films, published_row_counts, published_tables, run_published_sql,
@@ -46,6 +48,18 @@ def test_each_raw_row_is_read_once(spark, scratch, data_dir):
     assert rows(published_tables(spark, f"{scratch}/pub")["movies_all"]) == rows(reports.all_films_by_ratio(spark, f"{data_dir}/odd"))
 
 
+def test_linked_films_are_counted_before_tables_are_written(spark, scratch, data_dir, caplog):
+    films, docs = (spark.read.parquet(f"{data_dir}/odd/{name}.parquet") for name in ("film_catalogue", "wiki_docs"))
+    strangers = films.withColumn("title", F.concat("title", F.lit(" without any article")))
+    for name, raw in {"some": films, "none": strangers}.items():
+        caplog.clear()
+        with caplog.at_level("INFO", "cinelink.plans.publish"):
+            counts = publish_linked_films(spark, raw, docs, f"{scratch}/{name}")
+        assert caplog.messages[0].endswith(f"linked films {counts['linked_films']}")
+        assert counts["linked_films"] == published_tables(spark, f"{scratch}/{name}")["movies_all"].count()
+        assert (counts["linked_films"] > 0) == (name == "some")
+
+
 def test_user_sql_over_published_views(spark, scratch, data_dir):
     publish_from_tables(spark, f"{data_dir}/sf0.001", f"{scratch}/pub")
     sql = "SELECT count(*) AS n, count(DISTINCT year) AS years FROM movies_all WHERE ratio > 0"
